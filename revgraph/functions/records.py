@@ -35,7 +35,7 @@ REASON_BAD_REV_ID = "bad_rev_id"
 
 def strip_leading_newlines(record: Column) -> Column:
     """Drop the newlines a doubled blank line leaves in front of a block."""
-    return F.regexp_replace(record, r"^\n+", "")
+    return F.ltrim(record, F.lit("\n"))
 
 
 def record_lines(record: Column) -> Column:
@@ -86,13 +86,17 @@ def distinct_sorted(links: Column) -> Column:
     return F.array_sort(F.array_distinct(links))
 
 
-def malformed_reason(record: Column) -> Column:
-    """The first check the (newline-stripped) record fails, or NULL if it parses."""
-    lines = record_lines(record)
-    header = header_tokens(lines)
+def reason_from_parts(has_cr: Column, n_lines: Column, header: Column) -> Column:
+    """The first failed check, from a record's parts, or NULL if it parses."""
     return (
-        F.when(record.contains("\r"), F.lit(REASON_CARRIAGE_RETURN))
-        .when(F.size(lines) < 4, F.lit(REASON_SHORT_RECORD))
+        F.when(has_cr, F.lit(REASON_CARRIAGE_RETURN))
+        .when(n_lines < 4, F.lit(REASON_SHORT_RECORD))
         .when(F.size(header) < 4, F.lit(REASON_SHORT_HEADER))
         .when(parse_rev_id(F.get(header, 2)).isNull(), F.lit(REASON_BAD_REV_ID))
     )
+
+
+def malformed_reason(record: Column) -> Column:
+    """The first check the (newline-stripped) record fails, or NULL if it parses."""
+    lines = record_lines(record)
+    return reason_from_parts(record.contains("\r"), F.size(lines), header_tokens(lines))

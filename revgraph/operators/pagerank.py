@@ -76,9 +76,21 @@ def attach_links(ranks: DataFrame, state: DataFrame) -> DataFrame:
     return ranks.join(state.select("title", "links"), "title", "left")
 
 
+CUT_EVERY = 5
+
+
 def _cut(df: DataFrame) -> DataFrame:
+    """Save ``df`` to the shared checkpoint folder and continue from the saved copy.
+
+    The rows are cached first so that computing them and writing the
+    checkpoint happen in one pass; the checkpoint keeps the hash
+    partitioning, so the next join needs no shuffle of the saved side.
+    """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist()
+    saved = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return saved
 
 
 def run_pagerank(
@@ -87,6 +99,7 @@ def run_pagerank(
     damping: float = DAMPING,
     snapshot: Callable[[int, DataFrame], DataFrame] | None = None,
     tolerance: float | None = None,
+    cut_every: int = CUT_EVERY,
 ) -> tuple[DataFrame, int]:
     """Run up to ``iterations`` steps from ``state(title, rank, links)``.
 
@@ -94,25 +107,29 @@ def run_pagerank(
     (``0`` is the start); it must write it and return it read back, and then
     serves as the lineage cut.  With ``tolerance``, stop after the first
     step whose largest rank change over titles present before and after is
-    below it.  Returns ``(ranks(title, rank), steps run)``.
+    below it.  Otherwise lineage is cut every ``cut_every`` steps: the steps
+    in between run as one job whose shuffles are each computed once, and a
+    lost executor costs at most that many steps.  Returns
+    ``(ranks(title, rank), steps run)``.
     """
     if iterations < 0:
         raise ValueError(f"iterations must be >= 0, got {iterations}")
     spark = state.sparkSession
     n = shuffle_partitions(spark)
-    state = state.select("title", "rank", "links")
-    edges = _cut(weighted_edges(state).repartition(n, "src"))
-    ranks = state.select("title", "rank")
+    # The start state is computed once; edges, ranks and the links attached
+    # to snapshots all read the saved copy instead of re-deriving it.
     if snapshot is not None:
-        ranks = snapshot(0, state).select("title", "rank")
+        state = snapshot(0, state.select("title", "rank", "links"))
     else:
-        ranks = _cut(ranks.repartition(n, "title"))
+        state = _cut(state.select("title", "rank", "links").repartition(n, "title"))
+    edges = _cut(weighted_edges(state).repartition(n, "src"))
+    ranks = state.select("title", "rank")
     steps = 0
     for i in range(1, iterations + 1):
         nxt = pagerank_step(ranks, edges, damping)
         if snapshot is not None and i < iterations:
             nxt = snapshot(i, attach_links(nxt, state)).select("title", "rank")
-        else:
+        elif tolerance is not None or i == iterations or i % max(cut_every, 1) == 0:
             nxt = _cut(nxt)
         steps = i
         if tolerance is not None:

@@ -40,49 +40,85 @@ def parse_records(raw: DataFrame, keep_record: bool = False) -> DataFrame:
     ``reason`` is NULL for a record that parses and names the first failed
     check otherwise (see ``revgraph.functions.records``).  Fields of a
     malformed record are NULL.  Links keep their repeats and order here.
+
+    The work is staged in projections that each compute a value once (the
+    line split, the header split, the link line); Catalyst keeps such
+    projections apart instead of inlining a costly expression into every
+    column that uses it.
     """
-    rec = R.strip_leading_newlines(F.col("record"))
-    lines = R.record_lines(rec)
-    header = R.header_tokens(lines)
-    line3 = R.link_line(lines)
-    reason = R.malformed_reason(rec)
-    ok = reason.isNull()
+    keep = ["record"] if keep_record else []
+    stage = raw.select(
+        "dump_file", "byte_offset", *keep, R.strip_leading_newlines(F.col("record")).alias("_rec")
+    )
+    stage = stage.select(
+        "dump_file",
+        "byte_offset",
+        *keep,
+        F.col("_rec").contains("\r").alias("_cr"),
+        R.record_lines(F.col("_rec")).alias("_lines"),
+    )
+    stage = stage.select(
+        "dump_file",
+        "byte_offset",
+        *keep,
+        "_cr",
+        F.size("_lines").alias("_n_lines"),
+        R.header_tokens(F.col("_lines")).alias("_header"),
+        R.link_line(F.col("_lines")).alias("_line3"),
+    )
+    stage = stage.select(
+        "dump_file",
+        "byte_offset",
+        *keep,
+        R.reason_from_parts(F.col("_cr"), F.col("_n_lines"), F.col("_header")).alias("reason"),
+        "_header",
+        "_line3",
+    )
+    ok = F.col("reason").isNull()
+    header = F.col("_header")
     ts_raw = R.pick_timestamp(header)
-    cols = [
-        F.col("dump_file"),
-        F.col("byte_offset"),
-        reason.alias("reason"),
+    return stage.select(
+        "dump_file",
+        "byte_offset",
+        "reason",
         F.when(ok, F.get(header, 3)).alias("title"),
         F.when(ok, R.parse_rev_id(F.get(header, 2))).alias("rev_id"),
         F.when(ok, ts_raw).alias("ts_raw"),
         F.when(ok, R.date_of(ts_raw)).alias("rev_date"),
-        F.when(ok, R.links_of(line3)).alias("links"),
-        F.when(ok, R.token_count(line3)).alias("n_tokens"),
-    ]
-    if keep_record:
-        cols.append(F.col("record"))
-    return raw.select(*cols)
+        F.when(ok, R.links_of(F.col("_line3"))).alias("links"),
+        F.when(ok, R.token_count(F.col("_line3"))).alias("n_tokens"),
+        *keep,
+    )
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
-    """Keep one row per ``(dump_file, byte_offset)``; repeated reads are identical."""
-    return df.dropDuplicates(["dump_file", "byte_offset"])
+    """Keep one row per ``(dump_file, byte_offset)``; repeated reads are identical.
+
+    Every other column is a function of the record, so removing duplicate
+    rows over all columns removes repeated reads.  Grouping on all columns
+    plans as a hash aggregate with no buffer, combined on each partition
+    before the exchange on the uniform ``(dump_file, byte_offset)`` key.
+    """
+    return df.distinct()
 
 
 def valid_revisions(raw: DataFrame) -> DataFrame:
     """One typed row per distinct record that parses.
 
     Columns: dump_file, byte_offset, title, rev_id, ts_raw, rev_date, links
-    (repeats kept), n_tokens.
+    (repeats kept), n_tokens.  The validity filter runs after the
+    de-duplication, so it is not inlined below the parsing projections.
     """
-    parsed = parse_records(raw).where(F.col("reason").isNull()).drop("reason")
-    return distinct_records(parsed)
+    parsed = distinct_records(parse_records(raw))
+    return parsed.where(F.col("reason").isNull()).drop("reason")
 
 
 def malformed_records(raw: DataFrame) -> DataFrame:
     """One row per distinct record that does not parse, with the first reason."""
-    parsed = parse_records(raw, keep_record=True).where(F.col("reason").isNotNull())
-    return distinct_records(parsed).select("dump_file", "byte_offset", "reason", "record")
+    parsed = distinct_records(parse_records(raw, keep_record=True))
+    return parsed.where(F.col("reason").isNotNull()).select(
+        "dump_file", "byte_offset", "reason", "record"
+    )
 
 
 def with_link_set(revisions: DataFrame) -> DataFrame:
