@@ -11,14 +11,16 @@
   lost, not redistributed.  A vertex nobody links to falls to 0.15.
 * Self-links count like any other link.
 
-Execution plan per step: the edge list is exploded once, hash-partitioned by
-``src`` and checkpointed, so joining it with the rank table (partitioned by
-title after the previous step's aggregation) needs no shuffle of the edges.
-Shares are summed by destination with partial aggregation before the only
-exchange of the step, which absorbs heavily linked titles.  Every step cuts
-lineage through a reliable checkpoint or a written snapshot in the shared
-checkpoint folder, so the plan does not grow with the step count and a lost
-executor costs at most one step.
+Execution plan per step: the edge list is exploded once, split into chunks
+of at most ``chunk`` links per source (an article with a huge link list is
+spread over several tasks instead of one), hash-partitioned by
+``(src, chunk)`` and checkpointed.  Each step replicates a rank row once per
+chunk of its source, joins it with the edges (only the small rank side is
+shuffled), and sums shares by destination with partial aggregation before
+the step's exchange, which absorbs heavily linked titles.  Lineage is cut
+through reliable checkpoints or written snapshots in the shared checkpoint
+folder, so the plan does not grow with the step count and a lost executor
+costs a bounded number of steps.
 """
 
 from __future__ import annotations
@@ -33,17 +35,37 @@ from revgraph.session import checkpoint_root, shuffle_partitions
 DAMPING = 0.85
 
 
+CHUNK_LINKS = 50_000
+
+
 def initial_state(adjacency: DataFrame) -> DataFrame:
     """Every article at rank 1.0, with its links: ``title, rank, links``."""
     return adjacency.select("title", F.lit(1.0).alias("rank"), "links")
 
 
-def weighted_edges(state: DataFrame) -> DataFrame:
-    """``src, dst, d``: one row per list item of rows with links, ``d = |links|``."""
-    return state.where(F.size("links") > 0).select(
+def chunk_count(n_links, chunk: int = CHUNK_LINKS):
+    """How many pieces a source's links are split into: ``ceil(n_links / chunk)``, at least 1."""
+    return F.greatest(F.ceil(F.coalesce(n_links, F.lit(0)) / F.lit(chunk)), F.lit(1)).cast("int")
+
+
+def weighted_edges(state: DataFrame, keys: tuple[str, ...] = (), chunk: int = CHUNK_LINKS) -> DataFrame:
+    """``<keys>, src, piece, dst, d``: one row per list item of rows with links.
+
+    ``d`` is the list's length; ``piece`` numbers the chunk of at most
+    ``chunk`` consecutive items the link falls in.
+    """
+    exploded = state.where(F.size("links") > 0).select(
+        *keys,
         F.col("title").alias("src"),
-        F.explode("links").alias("dst"),
-        F.size("links").cast("double").alias("d"),
+        F.posexplode("links").alias("pos", "dst"),
+        F.size("links").alias("n"),
+    )
+    return exploded.select(
+        *keys,
+        "src",
+        (F.col("pos") % chunk_count(F.col("n"), chunk)).alias("piece"),
+        "dst",
+        F.col("n").cast("double").alias("d"),
     )
 
 
@@ -53,21 +75,37 @@ def _teleport(damping: float) -> float:
     return float(f"{1.0 - damping:.12g}")
 
 
+def rank_pieces(ranks: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """One copy of each rank row per chunk of its links, keyed ``<keys>, src, piece``."""
+    return ranks.select(
+        *keys,
+        F.col("title").alias("src"),
+        "rank",
+        F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"),
+    )
+
+
 def pagerank_step(ranks: DataFrame, edges: DataFrame, damping: float = DAMPING) -> DataFrame:
-    """One update of ``ranks(title, rank)`` over ``edges(src, dst, d)``.
+    """One update of ``ranks(title, rank, pieces)`` over ``edges(src, piece, dst, d)``.
 
     Every title already ranked stays (with at least ``1 - damping``); link
-    targets appear through their incoming shares.
+    targets appear through their incoming shares with one piece.
     """
-    shares = edges.join(ranks.withColumnRenamed("title", "src"), "src").select(
-        F.col("dst").alias("title"), (F.col("rank") / F.col("d")).alias("share")
+    shares = edges.join(rank_pieces(ranks), ["src", "piece"]).select(
+        F.col("dst").alias("title"),
+        (F.col("rank") / F.col("d")).alias("share"),
+        F.lit(None).cast("int").alias("pieces"),
     )
-    keep = ranks.select("title", F.lit(0.0).alias("share"))
+    keep = ranks.select("title", F.lit(0.0).alias("share"), "pieces")
     return (
         shares.unionByName(keep)
         .groupBy("title")
-        .agg(F.sum("share").alias("total"))
-        .select("title", (F.lit(_teleport(damping)) + F.lit(damping) * F.col("total")).alias("rank"))
+        .agg(F.sum("share").alias("total"), F.max("pieces").alias("pieces"))
+        .select(
+            "title",
+            (F.lit(_teleport(damping)) + F.lit(damping) * F.col("total")).alias("rank"),
+            F.coalesce(F.col("pieces"), F.lit(1)).alias("pieces"),
+        )
     )
 
 
@@ -100,6 +138,7 @@ def run_pagerank(
     snapshot: Callable[[int, DataFrame], DataFrame] | None = None,
     tolerance: float | None = None,
     cut_every: int = CUT_EVERY,
+    chunk: int = CHUNK_LINKS,
 ) -> tuple[DataFrame, int]:
     """Run up to ``iterations`` steps from ``state(title, rank, links)``.
 
@@ -109,7 +148,8 @@ def run_pagerank(
     step whose largest rank change over titles present before and after is
     below it.  Otherwise lineage is cut every ``cut_every`` steps: the steps
     in between run as one job whose shuffles are each computed once, and a
-    lost executor costs at most that many steps.  Returns
+    lost executor costs at most that many steps.  A source's links are
+    joined in pieces of at most ``chunk``.  Returns
     ``(ranks(title, rank), steps run)``.
     """
     if iterations < 0:
@@ -122,19 +162,19 @@ def run_pagerank(
         state = snapshot(0, state.select("title", "rank", "links"))
     else:
         state = _cut(state.select("title", "rank", "links").repartition(n, "title"))
-    edges = _cut(weighted_edges(state).repartition(n, "src"))
-    ranks = state.select("title", "rank")
+    edges = _cut(weighted_edges(state, chunk=chunk).repartition(n, "src", "piece"))
+    ranks = _with_pieces(state, chunk)
     steps = 0
     for i in range(1, iterations + 1):
         nxt = pagerank_step(ranks, edges, damping)
         if snapshot is not None and i < iterations:
-            nxt = snapshot(i, attach_links(nxt, state)).select("title", "rank")
+            nxt = _with_pieces(snapshot(i, attach_links(nxt, state)), chunk)
         elif tolerance is not None or i == iterations or i % max(cut_every, 1) == 0:
             nxt = _cut(nxt)
         steps = i
         if tolerance is not None:
             change = (
-                nxt.join(ranks.withColumnRenamed("rank", "before"), "title")
+                nxt.join(ranks.select("title", F.col("rank").alias("before")), "title")
                 .agg(F.max(F.abs(F.col("rank") - F.col("before"))))
                 .first()[0]
             )
@@ -143,7 +183,11 @@ def run_pagerank(
                 break
         else:
             ranks = nxt
-    return ranks, steps
+    return ranks.select("title", "rank"), steps
+
+
+def _with_pieces(state: DataFrame, chunk: int) -> DataFrame:
+    return state.select("title", "rank", chunk_count(F.size("links"), chunk).alias("pieces"))
 
 
 def pagerank(

@@ -282,3 +282,10 @@ def test_ranks_floor(spark, sf001):
 
     low = pagerank_latest(spark, sf001, 3).agg(F.min("rank")).first()[0]
     assert low >= 0.15 - 1e-12 and not math.isnan(low)
+
+
+@pytest.mark.parametrize("chunk", [1, 2])
+def test_chunked_sources_give_same_ranks(spark, chunk):
+    latest = RV.latest_revisions(RV.valid_revisions(raw(spark, DUMP)))
+    ranks, _ = PR.run_pagerank(PR.initial_state(latest), 3, chunk=chunk)
+    assert_ranks(ranks, RANKS[3])
