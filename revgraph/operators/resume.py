@@ -13,7 +13,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revgraph.operators.pagerank import DAMPING, _teleport
+from revgraph.operators.pagerank import (
+    CHUNK_LINKS,
+    DAMPING,
+    _cut,
+    _teleport,
+    chunk_count,
+    weighted_edges,
+)
 from revgraph.session import checkpoint_root, shuffle_partitions
 
 
@@ -22,6 +29,7 @@ def resume_runs(
     target: int,
     damping: float = DAMPING,
     snapshot: Callable[[DataFrame], None] | None = None,
+    chunk: int = CHUNK_LINKS,
 ) -> DataFrame:
     """Step every run of ``state(run_id, iteration, title, rank, links)`` up to ``target`` steps.
 
@@ -30,7 +38,9 @@ def resume_runs(
     rows keep their links and new titles get NULL links.  A run already at
     or past ``target`` is returned unchanged.  ``snapshot(df)`` receives
     ``run_id, iteration, title, rank, links`` of the runs stepped, after
-    every step.  Returns ``run_id, title, rank``.
+    every step.  A source's links are joined in pieces of at most
+    ``chunk``, so one huge list does not land on a single task.  Returns
+    ``run_id, title, rank``.
     """
     spark = state.sparkSession
     checkpoint_root(spark)
@@ -43,36 +53,39 @@ def resume_runs(
         "iteration",
         F.greatest(F.lit(target) - F.col("iteration"), F.lit(0)).alias("left"),
     )
+    # Parsed once; edges, ranks and the links of snapshots read the saved copy.
+    keyed = _cut(keyed.repartition(n, "run_id", "title"))
     lists = keyed.select("run_id", "title", "links")
-    edges = (
-        keyed.where(F.size("links") > 0)
-        .select(
-            "run_id",
-            F.col("title").alias("src"),
-            F.explode("links").alias("dst"),
-            F.size("links").cast("double").alias("d"),
-        )
-        .repartition(n, "run_id", "src")
-        .checkpoint()
+    edges = _cut(
+        weighted_edges(keyed, keys=("run_id",), chunk=chunk).repartition(n, "run_id", "src", "piece")
+    )
+    ranks = keyed.select(
+        "run_id", "title", "rank", "iteration", "left",
+        chunk_count(F.size("links"), chunk).alias("pieces"),
     )
-    ranks = keyed.select("run_id", "title", "rank", "iteration", "left").checkpoint()
     steps = keyed.agg(F.max("left")).first()[0] or 0
     base = _teleport(damping)
     for k in range(1, steps + 1):
         active = ranks.where(F.col("left") >= k).select(
-            "run_id", F.col("title").alias("src"), "rank", "iteration", "left"
+            "run_id",
+            F.col("title").alias("src"),
+            "rank",
+            "iteration",
+            "left",
+            F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"),
         )
-        shares = edges.join(active, ["run_id", "src"]).select(
+        shares = edges.join(active, ["run_id", "src", "piece"]).select(
             "run_id",
             F.col("dst").alias("title"),
             (F.col("rank") / F.col("d")).alias("share"),
             F.lit(None).cast("double").alias("old"),
             "iteration",
             "left",
+            F.lit(None).cast("int").alias("pieces"),
         )
         keep = ranks.select(
             "run_id", "title", F.lit(0.0).alias("share"), F.col("rank").alias("old"),
-            "iteration", "left",
+            "iteration", "left", "pieces",
         )
         summed = (
             shares.unionByName(keep)
@@ -82,6 +95,7 @@ def resume_runs(
                 F.max("old").alias("old"),
                 F.max("iteration").alias("iteration"),
                 F.max("left").alias("left"),
+                F.max("pieces").alias("pieces"),
             )
         )
         ranks = summed.select(
@@ -92,7 +106,9 @@ def resume_runs(
             .alias("rank"),
             "iteration",
             "left",
-        ).checkpoint()
+            F.coalesce(F.col("pieces"), F.lit(1)).alias("pieces"),
+        )
+        ranks = _cut(ranks)
         if snapshot is not None:
             stepped = ranks.where(F.col("left") >= k).join(lists, ["run_id", "title"], "left")
             snapshot(
