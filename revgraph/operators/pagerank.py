@@ -85,30 +85,49 @@ def rank_pieces(ranks: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def pagerank_step(ranks: DataFrame, edges: DataFrame, damping: float = DAMPING) -> DataFrame:
-    """One update of ``ranks(title, rank, pieces)`` over ``edges(src, piece, dst, d)``.
+def contributions(edges: DataFrame, ranks: DataFrame) -> DataFrame:
+    """``title, share``: each source's rank divided evenly over its links, per link target."""
+    return edges.join(rank_pieces(ranks), ["src", "piece"]).select(
+        F.col("dst").alias("title"), (F.col("rank") / F.col("d")).alias("share")
+    )
 
-    Every title already ranked stays (with at least ``1 - damping``); link
-    targets appear through their incoming shares with one piece.
+
+def incoming_rank(shares: DataFrame, ranks: DataFrame) -> DataFrame:
+    """``title, total, pieces``: the sum of shares each vertex receives.
+
+    Every vertex of ``ranks`` stays, with total 0 when nothing links to it;
+    that is the full outer join of the ranked titles with the incoming
+    totals, done as one aggregation over their union.
     """
-    shares = edges.join(rank_pieces(ranks), ["src", "piece"]).select(
-        F.col("dst").alias("title"),
-        (F.col("rank") / F.col("d")).alias("share"),
-        F.lit(None).cast("int").alias("pieces"),
-    )
     keep = ranks.select("title", F.lit(0.0).alias("share"), "pieces")
+    incoming = shares.select("title", "share", F.lit(None).cast("int").alias("pieces"))
     return (
-        shares.unionByName(keep)
+        incoming.unionByName(keep)
         .groupBy("title")
         .agg(F.sum("share").alias("total"), F.max("pieces").alias("pieces"))
-        .select(
-            "title",
-            (F.lit(_teleport(damping)) + F.lit(damping) * F.col("total")).alias("rank"),
-            F.coalesce(F.col("pieces"), F.lit(1)).alias("pieces"),
-        )
+        .select("title", "total", F.coalesce(F.col("pieces"), F.lit(1)).alias("pieces"))
     )
 
 
+def pagerank_step(ranks: DataFrame, edges: DataFrame, damping: float = DAMPING) -> DataFrame:
+    """One update of ``ranks(title, rank, pieces)`` over ``edges(src, piece, dst, d)``.
+
+    Every title already ranked stays (with at least ``1 - damping``); link
+    targets appear through their incoming shares with one piece.
+    """
+    totals = incoming_rank(contributions(edges, ranks), ranks)
+    return totals.select(
+        "title",
+        (F.lit(_teleport(damping)) + F.lit(damping) * F.col("total")).alias("rank"),
+        "pieces",
+    )
+
+
+def final_ranks(state: DataFrame) -> DataFrame:
+    """The result rows of a state: ``title, rank`` without links."""
+    return state.select("title", "rank")
+
+
 def attach_links(ranks: DataFrame, state: DataFrame) -> DataFrame:
     """Ranks with each row's link list; NULL for titles without a row in ``state``."""
     return ranks.join(state.select("title", "links"), "title", "left")
@@ -183,7 +202,7 @@ def run_pagerank(
                 break
         else:
             ranks = nxt
-    return ranks.select("title", "rank"), steps
+    return final_ranks(ranks), steps
 
 
 def _with_pieces(state: DataFrame, chunk: int) -> DataFrame:

@@ -113,6 +113,26 @@ def valid_revisions(raw: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNull()).drop("reason")
 
 
+def parse_revisions(raw: DataFrame, on_error: str = "drop") -> DataFrame:
+    """Distinct typed revisions of ``raw``; what happens to a malformed record is chosen.
+
+    ``on_error="drop"`` leaves malformed records out (quarantine them with
+    ``malformed_records``); ``"fail"`` stops the job with the first reason
+    found, as a strict loader would.
+    """
+    if on_error == "drop":
+        return valid_revisions(raw)
+    if on_error != "fail":
+        raise ValueError(f"on_error must be 'drop' or 'fail', not {on_error!r}")
+    parsed = distinct_records(parse_records(raw))
+    # The check sits in a filter, so column pruning cannot drop it.
+    message = F.concat(F.lit("malformed revision record: "), F.col("reason"))
+    checked = parsed.where(
+        F.when(F.col("reason").isNull(), F.lit(True)).otherwise(F.raise_error(message).isNull())
+    )
+    return checked.drop("reason")
+
+
 def malformed_records(raw: DataFrame) -> DataFrame:
     """One row per distinct record that does not parse, with the first reason."""
     parsed = distinct_records(parse_records(raw, keep_record=True))
