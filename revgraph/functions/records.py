@@ -73,7 +73,7 @@ def date_of(ts_raw: Column) -> Column:
 def links_of(line: Column) -> Column:
     """Tokens after the tag, with the empty ones a doubled or trailing space leaves dropped."""
     tokens = F.split(line, " ")
-    return F.filter(F.slice(tokens, 2, F.greatest(F.size(tokens), F.lit(1))), lambda t: t != "")
+    return F.array_remove(F.slice(tokens, 2, F.greatest(F.size(tokens), F.lit(1))), "")
 
 
 def token_count(line: Column) -> Column:
@@ -82,8 +82,8 @@ def token_count(line: Column) -> Column:
 
 
 def distinct_sorted(links: Column) -> Column:
-    """A link list made distinct and sorted in binary order."""
-    return F.array_sort(F.array_distinct(links))
+    """A link list made distinct and sorted in binary order (no lambda, so it is code-generated)."""
+    return F.sort_array(F.array_distinct(links))
 
 
 def reason_from_parts(has_cr: Column, n_lines: Column, header: Column) -> Column:

@@ -25,11 +25,6 @@ def line_words(line: Column) -> Column:
     )
 
 
-def text_words(text: Column) -> Column:
-    """Words of a multi-line text: split at ``\\n``, then every line as ``line_words``."""
-    return F.flatten(F.transform(F.split(text, "\n"), line_words))
-
-
 def word_counts(lines: DataFrame, col: str = "line_text") -> DataFrame:
     """``word, n`` over the lines in column ``col`` (one line per row)."""
     return (
@@ -41,12 +36,8 @@ def word_counts(lines: DataFrame, col: str = "line_text") -> DataFrame:
 
 def text_word_counts(docs: DataFrame, col: str = "text") -> DataFrame:
     """``word, n`` over multi-line texts; a NULL text has no lines."""
-    return (
-        docs.where(F.col(col).isNotNull())
-        .select(F.explode(text_words(F.col(col))).alias("word"))
-        .groupBy("word")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    lines = docs.select(F.explode(F.split(F.col(col), "\n")).alias("line"))
+    return word_counts(lines, "line")
 
 
 def distinct_lines(page_lines: DataFrame) -> DataFrame:

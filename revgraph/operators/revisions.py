@@ -230,8 +230,8 @@ def link_growth(revisions: DataFrame) -> DataFrame:
         F.col("last.rev_id").alias("last_rev_id"),
         F.size(first_links).alias("n_first"),
         F.size(last_links).alias("n_last"),
-        F.array_sort(F.array_except(last_links, first_links)).alias("gained"),
-        F.array_sort(F.array_except(first_links, last_links)).alias("lost"),
+        F.sort_array(F.array_except(last_links, first_links)).alias("gained"),
+        F.sort_array(F.array_except(first_links, last_links)).alias("lost"),
     )
 
 

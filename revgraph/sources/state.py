@@ -101,7 +101,7 @@ def shortest_decimal(x: pd.Series) -> pd.Series:
 def state_line(title: Column, rank: Column, links: Column) -> Column:
     """The text form of one state row; links are written in binary order."""
     tail = F.when(links.isNull(), F.lit(" ")).otherwise(
-        F.concat(F.lit(" ["), F.array_join(F.array_sort(links), ","), F.lit("]"))
+        F.concat(F.lit(" ["), F.array_join(F.sort_array(links), ","), F.lit("]"))
     )
     return F.concat(title, F.lit("\t"), shortest_decimal(rank), tail)
 
