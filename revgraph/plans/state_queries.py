@@ -100,3 +100,93 @@ def rank_resume_job(spark: SparkSession, base: str) -> DataFrame:
     """Load each run's last saved state and continue to step 10, as an unbroken run would."""
     out = run_folder(spark, "rank-resume")
     return write_table(rank_resume(snapshot_lines(spark, base), out), f"{out}/final")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB); the tests compare each query with its statement.
+
+# Valid state lines with their parts, the binary-largest line per snapshot and title.
+STATE_ROWS_CTE_SQL = r"""
+split_lines AS (
+  SELECT run_id, iteration, line, strpos(line, chr(9)) AS tab,
+         split_part(line, chr(9), 1) AS title,
+         substr(line, strpos(line, chr(9)) + 1) AS after
+  FROM rank_snapshots
+),
+parts AS (
+  SELECT *, split_part(after, ' ', 1) AS rank_text,
+         substr(after, length(split_part(after, ' ', 1)) + 1) AS tail
+  FROM split_lines
+),
+valid_lines AS (
+  SELECT * FROM parts
+  WHERE tab > 0 AND title <> ''
+    AND regexp_full_match(rank_text, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+    AND (tail = '' OR tail = ' ' OR regexp_full_match(tail, ' \[.*\]', 's'))
+),
+state_rows AS (
+  SELECT run_id, iteration, title, CAST(rank_text AS DOUBLE) AS rank,
+         CASE WHEN starts_with(tail, ' [') THEN
+           list_filter(string_split(substr(tail, 3, length(tail) - 3), ','), lambda x: x <> '')
+         END AS links
+  FROM valid_lines
+  QUALIFY row_number() OVER (PARTITION BY run_id, iteration, title ORDER BY line DESC) = 1
+)"""
+
+READ_STATE_SQL = "WITH" + STATE_ROWS_CTE_SQL + "\nSELECT run_id, iteration, title, rank, links FROM state_rows"
+
+WRITE_STATE_TEXT_SQL = "WITH" + STATE_ROWS_CTE_SQL + r"""
+SELECT run_id, iteration, title,
+       title || chr(9) || CAST(rank AS VARCHAR)
+       || CASE WHEN links IS NULL THEN ' ' ELSE ' [' || array_to_string(list_sort(links), ',') || ']' END
+         AS line
+FROM state_rows"""
+
+SNAPSHOT_RANK_MASS_SQL = "WITH" + STATE_ROWS_CTE_SQL + r""",
+items AS (SELECT DISTINCT run_id, iteration, unnest(links) AS title FROM state_rows),
+unlisted AS (
+  SELECT run_id, iteration, count(*) AS unlisted FROM items
+  WHERE NOT EXISTS (SELECT 1 FROM state_rows s WHERE s.run_id = items.run_id
+                    AND s.iteration = items.iteration AND s.title = items.title)
+  GROUP BY ALL
+)
+SELECT m.run_id, m.iteration, m.vertices, m.targets, m.dangling, m.total_rank,
+       coalesce(u.unlisted, 0) AS unlisted
+FROM (SELECT run_id, iteration, count(*) AS vertices,
+             count(*) FILTER (WHERE links IS NULL) AS targets,
+             count(*) FILTER (WHERE len(links) = 0) AS dangling,
+             sum(rank) AS total_rank
+      FROM state_rows GROUP BY ALL) m
+LEFT JOIN unlisted u USING (run_id, iteration)"""
+
+
+def resume_steps_sql(target: int = RESUME_TARGET) -> str:
+    """Each run's last snapshot stepped on to ``target``, one CTE per step."""
+    parts = [
+        "last AS (SELECT run_id, max(iteration) AS iteration FROM rank_snapshots GROUP BY run_id)",
+        "start AS (SELECT s.* FROM state_rows s JOIN last USING (run_id, iteration))",
+        f"run_left AS (SELECT run_id, greatest({target} - iteration, 0) AS steps_left FROM last)",
+        "edges AS (SELECT run_id, title AS src, unnest(links) AS dst,"
+        " CAST(len(links) AS DOUBLE) AS d FROM start WHERE len(links) > 0)",
+        "ranks0 AS (SELECT run_id, title, rank FROM start)",
+    ]
+    for k in range(1, target + 1):
+        parts.append(
+            f"ranks{k} AS (SELECT v.run_id, v.title,"
+            f" CASE WHEN rl.steps_left >= {k} THEN 0.15 + 0.85 * coalesce(s.total, 0)"
+            f" ELSE p.rank END AS rank"
+            f" FROM (SELECT run_id, title FROM ranks{k - 1} UNION SELECT e.run_id, e.dst"
+            f" FROM edges e JOIN run_left r USING (run_id) WHERE r.steps_left >= {k}) v"
+            f" JOIN run_left rl USING (run_id)"
+            f" LEFT JOIN ranks{k - 1} p USING (run_id, title)"
+            f" LEFT JOIN (SELECT e.run_id, e.dst AS title, sum(r.rank / e.d) AS total"
+            f" FROM edges e JOIN ranks{k - 1} r ON r.run_id = e.run_id AND r.title = e.src"
+            f" GROUP BY ALL) s USING (run_id, title))"
+        )
+    return ",\n".join(parts)
+
+
+RANK_RESUME_SQL = (
+    "WITH" + STATE_ROWS_CTE_SQL + ",\n" + resume_steps_sql()
+    + f"\nSELECT run_id, title, rank FROM ranks{RESUME_TARGET}"
+)
