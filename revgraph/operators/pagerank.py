@@ -186,22 +186,26 @@ def run_pagerank(
     steps = 0
     for i in range(1, iterations + 1):
         nxt = pagerank_step(ranks, edges, damping)
-        if snapshot is not None and i < iterations:
-            nxt = _with_pieces(snapshot(i, attach_links(nxt, state)), chunk)
-        elif tolerance is not None or i == iterations or i % max(cut_every, 1) == 0:
-            nxt = _cut(nxt)
         steps = i
         if tolerance is not None:
-            change = (
-                nxt.join(ranks.select("title", F.col("rank").alias("before")), "title")
-                .agg(F.max(F.abs(F.col("rank") - F.col("before"))))
-                .first()[0]
+            # The change of every title ranked before is saved with the new
+            # ranks, so checking it reads one small column of the saved step.
+            before = ranks.select("title", F.col("rank").alias("before"))
+            nxt = _cut(
+                nxt.join(before, "title", "left").withColumn(
+                    "change", F.abs(F.col("rank") - F.col("before"))
+                )
             )
-            ranks = nxt
+            change = nxt.agg(F.max("change")).first()[0]
+            ranks = nxt.select("title", "rank", "pieces")
             if change is not None and change < tolerance:
                 break
-        else:
-            ranks = nxt
+            continue
+        if snapshot is not None and i < iterations:
+            nxt = _with_pieces(snapshot(i, attach_links(nxt, state)), chunk)
+        elif i == iterations or i % max(cut_every, 1) == 0:
+            nxt = _cut(nxt)
+        ranks = nxt
     return final_ranks(ranks), steps
 
 

@@ -214,3 +214,8 @@ RANK_DATED_SQL = (
     _dated_graph_sql(f"rev_date >= DATE '{DATED_SINCE}'", _EARLIEST_ORDER)
     + ",\n" + pagerank_steps_sql(DATED_STEPS) + f"\nSELECT title, rank FROM ranks{DATED_STEPS}"
 )
+
+RANK_SHIFT_SQL = (
+    "SELECT title, b.rank AS rank_before, a.rank AS rank_after, a.rank - b.rank AS delta\n"
+    "FROM (" + PAGERANK_AS_OF_SQL + ") b\nFULL OUTER JOIN (" + PAGERANK_LATEST_SQL + ") a USING (title)"
+)
