@@ -24,8 +24,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_stream_final_state(spark, sf001, query, sql):
-    assert_same_rows(query(spark, sf001), sql, sf001)
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_stream_final_state(spark, data_dir, query, sql, which):
+    base = f"{data_dir}/{which}"
+    assert_same_rows(query(spark, base), sql, base)
 
 
 def _deliver(df, folder, pieces):
