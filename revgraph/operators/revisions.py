@@ -141,6 +141,33 @@ def malformed_records(raw: DataFrame) -> DataFrame:
     )
 
 
+def stage_records(raw: DataFrame, path: str) -> DataFrame:
+    """Parse and de-duplicate ``raw`` once, write it to ``path`` and return it read back.
+
+    Jobs that need both the valid revisions and the quarantine read them
+    from this one table instead of scanning and parsing the dump twice.  The
+    record text is kept only for malformed records.
+    """
+    parsed = distinct_records(parse_records(raw, keep_record=True))
+    staged = parsed.withColumn(
+        "record", F.when(F.col("reason").isNotNull(), F.col("record"))
+    )
+    staged.write.mode("overwrite").parquet(path)
+    return raw.sparkSession.read.parquet(path)
+
+
+def staged_revisions(staged: DataFrame) -> DataFrame:
+    """The valid revisions of a table written by ``stage_records``."""
+    return staged.where(F.col("reason").isNull()).drop("reason", "record")
+
+
+def staged_quarantine(staged: DataFrame) -> DataFrame:
+    """The malformed records of a table written by ``stage_records``, with their reasons."""
+    return staged.where(F.col("reason").isNotNull()).select(
+        "dump_file", "byte_offset", "reason", "record"
+    )
+
+
 def with_link_set(revisions: DataFrame) -> DataFrame:
     """Add ``link_set``: the revision's links made distinct and sorted binary."""
     return revisions.withColumn("link_set", R.distinct_sorted(F.col("links")))

@@ -46,7 +46,8 @@ def rank_job(
 ) -> DataFrame:
     """The whole ranking job: raw records in, ranks out.
 
-    Quarantines malformed records with a reason (``out/quarantine``), filters
+    Parses the dump once (``out/staged``), quarantines malformed records
+    with a reason (``out/quarantine``), filters
     revisions by date before picking one per title, saves the state after
     every step before the last (``out/state/<i>``, Parquet), and writes the
     final ranks as ``title<TAB>rank`` text sorted by title (``out/ranks``).
@@ -54,8 +55,9 @@ def rank_job(
     """
     if iterations < 0:
         raise ValueError(f"iterations must be >= 0, got {iterations}")
-    RV.malformed_records(raw).write.mode("overwrite").parquet(f"{out}/quarantine")
-    revs = RV.filter_dates(RV.valid_revisions(raw), since=since, until=until)
+    staged = RV.stage_records(raw, f"{out}/staged")
+    RV.staged_quarantine(staged).write.mode("overwrite").parquet(f"{out}/quarantine")
+    revs = RV.filter_dates(RV.staged_revisions(staged), since=since, until=until)
     graph = RV.pick_revisions(revs, pick)
 
     def snapshot(i: int, state: DataFrame) -> DataFrame:

@@ -93,41 +93,29 @@ def most_edited_articles(spark: SparkSession, base: str, k: int = 100) -> DataFr
 def revision_ingest(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
     """Load raw records into a typed revisions table and quarantine the malformed ones.
 
-    Writes ``out/revisions`` and ``out/quarantine`` (with a reason per
-    record) in overwrite mode, so a re-run after a stop leaves each record
-    once; returns the revisions table read back.
+    Parses the dump once into ``out/staged``, then writes ``out/revisions``
+    and ``out/quarantine`` (with a reason per record) from it in overwrite
+    mode, so a re-run after a stop leaves each record once; returns the
+    revisions table read back.
     """
-    parsed = RV.distinct_records(RV.parse_records(raw, keep_record=True))
-    parsed = parsed.persist()
-    try:
-        write_table(
-            parsed.where(F.col("reason").isNotNull()).select(
-                "dump_file", "byte_offset", "reason", "record"
-            ),
-            f"{out}/quarantine",
-        )
-        good = parsed.where(F.col("reason").isNull()).select(
-            "dump_file", "byte_offset", "title", "rev_id", "ts_raw", "rev_date", "links", "n_tokens"
-        )
-        return write_table(good, f"{out}/revisions")
-    finally:
-        parsed.unpersist()
+    staged = RV.stage_records(raw, f"{out}/staged")
+    write_table(RV.staged_quarantine(staged), f"{out}/quarantine")
+    good = RV.staged_revisions(staged).select(
+        "dump_file", "byte_offset", "title", "rev_id", "ts_raw", "rev_date", "links", "n_tokens"
+    )
+    return write_table(good, f"{out}/revisions")
 
 
 def revision_ingest_job(spark: SparkSession, base: str) -> DataFrame:
     return revision_ingest(spark, raw_records(spark, base), run_folder(spark, "revision-ingest"))
 
 
-def write_quarantine(raw: DataFrame, out: str) -> None:
-    RV.malformed_records(raw).write.mode("overwrite").parquet(out)
-
-
 def revision_count_job(spark: SparkSession, base: str) -> DataFrame:
     """Revisions per article over the whole history, written as ``(title,n)`` lines."""
-    raw = raw_records(spark, base)
     out = run_folder(spark, "revision-count")
-    write_quarantine(raw, f"{out}/quarantine")
-    result = counts.revision_counts(RV.valid_revisions(raw))
+    staged = RV.stage_records(raw_records(spark, base), f"{out}/staged")
+    RV.staged_quarantine(staged).write.mode("overwrite").parquet(f"{out}/quarantine")
+    result = counts.revision_counts(RV.staged_revisions(staged))
     result = write_table(result, f"{out}/table")
     write_pairs(result, "title", "n_revisions", f"{out}/pairs")
     return result
