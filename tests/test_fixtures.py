@@ -13,7 +13,7 @@ from revgraph.operators import counts, graph as G, pagerank as PR, revisions as
 from revgraph.operators.approx import heavy_hitters
 from revgraph.operators.resume import resume_runs
 from revgraph.sources import state as ST
-from revgraph.sources.text import read_lines, read_records
+from revgraph.sources.text import keyed_records, read_lines, read_records
 
 # A seven-record dump: numeric id order (9, 10), a repeated link (A), a
 # self-link and out-of-order revisions (C), a dangling article (D), no
@@ -268,6 +268,16 @@ def test_read_records_at_any_split(spark):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
 
 
+def test_dump_files_to_ranks(spark):
+    # The file path end to end: read, key, parse, pick, rank.
+    folder = tempfile.mkdtemp(prefix="dump-")
+    with open(os.path.join(folder, "d.txt"), "w") as f:
+        f.write("\n\n".join(DUMP + [DUMP[0]]) + "\n\n")
+    revs = RV.parse_revisions(keyed_records(read_records(spark, folder)), on_error="fail")
+    assert revs.count() == 8
+    assert_ranks(PR.pagerank(RV.latest_revisions(revs), 3), RANKS[3])
+
+
 def test_read_lines_keeps_blank_lines(spark):
     folder = tempfile.mkdtemp(prefix="lines-")
     lines = ["a b", "", "   ", "\t", "x\ry", "last"]
