@@ -241,5 +241,6 @@ def pagerank_refresh(
     except AnalysisException:
         # No feed batch yet: the ranks of the seed table.
         return PR.pagerank(spark.read.parquet(seed_path), iterations)
-    last = published.agg(F.max("batch")).first()[0]
-    return published.where(F.col("batch") == last).drop("batch")
+    batch_no = F.col("batch").cast("long")
+    last = published.agg(F.max(batch_no)).first()[0]
+    return published.where(batch_no == last).drop("batch")

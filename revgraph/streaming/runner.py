@@ -65,7 +65,8 @@ def latest_rows(spark: SparkSession, out: str, keys: list[str], schema: str) ->
     if rows is None:
         return spark.createDataFrame([], schema)
     values = [c for c in rows.columns if c not in keys and c != "batch"]
-    newest = rows.groupBy(*keys).agg(F.max(F.struct("batch", *values)).alias("v"))
+    order = F.col("batch").cast("long").alias("batch_no")
+    newest = rows.groupBy(*keys).agg(F.max(F.struct(order, *values)).alias("v"))
     return newest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 

@@ -56,3 +56,18 @@ def test_restart_over_split_and_replayed_feed(spark, sf001):
 def test_file_stream_reads_folder(spark, sf001):
     stream = file_stream(spark, f"{sf001}/rev_feed.parque[t]")
     assert stream.isStreaming
+
+
+def test_newest_row_wins_past_ten_batches(spark):
+    from revgraph.streaming.runner import latest_rows
+
+    out = tempfile.mkdtemp(prefix="changelog-")
+    for b in range(12):
+        spark.createDataFrame([("k", b)], "key string, v int").write.parquet(f"{out}/batch={b}")
+    old = spark.conf.get("spark.sql.sources.partitionColumnTypeInference.enabled")
+    spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
+    try:
+        row = latest_rows(spark, out, ["key"], "key string, v int").first()
+    finally:
+        spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", old)
+    assert row.v == 11
