@@ -6,6 +6,8 @@ import os
 import tempfile
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from revgraph.functions import timestamps as TS
@@ -299,3 +301,34 @@ def test_chunked_sources_give_same_ranks(spark, chunk):
     latest = RV.latest_revisions(RV.valid_revisions(raw(spark, DUMP)))
     ranks, _ = PR.run_pagerank(PR.initial_state(latest), 3, chunk=chunk)
     assert_ranks(ranks, RANKS[3])
+
+
+def brute_force_ranks(adjacency, steps):
+    """Plain-Python PageRank over ``{title: [links]}`` by the same rule."""
+    ranks = {t: 1.0 for t in adjacency}
+    for _ in range(steps):
+        total = {t: 0.0 for t in ranks}
+        for src, links in adjacency.items():
+            for dst in links:
+                total[dst] = total.get(dst, 0.0) + ranks[src] / len(links)
+        ranks = {t: 0.15 + 0.85 * s for t, s in total.items()}
+    return ranks
+
+
+@settings(max_examples=8, deadline=None)
+@given(
+    graph=st.dictionaries(
+        st.sampled_from(list("ABCDEFGH")),
+        st.lists(st.sampled_from(list("ABCDEFGHXY")), unique=True, max_size=6),
+        min_size=1,
+    ),
+    steps=st.integers(min_value=0, max_value=4),
+)
+def test_pagerank_matches_brute_force(spark, graph, steps):
+    rows = [(t, links) for t, links in graph.items()]
+    adjacency = spark.createDataFrame(rows, "title string, links array<string>")
+    expected = brute_force_ranks(graph, steps)
+    got = as_dict(PR.pagerank(adjacency, steps), "title", "rank")
+    assert set(got) == set(expected)
+    assert all(abs(got[t] - expected[t]) < 1e-12 for t in expected)
+    assert all(r >= 0.15 - 1e-12 for r in got.values()) or steps == 0
