@@ -27,7 +27,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from revgraph.session import checkpoint_root, shuffle_partitions
@@ -188,15 +188,16 @@ def run_pagerank(
         nxt = pagerank_step(ranks, edges, damping)
         steps = i
         if tolerance is not None:
-            # The change of every title ranked before is saved with the new
-            # ranks, so checking it reads one small column of the saved step.
+            # The largest change is observed while the step is computed and
+            # saved, so checking it costs no job of its own.
             before = ranks.select("title", F.col("rank").alias("before"))
+            observed = Observation()
             nxt = _cut(
-                nxt.join(before, "title", "left").withColumn(
-                    "change", F.abs(F.col("rank") - F.col("before"))
-                )
+                nxt.join(before, "title", "left")
+                .withColumn("change", F.abs(F.col("rank") - F.col("before")))
+                .observe(observed, F.max("change").alias("change"))
             )
-            change = nxt.agg(F.max("change")).first()[0]
+            change = observed.get["change"]
             ranks = nxt.select("title", "rank", "pieces")
             if change is not None and change < tolerance:
                 break
