@@ -82,7 +82,7 @@ def feed_graph_pagerank(spark: SparkSession, base: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB); the tests compare each query with its statement.
+# Expected-result SQL (DuckDB); the tests compare each query with its statement.
 
 _EVENTS_CTE_SQL = r"""
 events AS (SELECT * FROM rev_feed QUALIFY row_number() OVER (PARTITION BY event_id) = 1),

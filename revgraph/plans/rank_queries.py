@@ -141,7 +141,7 @@ def approx_rank_quantiles(
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB): PageRank unrolled into one CTE per step over the
+# Expected-result SQL (DuckDB): PageRank unrolled into one CTE per step over the
 # graph CTE ``graph(title, link_set)``; the tests compare the rank queries
 # with it.
 

@@ -131,7 +131,7 @@ def outlink_count_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, over the tables registered as views under their
+# Expected-result SQL (DuckDB, over the tables registered as views under their
 # names) stating what the queries above return.  The tests compare each query
 # with its statement.
 

@@ -103,7 +103,7 @@ def rank_resume_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB); the tests compare each query with its statement.
+# Expected-result SQL (DuckDB); the tests compare each query with its statement.
 
 # Valid state lines with their parts, the binary-largest line per snapshot and title.
 STATE_ROWS_CTE_SQL = r"""

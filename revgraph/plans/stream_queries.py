@@ -78,7 +78,7 @@ def stream_pagerank_refresh(spark: SparkSession, base: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the final state of the streaming jobs.
+# Expected-result SQL (DuckDB) for the final state of the streaming jobs.
 
 _FEED_EVENTS_SQL = "events AS (SELECT * FROM rev_feed QUALIFY row_number() OVER (PARTITION BY event_id) = 1)"
 

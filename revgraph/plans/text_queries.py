@@ -53,7 +53,7 @@ def document_word_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB); the tests compare each query with its statement.
+# Expected-result SQL (DuckDB); the tests compare each query with its statement.
 
 # Words of the distinct lines: lines of spaces only give none; otherwise the
 # line without trailing spaces, split at every single space.

@@ -1,4 +1,4 @@
-"""Comparing a Spark result with DuckDB running a reference statement."""
+"""Comparing a Spark result with DuckDB running an expected-result statement."""
 
 from __future__ import annotations
 

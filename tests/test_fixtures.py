@@ -17,7 +17,7 @@ from revgraph.operators.resume import resume_runs
 from revgraph.sources import state as ST
 from revgraph.sources.text import keyed_records, read_lines, read_records
 
-# A seven-record dump: numeric id order (9, 10), a repeated link (A), a
+# A seven-record dump, made up for the test: numeric id order (9, 10), a repeated link (A), a
 # self-link and out-of-order revisions (C), a dangling article (D), no
 # in-links (E), a target-only title (X), both sides of midnight (C, E).
 DUMP = [
@@ -106,7 +106,7 @@ def test_graph_profile(spark):
     assert as_dict(G.articles_without_inlinks(latest), "title", "out_degree") == {"E": 2}
 
 
-# Awkward records: ties on one id, extreme ids, a shifted timestamp, no
+# Awkward records, made up for the test: ties on one id, extreme ids, a shifted timestamp, no
 # timestamp, a doubled space, a comma in a title, and malformed blocks.
 AWKWARD = [
     "REVISION 1 7 T 2007-01-01T00:00:00Z u 1\nCATEGORY\nIMAGE\nMAIN B",

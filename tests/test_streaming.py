@@ -1,4 +1,4 @@
-"""Streaming jobs: final state against reference SQL, and restarts over split, replayed input."""
+"""Streaming jobs: final state against expected-result SQL, and restarts over split, replayed input."""
 
 import tempfile
 
