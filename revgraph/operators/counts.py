@@ -41,8 +41,12 @@ def text_word_counts(docs: DataFrame, col: str = "text") -> DataFrame:
 
 
 def distinct_lines(page_lines: DataFrame) -> DataFrame:
-    """One row per ``(title, line_no)``; repeated rows are identical copies."""
-    return page_lines.dropDuplicates(["title", "line_no"])
+    """One row per ``(title, line_no)``; repeated rows are identical copies.
+
+    Removing duplicate rows over the three columns equals keeping one row per
+    key for identical copies, and plans as a hash aggregate without a buffer.
+    """
+    return page_lines.select("title", "line_no", "line_text").distinct()
 
 
 def revision_counts(revisions: DataFrame) -> DataFrame:

@@ -16,8 +16,12 @@ LATE_AFTER_MS = 3_600_000
 
 
 def distinct_events(feed: DataFrame) -> DataFrame:
-    """Each event once; copies of an ``event_id`` are identical rows."""
-    return feed.dropDuplicates(["event_id"])
+    """Each event once; copies of an ``event_id`` are identical rows.
+
+    Removing duplicate rows over all columns therefore keeps one row per
+    event id, as a hash aggregate without a buffer.
+    """
+    return feed.distinct()
 
 
 def normalize_timestamps(df: DataFrame, col: str = "ts_raw") -> DataFrame:
