@@ -21,19 +21,6 @@ from pyspark.sql import functions as F
 
 from revgraph.functions import records as R
 
-PARSED_COLUMNS = [
-    "dump_file",
-    "byte_offset",
-    "reason",
-    "title",
-    "rev_id",
-    "ts_raw",
-    "rev_date",
-    "links",
-    "n_tokens",
-]
-
-
 def parse_records(raw: DataFrame, keep_record: bool = False) -> DataFrame:
     """Parse ``raw(dump_file, byte_offset, record)`` into typed columns.
 

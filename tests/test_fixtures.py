@@ -332,3 +332,21 @@ def test_pagerank_matches_brute_force(spark, graph, steps):
     assert set(got) == set(expected)
     assert all(abs(got[t] - expected[t]) < 1e-12 for t in expected)
     assert all(r >= 0.15 - 1e-12 for r in got.values()) or steps == 0
+
+
+def python_words(line):
+    """The word-splitting rule in plain Python."""
+    if line and set(line) == {" "}:
+        return []
+    return line.rstrip(" ").split(" ")
+
+
+@settings(max_examples=5, deadline=None)
+@given(lines=st.lists(st.text(alphabet="ab \t,", max_size=12), min_size=1, max_size=40))
+def test_word_counts_match_plain_split(spark, lines):
+    df = spark.createDataFrame([(x,) for x in lines], "line_text string")
+    expected = {}
+    for line in lines:
+        for w in python_words(line):
+            expected[w] = expected.get(w, 0) + 1
+    assert as_dict(counts.word_counts(df), "word", "n") == expected
