@@ -87,6 +87,20 @@ def invalid_state_lines(lines: DataFrame, keys: tuple[str, ...] = ("run_id", "it
     return parse_state_lines(lines, keys).where(~F.col("valid")).select(*keys, "line")
 
 
+def read_state_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read state folders written by ``write_state_text`` back into typed rows.
+
+    The folders ``run_id=<r>/iteration=<i>`` supply the snapshot keys; lines
+    are parsed as ``read_state_lines`` does.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("run_id").cast("string").alias("run_id"),
+        F.col("iteration").cast("int").alias("iteration"),
+        F.col("value").alias("line"),
+    )
+    return read_state_lines(lines)
+
+
 @pandas_udf(StringType())
 def shortest_decimal(x: pd.Series) -> pd.Series:
     """The shortest plain decimal that reads back to the same double, at least one fractional digit."""
