@@ -368,3 +368,32 @@ def test_state_text_round_trip(spark, sf001):
     # Titles holding a comma split when read back; every other row returns as it was.
     plain = {k: v for k, v in original.items() if not (v[1] and any("," in x for x in v[1]))}
     assert plain and all(again[k] == v for k, v in plain.items())
+
+
+def test_rank_job_outputs(spark, sf001):
+    from revgraph.plans.rank_queries import rank_job
+    from revgraph.plans.revision_queries import raw_records
+
+    raw = raw_records(spark, sf001)
+    out = tempfile.mkdtemp(prefix="rank-job-")
+    ranks = rank_job(raw, out, 3)
+    states = sorted(int(x) for x in os.listdir(f"{out}/state"))
+    assert states == [0, 1, 2]
+    lines = [r.value for r in spark.read.text(f"{out}/ranks").collect()]
+    assert len(lines) == ranks.count()
+    titles = [x.split("\t")[0] for x in lines]
+    assert titles == sorted(titles, key=lambda t: t.encode("utf-8"))
+    quarantined = spark.read.parquet(f"{out}/quarantine")
+    assert quarantined.count() == RV.malformed_records(raw).count() > 0
+    with pytest.raises(ValueError):
+        rank_job(raw, out, -1)
+
+
+def test_ingest_rerun_leaves_each_record_once(spark, sf001):
+    from revgraph.plans.revision_queries import raw_records, revision_ingest
+
+    raw = raw_records(spark, sf001)
+    out = tempfile.mkdtemp(prefix="ingest-")
+    first = revision_ingest(spark, raw, out).count()
+    second = revision_ingest(spark, raw, out).count()
+    assert first == second == RV.valid_revisions(raw).count()
