@@ -30,7 +30,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from revgraph.session import checkpoint_root, shuffle_partitions
+from revgraph.session import checkpoint_root
 
 DAMPING = 0.85
 
@@ -173,15 +173,13 @@ def run_pagerank(
     """
     if iterations < 0:
         raise ValueError(f"iterations must be >= 0, got {iterations}")
-    spark = state.sparkSession
-    n = shuffle_partitions(spark)
     # The start state is computed once; edges, ranks and the links attached
     # to snapshots all read the saved copy instead of re-deriving it.
     if snapshot is not None:
         state = snapshot(0, state.select("title", "rank", "links"))
     else:
-        state = _cut(state.select("title", "rank", "links").repartition(n, "title"))
-    edges = _cut(weighted_edges(state, chunk=chunk).repartition(n, "src", "piece"))
+        state = _cut(state.select("title", "rank", "links").repartition("title"))
+    edges = _cut(weighted_edges(state, chunk=chunk).repartition("src", "piece"))
     ranks = _with_pieces(state, chunk)
     steps = 0
     for i in range(1, iterations + 1):

@@ -21,7 +21,7 @@ from revgraph.operators.pagerank import (
     chunk_count,
     weighted_edges,
 )
-from revgraph.session import checkpoint_root, shuffle_partitions
+from revgraph.session import checkpoint_root
 
 
 def resume_runs(
@@ -44,7 +44,6 @@ def resume_runs(
     """
     spark = state.sparkSession
     checkpoint_root(spark)
-    n = shuffle_partitions(spark)
     keyed = state.select(
         "run_id",
         "title",
@@ -54,10 +53,10 @@ def resume_runs(
         F.greatest(F.lit(target) - F.col("iteration"), F.lit(0)).alias("left"),
     )
     # Parsed once; edges, ranks and the links of snapshots read the saved copy.
-    keyed = _cut(keyed.repartition(n, "run_id", "title"))
+    keyed = _cut(keyed.repartition("run_id", "title"))
     lists = keyed.select("run_id", "title", "links")
     edges = _cut(
-        weighted_edges(keyed, keys=("run_id",), chunk=chunk).repartition(n, "run_id", "src", "piece")
+        weighted_edges(keyed, keys=("run_id",), chunk=chunk).repartition("run_id", "src", "piece")
     )
     ranks = keyed.select(
         "run_id", "title", "rank", "iteration", "left",
