@@ -9,10 +9,14 @@ among their first ``n - ceil(p n / 100) + 1``: the prefix.  So
    whose counts order them (``shingle_levels``);
 2. documents with equal sets are one class, compared once;
 3. classes that share a prefix shingle meet in a cell (``cells``);
-4. within a cell a pair has to pass the length filter, the positional filter
-   (shared prefix shingles and what can still follow them) and the suffix
-   filter (shingles counted by hash range) before its sets are compared;
-5. linked classes form components.  A pair that is already connected needs no
+4. a cell keeps the classes for which the length filter and the suffix filter
+   leave a partner: counts of shingles by hash range bound from below how far
+   two sets differ, so texts that merely share a phrase drop out before any
+   text moves;
+5. within a cell a pair has to pass these filters and the positional filter
+   (shared prefix shingles and what can still follow them) before its sets
+   are compared;
+6. linked classes form components.  A pair that is already connected needs no
    comparison, which keeps groups of thousands of near copies cheap and
    changes no component.
 
@@ -36,7 +40,8 @@ from revgraph.llm.textarrays import mix, shingle_sets, text_slices
 LEVEL_BITS = 20
 CHUNKS = 16
 LOT_SHINGLES = 2_000_000
-HASH_RANGES = 16
+HASH_RANGES = 256
+LOT_SETS = 20_000
 
 
 def shingle_levels(texts: DataFrame, n: int) -> np.ndarray:
@@ -86,8 +91,19 @@ def _set_digests(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mix(sums[first[1:]] - sums[first[:-1]] + np.diff(first).astype(np.uint64)).view(np.int64)
 
 
+def _range_counts(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """How many shingles of each set fall in each hash range, 255 standing for more.
+
+    Counts of two sets differ by no more than the sets do, cut off or not.
+    """
+    owner = np.repeat(np.arange(len(first) - 1), np.diff(first)) * HASH_RANGES
+    place = owner + ((hashes >> np.uint64(40)) & np.uint64(HASH_RANGES - 1)).astype(np.int64)
+    counts = np.bincount(place, minlength=(len(first) - 1) * HASH_RANGES)
+    return np.minimum(counts, 255).astype(np.uint8).reshape(-1, HASH_RANGES)
+
+
 def set_summaries(docs: DataFrame, n: int) -> DataFrame:
-    """``doc_id, n_shingles, digest``; equal digests mean equal sets, NULL an empty set."""
+    """``doc_id, n_shingles, digest, ranges``; equal digests mean equal sets, NULL an empty set."""
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -99,12 +115,13 @@ def set_summaries(docs: DataFrame, n: int) -> DataFrame:
                         batch.column("doc_id").slice(row, len(sizes)),
                         pa.array(sizes.astype(np.int64)),
                         pa.array(_set_digests(hashes, first), mask=sizes == 0),
+                        pa.array([x.tobytes() for x in _range_counts(hashes, first)], pa.binary()),
                     ],
-                    names=["doc_id", "n_shingles", "digest"],
+                    names=["doc_id", "n_shingles", "digest", "ranges"],
                 )
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return rows.mapInArrow(summarise, "doc_id long, n_shingles long, digest long")
+    return rows.mapInArrow(summarise, "doc_id long, n_shingles long, digest long, ranges binary")
 
 
 def _rare_first(hashes: np.ndarray, first: np.ndarray, levels: np.ndarray) -> np.ndarray:
@@ -134,6 +151,38 @@ def prefix_keys(docs: DataFrame, n: int, percent: int, levels) -> DataFrame:
     return docs.where("doc_id is not null").select("text").mapInArrow(prefixes, "key long, item long")
 
 
+def _near(one: int, many: np.ndarray, sizes: np.ndarray, ranges: np.ndarray, percent: int) -> np.ndarray:
+    """Those of ``many`` that the length filter and the suffix filter leave for set ``one``."""
+    low, high = np.minimum(sizes[one], sizes[many]), np.maximum(sizes[one], sizes[many])
+    many = many[100 * low >= percent * high]
+    total = sizes[one] + sizes[many]
+    need = -(-percent * total // (100 + percent))
+    apart = np.abs(ranges[many].astype(np.int16) - ranges[one]).sum(axis=1)
+    return many[apart <= total - 2 * need]
+
+
+def cells_with_partners(sets: DataFrame, percent: int, lot: int) -> DataFrame:
+    """``item, cells`` of ``sets(item, cells, weight, ranges)``, without cells where no other set is near."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, bounds in whole_groups(batches, ("cell", "left", "right")):
+            sizes = table["weight"].to_numpy()
+            ranges = np.frombuffer(b"".join(table["ranges"].to_pylist()), np.uint8).reshape(-1, HASH_RANGES)
+            keep = np.zeros(len(sizes), bool)
+            for start, end in zip(bounds[:-1], bounds[1:]):
+                rows = np.arange(start, end)
+                for one in rows:
+                    if not keep[one]:
+                        near = _near(one, rows[rows != one], sizes, ranges, percent)
+                        keep[near] = True
+                        keep[one] = len(near) > 0
+            yield from table.select(["item", "cell"]).filter(pa.array(keep)).to_batches()
+
+    rows = dealt_cells(sets.withColumn("one", F.lit(1)), "one", lot)
+    left = rows.mapInArrow(thin, "item long, cell long")
+    return left.groupBy("item").agg(F.sort_array(F.collect_set("cell")).alias("cells"))
+
+
 class _Sets:
     """The shingle sets of one group of rows, ready for comparing one set with many."""
 
@@ -143,30 +192,19 @@ class _Sets:
         self.starts, self.sizes = first[:-1] - first[0], np.diff(first)
         self.prefixes = prefix_lengths(self.sizes, percent)
         self.place = np.full(len(keys), -1, np.int64)
-        self.ranges = None
-        if len(self.sizes) > 8:
-            part = (keys & np.uint64((1 << 48) - 1)) >> np.uint64(44)
-            owner = np.repeat(np.arange(len(self.sizes)), self.sizes)
-            self.ranges = np.bincount(
-                owner * HASH_RANGES + part.astype(np.int64), minlength=len(self.sizes) * HASH_RANGES
-            ).reshape(-1, HASH_RANGES)
+        self.ranges = _range_counts(keys, first - first[0])
 
     def similar(self, one: int, many: np.ndarray) -> np.ndarray:
         """Those of ``many`` whose sets are similar enough to the set ``one``."""
-        size, p = self.sizes[one], self.percent
-        sizes = self.sizes[many]
-        many = many[100 * np.minimum(size, sizes) >= p * np.maximum(size, sizes)]
+        many = _near(one, many, self.sizes, self.ranges, self.percent)
         if not len(many):
             return many
+        size, p = self.sizes[one], self.percent
         need = -(-p * (size + self.sizes[many]) // (100 + p))
         mine = self.tokens[self.starts[one] : self.starts[one] + size]
         self.place[mine] = np.arange(size)
         try:
             many, need = self._positions(one, many, need)
-            if self.ranges is not None and len(many):
-                apart = np.abs(self.ranges[many] - self.ranges[one]).sum(axis=1)
-                near = apart <= size + self.sizes[many] - 2 * need
-                many, need = many[near], need[near]
             if not len(many):
                 return many
             shared = self.place[self.tokens[spread(self.starts[many], self.sizes[many])]] >= 0
@@ -272,11 +310,13 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, lot: int =
     classes = (
         sets.where("digest is not null and doc_id is not null")
         .groupBy("digest")
-        .agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("weight"))
+        .agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("weight"), F.max("ranges").alias("ranges"))
     )
     cells = meeting_cells(prefix_keys(docs, n, percent, levels))
-    met = cells.join(classes.withColumnRenamed("digest", "item"), "item")
-    links = _links(dealt_cells(docs.join(met, "doc_id"), "weight", lot), n, percent, levels)
+    met = saved(cells.join(classes.withColumnRenamed("digest", "item"), "item"), "meeting-sets")
+    near = cells_with_partners(met.drop("doc_id"), percent, LOT_SETS).join(met.drop("cells", "ranges"), "item")
+    links = _links(dealt_cells(docs.join(near, "doc_id"), "weight", lot), n, percent, levels)
+    classes = classes.drop("weight", "ranges")
     linked = connected_components(links).withColumnRenamed("id", "digest").join(classes, "digest")
     lowest = linked.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     linked = linked.join(lowest, "component").select("digest", "component_id")

@@ -2,12 +2,46 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from revgraph.llm.decontamination import benchmark_overlap
+from revgraph.llm.mixture import mixed_sources
 from revgraph.llm.ngram_join import similar_documents
+from revgraph.llm.token_files import token_file_digest
 from revgraph.sources.tables import load_table
 
 
 def similar_document_groups(spark: SparkSession, base: str) -> DataFrame:
     """Every document's component of near-equal 4-word shingle sets, from 85 percent similarity."""
     return similar_documents(load_table(spark, base, "documents"), n=4, percent=85)
+
+
+def benchmark_overlap_per_document(spark: SparkSession, base: str) -> DataFrame:
+    """Which documents hold ten consecutive words of a benchmark item, and how many words that takes up."""
+    found = benchmark_overlap(load_table(spark, base, "documents"), load_table(spark, base, "benchmark"), n=10)
+    names = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(names, 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def source_mixture(spark: SparkSession, base: str) -> DataFrame:
+    """How many words of every document the weighted mix of all sources takes."""
+    docs = load_table(spark, base, "documents").select("doc_id", "text", "source")
+    return mixed_sources(docs).select(
+        "doc_id", "mix.size", "mix.source_size", "mix.target", (F.col("mix.copies") * F.col("mix.size")).alias("taken")
+    )
+
+
+def token_file_index(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's place and checksum in bit-packed token files, read back from them."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return token_file_digest(load_table(spark, base, "documents"), tokenizer, end_id=1)
