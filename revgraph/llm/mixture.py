@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revgraph.llm.storage import saved
+
 SALTS = 64
 
 
@@ -51,10 +53,15 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], limit: float) ->
 
 
 def mixed_sources(
-    docs: DataFrame, weights: Sequence[float] = (1, 2, 3), limit: float = 3.0, seed: int = 0
+    docs: DataFrame,
+    weights: Sequence[float] = (1, 2, 3),
+    limit: float = 3.0,
+    seed: int = 0,
+    carry: Sequence[str] | None = None,
 ) -> DataFrame:
     """``docs(doc_id, text, source, ...)`` with a column ``mix`` that says how often to take each row.
 
+    Only the columns named in ``carry`` move and come back, or all of them.
     ``mix`` holds ``size`` (words), ``source_size``, ``target`` (words the
     source should give) and ``copies``, from 0 up to ``limit`` rounded up.
     The same table and ``seed`` give the same copies again; repeated rows may
@@ -66,8 +73,9 @@ def mixed_sources(
     # hot source, or one whose texts are all equally long, over many groups.
     place = ("name", "class", "salt")
     size = word_count(F.col("text"))
-    rows = docs.drop("mix").select(
-        F.struct("*").alias("row"),
+    kept = [c for c in (docs.columns if carry is None else carry) if c != "mix"]
+    rows = docs.select(
+        F.struct(*kept).alias("row"),
         "doc_id",
         size.alias("size"),
         F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("name"),
@@ -76,6 +84,7 @@ def mixed_sources(
     rows = rows.withColumn("salt", F.pmod(F.xxhash64("doc_id", "size"), F.lit(SALTS)).cast("int"))
 
     groups = rows.groupBy(*place).agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("words"))
+    groups = saved(groups, "mixture-groups")
     source = F.when(F.col("name") != "", F.substring("name", 2, F.length("name"))).alias("source")
     sizes = groups.groupBy("name").agg(F.sum("words").alias("source_size")).select(source, "source_size")
     targets = source_targets(sizes, weights, limit).select(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from revgraph.llm.decontamination import benchmark_overlap
 from revgraph.llm.mixture import mixed_sources
 from revgraph.llm.ngram_join import similar_documents
+from revgraph.llm.quality import graded_documents, trained_grades
 from revgraph.llm.token_files import token_file_digest
 from revgraph.sources.tables import load_table
 
@@ -35,8 +36,7 @@ def benchmark_overlap_per_document(spark: SparkSession, base: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, base: str) -> DataFrame:
     """How many words of every document the weighted mix of all sources takes."""
-    docs = load_table(spark, base, "documents").select("doc_id", "text", "source")
-    return mixed_sources(docs).select(
+    return mixed_sources(load_table(spark, base, "documents"), carry=["doc_id"]).select(
         "doc_id", "mix.size", "mix.source_size", "mix.target", (F.col("mix.copies") * F.col("mix.size")).alias("taken")
     )
 
@@ -45,3 +45,10 @@ def token_file_index(spark: SparkSession, base: str) -> DataFrame:
     """Every document's place and checksum in bit-packed token files, read back from them."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return token_file_digest(load_table(spark, base, "documents"), tokenizer, end_id=1)
+
+
+def document_grades(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's expected grade, the chance of the top grade, and whether that is enough to keep it."""
+    docs = load_table(spark, base, "documents")
+    graded = graded_documents(docs, trained_grades(docs, load_table(spark, base, "labels")))
+    return graded.select("doc_id", "expected_grade", F.element_at("tails", -1).alias("top_chance"), "keep")

@@ -82,9 +82,14 @@ _IS_WORD = np.ones(256, bool)
 _IS_WORD[list(SPACES)] = False
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every white-space-separated word, A-Z lower-cased, and each text's first word."""
-    starts, ends, first = word_spans(_IS_WORD[data], offsets)
+def word_hashes(
+    data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray = _IS_WORD
+) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word, A-Z lower-cased, and each text's first word.
+
+    Words are runs of bytes that ``word_bytes`` marks; by default white space separates them.
+    """
+    starts, ends, first = word_spans(word_bytes[data], offsets)
     up, down = _power_tables(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[_LOWER[data]] * up[:-1], out=sums[1:])
