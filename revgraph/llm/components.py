@@ -39,6 +39,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
 
 
+def component_ids(links: DataFrame, classes: DataFrame) -> DataFrame:
+    """``item, component_id`` for every row of ``classes(item, id)``.
+
+    ``links(a, b)`` join items; ``component_id`` is the smallest ``id`` among
+    the items reachable from an item, itself included.
+    """
+    linked = connected_components(links).withColumnRenamed("id", "item").join(classes, "item")
+    lowest = linked.groupBy("component").agg(F.min("id").alias("component_id"))
+    linked = linked.join(lowest, "component").select("item", "component_id")
+    return classes.join(linked, "item", "left").select("item", F.coalesce("component_id", "id").alias("component_id"))
+
+
 def _observed(stars: DataFrame) -> tuple[DataFrame, tuple[int, int, int]]:
     """Save the links; their number and two checksums are taken while they are written."""
     seen = Observation()

@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revgraph.llm.cells import Lists, dealt_cells, meeting_cells, met_before, spread, whole_groups
-from revgraph.llm.components import connected_components
+from revgraph.llm.components import component_ids
 from revgraph.llm.storage import saved
 from revgraph.llm.textarrays import mix, shingle_sets, text_slices
 
@@ -316,13 +316,8 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, lot: int =
     met = saved(cells.join(classes.withColumnRenamed("digest", "item"), "item"), "meeting-sets")
     near = cells_with_partners(met.drop("doc_id"), percent, LOT_SETS).join(met.drop("cells", "ranges"), "item")
     links = _links(dealt_cells(docs.join(near, "doc_id"), "weight", lot), n, percent, levels)
-    classes = classes.drop("weight", "ranges")
-    linked = connected_components(links).withColumnRenamed("id", "digest").join(classes, "digest")
-    lowest = linked.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    linked = linked.join(lowest, "component").select("digest", "component_id")
-    known = classes.join(linked, "digest", "left").select(
-        "digest", F.coalesce("component_id", "doc_id").alias("component_id")
-    )
+    classes = classes.select(F.col("digest").alias("item"), F.col("doc_id").alias("id"))
+    known = component_ids(links, classes).withColumnRenamed("item", "digest")
     return sets.join(known, "digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )

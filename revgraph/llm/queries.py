@@ -8,10 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revgraph.llm.decontamination import benchmark_overlap
+from revgraph.llm.host_trust import judged_urls
+from revgraph.llm.language_id import identified_languages, in_fold, trained_languages
+from revgraph.llm.licences import stated_licences, trained_licences
 from revgraph.llm.mixture import mixed_sources
 from revgraph.llm.ngram_join import similar_documents
 from revgraph.llm.quality import graded_documents, trained_grades
 from revgraph.llm.token_files import token_file_digest
+from revgraph.llm.vector_dedup import similar_vectors
+from revgraph.llm.warc import archived_pages, captures_by_index, read_archives
 from revgraph.sources.tables import load_table
 
 
@@ -52,3 +57,42 @@ def document_grades(spark: SparkSession, base: str) -> DataFrame:
     docs = load_table(spark, base, "documents")
     graded = graded_documents(docs, trained_grades(docs, load_table(spark, base, "labels")))
     return graded.select("doc_id", "expected_grade", F.element_at("tails", -1).alias("top_chance"), "keep")
+
+
+URL_RULES = [
+    ("block", "net", "/"),
+    ("allow", "example.net", "/en/"),
+    ("block", "example.com", "/de/"),
+    ("allow", "org", "/fr/"),
+]
+
+
+def page_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Which pages to use, by URL rules and by trust and distrust spread over links between hosts."""
+    return judged_urls(load_table(spark, base, "pages"), URL_RULES)
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's language by models learned from three of four folds."""
+    docs = load_table(spark, base, "documents")
+    held_out = in_fold(F.col("doc_id"), 4, 2)
+    found = identified_languages(docs, trained_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def linked_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Every embedding's links to near-equal ones of its label, and which one of a component to keep."""
+    return similar_vectors(load_table(spark, base, "embeddings"), cosine=0.98)
+
+
+def archived_page_records(spark: SparkSession, base: str) -> DataFrame:
+    """Every page's record as read back from the archives that the capture index lists."""
+    _, directory = archived_pages(load_table(spark, base, "pages"))
+    placed = captures_by_index(directory).repartition("file").sortWithinPartitions("file", "start")
+    return read_archives(placed)
+
+
+def document_licences(spark: SparkSession, base: str) -> DataFrame:
+    """The licence families that every document states."""
+    docs = load_table(spark, base, "documents")
+    return stated_licences(docs, trained_licences(docs))

@@ -24,7 +24,7 @@ def new_shard(folder: str, suffix: str) -> Iterator[tuple[str, pa.NativeFile]]:
     """A new file in ``folder`` under a name of its own, with its location."""
     store, path = _opened(f"{folder.rstrip('/')}/{uuid.uuid4().hex}{suffix}")
     store.create_dir(path.rsplit("/", 1)[0], recursive=True)
-    with store.open_output_stream(path) as out:
+    with store.open_output_stream(path, compression=None) as out:
         yield f"{folder.rstrip('/')}/{path.rsplit('/', 1)[1]}", out
 
 
