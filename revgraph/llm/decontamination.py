@@ -119,7 +119,9 @@ def benchmark_overlap(
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text is not null")
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     lots = max(1, -(-total // lot_chars))
-    carry = list(carry)
+    # The text moves once, carried or not.
+    carry, text_too = [c for c in carry if c != "text"], "text" in carry
+    order = [*carry, "text"] if text_too else carry
     rows = docs.select(
         *(F.col(c).alias(f"carry{i}") for i, c in enumerate(carry)),
         F.col("text"),
@@ -129,20 +131,19 @@ def benchmark_overlap(
     for lot in range(lots):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(lots)) == lot).collect()
         windows = spark.sparkContext.broadcast(_Windows([(r["item_id"], r["text"]) for r in part], n))
-        rows = _scanned(rows, windows, last=lot == lots - 1)
-    return rows.select(
-        *(F.col(f"carry{i}").alias(c) for i, c in enumerate(carry)), "n_words", "n_hit", "items", "spans"
-    )
+        rows = _scanned(rows, windows, last=lot == lots - 1, keep_text=text_too)
+    own = [F.col(c if c == "text" else f"carry{i}").alias(c) for i, c in enumerate(order)]
+    return rows.select(*own, "n_words", "n_hit", "items", "spans")
 
 
-def _scanned(rows: DataFrame, windows, last: bool) -> DataFrame:
-    """Add one lot's matches to ``hit, items``; the last lot sums up and lets the text go."""
-    kept = [c for c in rows.columns if c.startswith("carry")]
-    types = ", ".join(f"{c} {rows.schema[c].dataType.simpleString()}" for c in kept)
+def _scanned(rows: DataFrame, windows, last: bool, keep_text: bool) -> DataFrame:
+    """Add one lot's matches to ``hit, items``; the last lot sums up and may let the text go."""
+    kept = [c for c in rows.columns if c.startswith("carry") or c == "text" and (keep_text or not last)]
+    types = "".join(f"{c} {rows.schema[c].dataType.simpleString()}, " for c in kept)
     if last:
-        schema = f"{types}, n_words long, n_hit long, items array<long>, spans array<struct<start: long, end: long>>"
+        schema = f"{types}n_words long, n_hit long, items array<long>, spans array<struct<start: long, end: long>>"
     else:
-        schema = f"{types}, text string, hit binary, items array<long>"
+        schema = f"{types}hit binary, items array<long>"
     spans_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,7 +168,7 @@ def _scanned(rows: DataFrame, windows, last: bool) -> DataFrame:
                 arrays = [pa.array(n_words, pa.int64()), pa.array(n_hit, pa.int64()), listed, pa.array(spans, spans_type)]
                 names = ["n_words", "n_hit", "items", "spans"]
             else:
-                arrays, names = [batch.column("text"), pa.array(hits, pa.binary()), listed], ["text", "hit", "items"]
+                arrays, names = [pa.array(hits, pa.binary()), listed], ["hit", "items"]
             yield pa.record_batch([*own, *arrays], names=[*kept, *names])
 
     return rows.mapInArrow(scan, schema)

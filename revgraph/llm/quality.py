@@ -95,11 +95,16 @@ def fit_grades(
     size = 1 << FEATURE_BITS
     if top == 0:
         return GradeModel(np.zeros(size, np.float32), np.zeros(0))
-    rows = np.bincount(features, minlength=size)
-    off = np.bincount(features, np.repeat(grades - grades.mean(), np.diff(first)), minlength=size)
+    rows, off = np.zeros(size), np.zeros(size)
+    for start in range(0, n, 1000):
+        bounds = first[start : start + 1001]
+        part = features[bounds[0] : bounds[-1]]
+        rows += np.bincount(part, minlength=size)
+        off += np.bincount(part, np.repeat((grades - grades.mean())[start : start + 1000], np.diff(bounds)), size)
     common = (rows >= LEAST_DOCS) & (np.abs(off) > LEAST_DEVIATION * np.sqrt(rows) * grades.std())
-    row = np.repeat(np.arange(n), np.diff(first))[common[features]]
-    column = features[common[features]]
+    chosen = common[features]
+    row = np.repeat(np.arange(n, dtype=np.int32), np.diff(first))[chosen]
+    column = features[chosen]
     used, column = np.unique(column, return_inverse=True)
     above = grades[:, None] > np.arange(top)
     start = np.log((above.sum(axis=0) + 1) / (n - above.sum(axis=0) + 1))
@@ -133,7 +138,7 @@ def fit_grades(
     full[used] = values[: len(used)]
     cut = np.cumsum(np.append(values[len(used) : len(used) + 1], np.exp(values[len(used) + 1 :])))
     model = GradeModel(full, cut)
-    best = model.tails(model.scores(features, first))[grades == top, -1]
+    best = model.tails(np.bincount(row, full[used][column], minlength=n))[grades == top, -1]
     model.least_chance = float(np.clip(np.quantile(best, LOST_SHARE), 0.5, 0.9))
     return model
 
@@ -177,20 +182,21 @@ def graded_documents(docs: DataFrame, model: GradeModel, carry: Sequence[str] =
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     carry = list(carry)
+    names = [f"carry{i}" for i in range(len(carry))]
+    # A carried text is also the one that is graded, so it moves once.
+    sent = dict(zip(carry, names)) if "text" in carry else dict(zip([*carry, "text"], [*names, "text"]))
 
     def grade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
-            for row, data, offsets in text_slices(batch.column("graded_text")):
+            for row, data, offsets in text_slices(batch.column(sent["text"])):
                 tails = model.tails(model.scores(*text_features(data, offsets)))
                 keep = tails[:, -1] >= model.least_chance if tails.shape[1] else np.ones(len(tails), bool)
-                own = [batch.column(f"carry{i}").slice(row, len(tails)) for i in range(len(carry))]
+                own = [batch.column(c).slice(row, len(tails)) for c in names]
                 made = [pa.array(tails.sum(axis=1)), pa.array(list(tails), pa.list_(pa.float64())), pa.array(keep)]
-                yield pa.record_batch(
-                    [*own, *made], names=[*(f"carry{i}" for i in range(len(carry))), "expected_grade", "tails", "keep"]
-                )
+                yield pa.record_batch([*own, *made], names=[*names, "expected_grade", "tails", "keep"])
 
-    rows = docs.select(*(F.col(c).alias(f"carry{i}") for i, c in enumerate(carry)), F.col("text").alias("graded_text"))
-    types = "".join(f"carry{i} {docs.schema[c].dataType.simpleString()}, " for i, c in enumerate(carry))
+    rows = docs.select(*(F.col(c).alias(name) for c, name in sent.items()))
+    types = "".join(f"{name} {docs.schema[c].dataType.simpleString()}, " for c, name in zip(carry, names))
     graded = rows.mapInArrow(grade, f"{types}expected_grade double, tails array<double>, keep boolean")
-    return graded.select(*(F.col(f"carry{i}").alias(c) for i, c in enumerate(carry)), "expected_grade", "tails", "keep")
+    return graded.select(*(F.col(name).alias(c) for c, name in zip(carry, names)), "expected_grade", "tails", "keep")
