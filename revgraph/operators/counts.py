@@ -55,8 +55,12 @@ def revision_counts(revisions: DataFrame) -> DataFrame:
 
 
 def outlink_totals(revisions: DataFrame) -> DataFrame:
-    """``title, n_tokens, n_links`` summed over all of a title's revisions, repeats included."""
+    """``title, n_tokens, n_links`` summed over all of a title's revisions, repeats included.
+
+    ``revisions`` has the links, or their number as ``n_links``.
+    """
+    n_links = F.col("n_links") if "n_links" in revisions.columns else F.size("links")
     return revisions.groupBy("title").agg(
         F.sum("n_tokens").cast("long").alias("n_tokens"),
-        F.sum(F.size("links")).cast("long").alias("n_links"),
+        F.sum(n_links).cast("long").alias("n_links"),
     )

@@ -37,7 +37,8 @@ def export_timestamps(df: DataFrame, col: str = "received_ms") -> DataFrame:
 
 def lateness(feed: DataFrame, late_after_ms: int = LATE_AFTER_MS) -> DataFrame:
     """How long after its event time each event arrived; events without a valid time are left out."""
-    timed = normalize_timestamps(distinct_events(feed)).where("ts_valid")
+    needed = feed.select("event_id", "title", "ts_raw", "received_ms")
+    timed = normalize_timestamps(distinct_events(needed)).where("ts_valid")
     gap = F.col("received_ms") - F.col("epoch_ms")
     return timed.select(
         "event_id", "title", gap.alias("lateness_ms"), (gap > late_after_ms).alias("late")

@@ -13,12 +13,13 @@
 
 Execution plan per step: the edge list is exploded once, split into chunks
 of at most ``chunk`` links per source (an article with a huge link list is
-spread over several tasks instead of one), hash-partitioned by
-``(src, chunk)`` and checkpointed.  Each step replicates a rank row once per
-chunk of its source, joins it with the edges (only the small rank side is
-shuffled), and sums shares by destination with partial aggregation before
-the step's exchange, which absorbs heavily linked titles.  Lineage is cut
-through reliable checkpoints or written snapshots in the shared checkpoint
+spread over several tasks instead of one) and kept partitioned by
+``(src, chunk)``; the list of all vertices is kept partitioned by title.  Each
+step sends a rank row once per chunk of its source to the edges, sums shares
+by destination with partial aggregation before the exchange, which absorbs
+heavily linked titles, and joins the sums to the vertices.  So a step uses the
+ranks before it once, and moves rank rows and sums, never edges.  Lineage is
+cut through reliable checkpoints or written snapshots in the shared checkpoint
 folder, so the plan does not grow with the step count and a lost executor
 costs a bounded number of steps.
 """
@@ -92,31 +93,29 @@ def contributions(edges: DataFrame, ranks: DataFrame) -> DataFrame:
     )
 
 
-def incoming_rank(shares: DataFrame, ranks: DataFrame) -> DataFrame:
-    """``title, total, pieces``: the sum of shares each vertex receives.
+def vertex_table(state: DataFrame, chunk: int = CHUNK_LINKS) -> DataFrame:
+    """``title, pieces``: every article and every linked title once, with the chunks its links take."""
+    articles = state.select("title", chunk_count(F.size("links"), chunk).alias("pieces"))
+    targets = state.select(F.explode("links").alias("title"), F.lit(1).alias("pieces"))
+    return articles.unionByName(targets).groupBy("title").agg(F.max("pieces").alias("pieces"))
 
-    Every vertex of ``ranks`` stays, with total 0 when nothing links to it;
-    that is the full outer join of the ranked titles with the incoming
-    totals, done as one aggregation over their union.
-    """
-    keep = ranks.select("title", F.lit(0.0).alias("share"), "pieces")
-    incoming = shares.select("title", "share", F.lit(None).cast("int").alias("pieces"))
-    return (
-        incoming.unionByName(keep)
-        .groupBy("title")
-        .agg(F.sum("share").alias("total"), F.max("pieces").alias("pieces"))
-        .select("title", "total", F.coalesce(F.col("pieces"), F.lit(1)).alias("pieces"))
+
+def incoming_rank(shares: DataFrame, vertices: DataFrame) -> DataFrame:
+    """``title, total, pieces``: the sum of shares each vertex receives, 0 when nothing links to it."""
+    totals = shares.groupBy("title").agg(F.sum("share").alias("total"))
+    return vertices.join(totals, "title", "left").select(
+        "title", F.coalesce("total", F.lit(0.0)).alias("total"), "pieces"
     )
 
 
-def pagerank_step(ranks: DataFrame, edges: DataFrame, damping: float = DAMPING) -> DataFrame:
+def pagerank_step(
+    ranks: DataFrame, edges: DataFrame, vertices: DataFrame, damping: float = DAMPING
+) -> DataFrame:
     """One update of ``ranks(title, rank, pieces)`` over ``edges(src, piece, dst, d)``.
 
-    Every title already ranked stays (with at least ``1 - damping``); link
-    targets appear through their incoming shares with one piece.
+    Every row of ``vertices(title, pieces)`` gets a rank, at least ``1 - damping``.
     """
-    totals = incoming_rank(contributions(edges, ranks), ranks)
-    return totals.select(
+    return incoming_rank(contributions(edges, ranks), vertices).select(
         "title",
         (F.lit(_teleport(damping)) + F.lit(damping) * F.col("total")).alias("rank"),
         "pieces",
@@ -163,11 +162,10 @@ def run_pagerank(
 
     ``snapshot(i, state_i)`` is called with the state after step ``i``
     (``0`` is the start); it must write it and return it read back, and then
-    serves as the lineage cut.  With ``tolerance``, stop after the first
+    serves as the lineage cut; the links attached to it stay partitioned.  With ``tolerance``, stop after the first
     step whose largest rank change over titles present before and after is
     below it.  Otherwise lineage is cut every ``cut_every`` steps: the steps
-    in between run as one job whose shuffles are each computed once, and a
-    lost executor costs at most that many steps.  A source's links are
+    in between run as one job, and a lost executor costs at most that many steps.  A source's links are
     joined in pieces of at most ``chunk``.  Returns
     ``(ranks(title, rank), steps run)``.
     """
@@ -181,11 +179,18 @@ def run_pagerank(
         state = snapshot(0, state.select("title", "rank", "links"))
     else:
         state = _cut(state.select("title", "rank", "links").repartition(n, "title"))
-    edges = _cut(weighted_edges(state, chunk=chunk).repartition(n, "src", "piece"))
+    # Cached rather than checkpointed: a checkpoint would forget the
+    # partitioning.  What is lost is made again from the saved state.
+    edges = weighted_edges(state, chunk=chunk).repartition(n, "src", "piece").persist()
+    vertices = vertex_table(state, chunk).repartition(n, "title").persist()
+    kept = [edges, vertices]
     ranks = _with_pieces(state, chunk)
+    if snapshot is not None:
+        state = state.select("title", "links").repartition(n, "title").persist()
+        kept.append(state)
     steps = 0
     for i in range(1, iterations + 1):
-        nxt = pagerank_step(ranks, edges, damping)
+        nxt = pagerank_step(ranks, edges, vertices, damping)
         steps = i
         if tolerance is not None:
             # The largest change is observed while the step is computed and
@@ -199,7 +204,7 @@ def run_pagerank(
             )
             change = observed.get["change"]
             ranks = nxt.select("title", "rank", "pieces")
-            if change is not None and change < tolerance:
+            if change is None or change < tolerance:
                 break
             continue
         if snapshot is not None and i < iterations:
@@ -207,6 +212,8 @@ def run_pagerank(
         elif i == iterations or i % max(cut_every, 1) == 0:
             nxt = _cut(nxt)
         ranks = nxt
+    for table in kept:
+        table.unpersist()
     return final_ranks(ranks), steps
 
 

@@ -56,9 +56,9 @@ def resume_runs(
     # Parsed once; edges, ranks and the links of snapshots read the saved copy.
     keyed = _cut(keyed.repartition(n, "run_id", "title"))
     lists = keyed.select("run_id", "title", "links")
-    edges = _cut(
-        weighted_edges(keyed, keys=("run_id",), chunk=chunk).repartition(n, "run_id", "src", "piece")
-    )
+    # Cached rather than checkpointed, which would forget the partitioning.
+    edges = weighted_edges(keyed, keys=("run_id",), chunk=chunk)
+    edges = edges.repartition(n, "run_id", "src", "piece").persist()
     ranks = keyed.select(
         "run_id", "title", "rank", "iteration", "left",
         chunk_count(F.size("links"), chunk).alias("pieces"),
@@ -120,4 +120,5 @@ def resume_runs(
                     "links",
                 )
             )
+    edges.unpersist()
     return ranks.select("run_id", "title", "rank")

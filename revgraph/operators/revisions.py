@@ -84,20 +84,22 @@ def distinct_records(df: DataFrame) -> DataFrame:
     Every other column is a function of the record, so removing duplicate
     rows over all columns removes repeated reads.  Grouping on all columns
     plans as a hash aggregate with no buffer, combined on each partition
-    before the exchange on the uniform ``(dump_file, byte_offset)`` key.
+    before an exchange on all columns, so select what is needed first.
     """
     return df.distinct()
 
 
-def valid_revisions(raw: DataFrame) -> DataFrame:
+def valid_revisions(raw: DataFrame, *columns: str | Column) -> DataFrame:
     """One typed row per distinct record that parses.
 
     Columns: dump_file, byte_offset, title, rev_id, ts_raw, rev_date, links
-    (repeats kept), n_tokens.  The validity filter runs after the
-    de-duplication, so it is not inlined below the parsing projections.
+    (repeats kept), n_tokens; or the first two and the ``columns`` named,
+    and then only these are shuffled.
     """
-    parsed = distinct_records(parse_records(raw))
-    return parsed.where(F.col("reason").isNull()).drop("reason")
+    parsed = parse_records(raw)
+    if columns:
+        parsed = parsed.select("dump_file", "byte_offset", "reason", *columns)
+    return distinct_records(parsed).where(F.col("reason").isNull()).drop("reason")
 
 
 def parse_revisions(raw: DataFrame, on_error: str = "drop") -> DataFrame:
@@ -128,18 +130,23 @@ def malformed_records(raw: DataFrame) -> DataFrame:
     )
 
 
-def stage_records(raw: DataFrame, path: str) -> DataFrame:
+def without_valid_text(parsed: DataFrame) -> DataFrame:
+    """Keep the record text of malformed records only."""
+    return parsed.withColumn("record", F.when(F.col("reason").isNotNull(), F.col("record")))
+
+
+def stage_records(raw: DataFrame, path: str, *columns: str) -> DataFrame:
     """Parse and de-duplicate ``raw`` once, write it to ``path`` and return it read back.
 
     Jobs that need both the valid revisions and the quarantine read them
     from this one table instead of scanning and parsing the dump twice.  The
-    record text is kept only for malformed records.
+    record text is kept only for malformed records, and let go before the
+    shuffle.  With ``columns``, only these parsed fields are staged.
     """
-    parsed = distinct_records(parse_records(raw, keep_record=True))
-    staged = parsed.withColumn(
-        "record", F.when(F.col("reason").isNotNull(), F.col("record"))
-    )
-    staged.write.mode("overwrite").parquet(path)
+    parsed = without_valid_text(parse_records(raw, keep_record=True))
+    if columns:
+        parsed = parsed.select("dump_file", "byte_offset", "reason", "record", *columns)
+    distinct_records(parsed).write.mode("overwrite").parquet(path)
     return raw.sparkSession.read.parquet(path)
 
 

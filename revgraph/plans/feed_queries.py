@@ -27,7 +27,7 @@ def rev_feed(spark: SparkSession, base: str) -> DataFrame:
 
 def timestamp_normalize(feed: DataFrame, out: str) -> DataFrame:
     """Put feed times on one UTC timeline, flag bad ones and quarantine them under ``out``."""
-    normalized = FD.normalize_timestamps(FD.distinct_events(feed)).select(
+    normalized = FD.normalize_timestamps(FD.distinct_events(feed.select("event_id", "ts_raw"))).select(
         "event_id", "ts_raw", "epoch_ms", "ts_valid"
     )
     table = write_table(normalized, f"{out}/normalized")
@@ -41,7 +41,7 @@ def timestamp_normalize_job(spark: SparkSession, base: str) -> DataFrame:
 
 def export_timestamps(spark: SparkSession, base: str) -> DataFrame:
     """Receive times as UTC ISO 8601 text in whole seconds."""
-    events = FD.distinct_events(rev_feed(spark, base)).select("event_id", "received_ms")
+    events = FD.distinct_events(rev_feed(spark, base).select("event_id", "received_ms"))
     return FD.export_timestamps(events, "received_ms")
 
 

@@ -69,7 +69,7 @@ def link_growth(spark: SparkSession, base: str) -> DataFrame:
 
 def record_instants(spark: SparkSession, base: str) -> DataFrame:
     """Every valid revision's header timestamp on the UTC timeline, with a validity flag."""
-    revs = revisions(spark, base)
+    revs = RV.valid_revisions(raw_records(spark, base), "title", "rev_id", "ts_raw")
     epoch = TS.epoch_millis(F.col("ts_raw"))
     return revs.select(
         "dump_file",
@@ -84,7 +84,7 @@ def record_instants(spark: SparkSession, base: str) -> DataFrame:
 
 def most_edited_articles(spark: SparkSession, base: str, k: int = 100) -> DataFrame:
     """The ``k`` articles with the most revisions, and their share of all revisions."""
-    per_title = counts.revision_counts(revisions(spark, base))
+    per_title = counts.revision_counts(RV.valid_revisions(raw_records(spark, base), "title"))
     total = per_title.select(F.sum("n_revisions")).scalar()
     top = top_by(per_title, "n_revisions", "title", k)
     return top.select("pos", "title", "n_revisions", (F.col("n_revisions") / total).alias("share"))
@@ -113,7 +113,7 @@ def revision_ingest_job(spark: SparkSession, base: str) -> DataFrame:
 def revision_count_job(spark: SparkSession, base: str) -> DataFrame:
     """Revisions per article over the whole history, written as ``(title,n)`` lines."""
     out = run_folder(spark, "revision-count")
-    staged = RV.stage_records(raw_records(spark, base), f"{out}/staged")
+    staged = RV.stage_records(raw_records(spark, base), f"{out}/staged", "title")
     RV.staged_quarantine(staged).write.mode("overwrite").parquet(f"{out}/quarantine")
     result = counts.revision_counts(RV.staged_revisions(staged))
     result = write_table(result, f"{out}/table")
@@ -125,7 +125,8 @@ def outlink_count_job(spark: SparkSession, base: str) -> DataFrame:
     """Link-line tokens and links per article over all revisions, written as ``(title,n_links)`` lines."""
     raw = raw_records(spark, base)
     out = run_folder(spark, "outlink-count")
-    result = write_table(counts.outlink_totals(RV.valid_revisions(raw)), f"{out}/table")
+    revs = RV.valid_revisions(raw, "title", "n_tokens", F.size("links").alias("n_links"))
+    result = write_table(counts.outlink_totals(revs), f"{out}/table")
     write_pairs(result, "title", "n_links", f"{out}/pairs")
     return result
 

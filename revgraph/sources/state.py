@@ -42,9 +42,9 @@ def parse_state_line(line: Column) -> dict[str, Column]:
     """Expressions for ``title, rank, links, valid`` of one state text line."""
     tab = F.instr(line, "\t")
     title = F.substring_index(line, "\t", 1)
-    after = F.substring(line, tab + 1, 1 << 30)
+    after = F.substring(line, tab + 1, F.length(line))
     rank_text = F.substring_index(after, " ", 1)
-    tail = F.substring(after, F.length(rank_text) + 1, 1 << 30)
+    tail = F.substring(after, F.length(rank_text) + 1, F.length(after))
     rank = F.when(rank_text.rlike(RANK_PATTERN), rank_text.try_cast("double"))
     inner = F.regexp_extract(tail, r"(?s)^ \[(.*)\]\z", 1)
     links = F.when(
@@ -93,11 +93,8 @@ def read_state_text(spark: SparkSession, path: str) -> DataFrame:
     The folders ``run_id=<r>/iteration=<i>`` supply the snapshot keys; lines
     are parsed as ``read_state_lines`` does.
     """
-    lines = spark.read.option("lineSep", "\n").text(path).select(
-        F.col("run_id").cast("string").alias("run_id"),
-        F.col("iteration").cast("int").alias("iteration"),
-        F.col("value").alias("line"),
-    )
+    reader = spark.read.option("lineSep", "\n").schema("value string, run_id string, iteration int")
+    lines = reader.text(path).select("run_id", "iteration", F.col("value").alias("line"))
     return read_state_lines(lines)
 
 
@@ -123,5 +120,6 @@ def state_line(title: Column, rank: Column, links: Column) -> Column:
 def write_state_text(state: DataFrame, out: str, keys: tuple[str, ...] = ("run_id", "iteration")) -> DataFrame:
     """Write state rows as text, one folder per ``keys`` value; returns ``<keys>, title, line``."""
     lines = state.select(*keys, "title", state_line(F.col("title"), F.col("rank"), F.col("links")).alias("line"))
-    lines.select(*keys, "line").write.mode("overwrite").partitionBy(*keys).text(out)
+    # A snapshot's lines meet before writing, so small ones take one file each.
+    lines.select(*keys, "line").hint("rebalance", *keys).write.mode("overwrite").partitionBy(*keys).text(out)
     return lines

@@ -13,7 +13,6 @@ words); on a cluster, use the RocksDB state store provider for it.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +21,7 @@ from revgraph.operators import counts
 from revgraph.operators import feed as FD
 from revgraph.operators import pagerank as PR
 from revgraph.operators import revisions as RV
+from revgraph.session import path_exists
 from revgraph.streaming.runner import all_rows, changelog_sink, latest_rows, run_available
 from revgraph.sources.sinks import write_table
 
@@ -178,7 +178,7 @@ def ingest_records(spark: SparkSession, records_stream: DataFrame, out: str) ->
     by ``(dump_file, byte_offset)`` state.  Each batch replaces its own
     output folders, so a replayed batch leaves its rows once.
     """
-    parsed = RV.parse_records(records_stream, keep_record=True).dropDuplicates(
+    parsed = RV.without_valid_text(RV.parse_records(records_stream, keep_record=True)).dropDuplicates(
         ["dump_file", "byte_offset"]
     )
 
@@ -221,10 +221,8 @@ def pagerank_refresh(
     replayed batch rewrites the same folders.  Returns the newest ranks.
     """
     seed_path = f"{out}/current/v=0"
-    try:
-        spark.read.parquet(seed_path)
-    except AnalysisException:
-        # First run: no seed version saved yet.
+    if not path_exists(spark, f"{seed_path}/_SUCCESS"):
+        # No seed version saved yet, or only part of one.
         write_table(FD.dump_seed(seed), seed_path)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
@@ -236,11 +234,10 @@ def pagerank_refresh(
 
     writer = feed_stream.writeStream.outputMode("append").foreachBatch(refresh)
     run_available(writer, f"{out}/checkpoint")
-    try:
-        published = spark.read.parquet(f"{out}/ranks")
-    except AnalysisException:
+    if not path_exists(spark, f"{out}/ranks"):
         # No feed batch yet: the ranks of the seed table.
         return PR.pagerank(spark.read.parquet(seed_path), iterations)
+    published = spark.read.parquet(f"{out}/ranks")
     batch_no = F.col("batch").cast("long")
     last = published.agg(F.max(batch_no)).first()[0]
     return published.where(batch_no == last).drop("batch")

@@ -14,10 +14,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from revgraph.session import path_exists
+
 
 def file_stream(
     spark: SparkSession, path: str, max_files_per_trigger: int | None = None
@@ -52,11 +53,8 @@ def changelog_sink(stream: DataFrame, out: str, output_mode: str = "update") ->
 
 
 def _read_batches(spark: SparkSession, out: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(out)
-    except AnalysisException:
-        # No micro-batch has been written yet.
-        return None
+    # Only a missing folder means that no micro-batch has been written yet.
+    return spark.read.parquet(out) if path_exists(spark, out) else None
 
 
 def latest_rows(spark: SparkSession, out: str, keys: list[str], schema: str) -> DataFrame:

@@ -29,11 +29,26 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     assert "ReadSchema: struct<dump_file:string,byte_offset:bigint,record:string>" in plan
 
 
-def test_pagerank_plan_does_not_grow(spark, sf001):
-    graph = RQ.latest_revisions(spark, sf001)
-    short = len(plan_text(PR.pagerank(graph, 2)))
-    long = len(plan_text(PR.pagerank(graph, 12)))
-    assert long < 3 * short
+def test_pagerank_steps_add_two_joins_each(spark, sf001):
+    state = PR.initial_state(RQ.latest_revisions(spark, sf001))
+    edges, vertices = PR.weighted_edges(state).persist(), PR.vertex_table(state).persist()
+    ranks = PR._with_pieces(state, PR.CHUNK_LINKS).persist()
+
+    def joins(steps):
+        df = ranks
+        for _ in range(steps):
+            df = PR.pagerank_step(df, edges, vertices)
+        return df._jdf.queryExecution().optimizedPlan().toString().count("Join ")
+
+    first = joins(1)
+    assert joins(5) - first == 4 * (joins(2) - first) <= 8
+
+
+def test_valid_record_text_and_links_are_not_shuffled(spark, sf001):
+    for query in (RQ.record_instants, RQ.revisions):
+        exchanges = [x for x in plan_text(query(spark, sf001)).splitlines() if "Exchange hashpartitioning" in x]
+        assert exchanges and not any("record#" in x for x in exchanges)
+        assert query is RQ.revisions or not any("links#" in x for x in exchanges)
 
 
 def test_parse_fails_on_malformed_when_asked(spark):
