@@ -159,6 +159,11 @@ def _encoder(path: str) -> _WordEncoder:
     return _encoders[path]
 
 
+def _forget_words() -> None:
+    """Free what the worker remembers from encoding, which later jobs have no use for."""
+    _encoders.clear()
+
+
 def write_token_files(
     docs: DataFrame, tokenizer: str, folder: str, end_id: int, shard_ids: int = SHARD_IDS
 ) -> DataFrame:
@@ -222,6 +227,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
     placed = files.select("file", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("base"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _forget_words()
         for batch in batches:
             for location, base in zip(*(batch.column(c).to_pylist() for c in ("file", "base"))):
                 shard = TokenFile(location)
