@@ -1,62 +1,21 @@
-"""Approximate answers that trade exact counts for less shuffled data.
+"""Items that make up a large share of a column.
 
-``heavy_hitters`` finds frequent items with a bounded error: every partition
-counts its own items and forwards only those above a share ``eps`` of its
-total, so the exchange carries the frequent items instead of the whole long
-tail.  An item's estimate is the sum of the counts forwarded for it, which
-undercounts by at most ``eps`` times the grand total.
+Every task sums its own items first, so an item that dominates the data
+reaches the exchange as one row per task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _local_counts(eps: float, col: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [batch[col].value_counts(dropna=False) for batch in batches]
-        totals = pd.concat(parts).groupby(level=0).sum() if parts else pd.Series(dtype="int64")
-        n = int(totals.sum())
-        kept = totals[totals > eps * n]
-        yield pd.DataFrame(
-            {
-                "item": pd.Series(kept.index, dtype="object"),
-                "n": pd.Series(kept.values, dtype="int64"),
-                "part_total": pd.Series([n] * len(kept), dtype="int64"),
-            }
-        )
-        yield pd.DataFrame(
-            {
-                "item": pd.Series([None], dtype="object"),
-                "n": pd.Series([0], dtype="int64"),
-                "part_total": pd.Series([n], dtype="int64"),
-            }
-        )
-
-    return run
-
-
-def heavy_hitters(items: DataFrame, col: str, support: float, eps: float) -> DataFrame:
-    """Items whose estimated count is at least ``(support - eps)`` of the total.
+def heavy_hitters(items: DataFrame, col: str, support: float) -> DataFrame:
+    """``item, n_est, total``: the items that hold at least ``support`` of all rows.
 
-    Returns ``item, n_est, total``.  Every item holding at least ``support``
-    of the total is returned, none holding less than ``support - eps`` is,
-    and each estimate is at most ``eps * total`` below the true count.
+    The counts are exact.  NULL counts towards ``total`` and is no item.
     """
-    local = items.select(F.col(col).cast("string").alias(col)).mapInPandas(
-        _local_counts(eps, col), "item string, n long, part_total long"
-    )
-    # One marker row per partition carries its item total.
-    total = local.where(F.col("item").isNull()).select(F.sum("part_total")).scalar()
-    merged = (
-        local.where(F.col("item").isNotNull())
-        .groupBy("item")
-        .agg(F.sum("n").alias("n_est"))
-    )
-    return merged.where(F.col("n_est") >= (support - eps) * total).select(
-        "item", "n_est", total.alias("total")
-    )
+    per_item = items.groupBy(F.col(col).cast("string").alias("item")).agg(F.count(F.lit(1)).alias("n_est"))
+    total = per_item.select(F.sum("n_est")).scalar()
+    frequent = F.col("item").isNotNull() & (F.col("n_est") >= support * total)
+    return per_item.where(frequent).select("item", "n_est", total.alias("total"))

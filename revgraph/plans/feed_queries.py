@@ -61,21 +61,23 @@ def current_revisions(spark: SparkSession, base: str) -> DataFrame:
     return FD.upsert_current(seed, FD.feed_revisions(rev_feed(spark, base)))
 
 
-def feed_upsert_job(spark: SparkSession, base: str) -> DataFrame:
-    """Seed the current-revision table from the dump, then upsert the feed into it.
+def feed_upsert(latest: DataFrame, feed: DataFrame, out: str) -> DataFrame:
+    """Seed the current-revision table from the dump's ``latest`` revisions, then upsert the feed into it.
 
-    The seed is written first; the merge reads it back and writes the new
-    version next to it, so a re-run after a stop reproduces the same table.
+    The seed is written to ``out/current/0``; the merge reads it back and
+    writes the new version to ``out/current/1``, so a re-run after a stop
+    reproduces the same table.
     """
-    out = run_folder(spark, "feed-upsert")
-    seed = write_table(
-        FD.dump_seed(RV.latest_revisions(revisions(spark, base))), f"{out}/current/0"
-    )
-    merged = FD.upsert_current(seed, FD.feed_revisions(rev_feed(spark, base)))
-    merged = write_table(merged, f"{out}/current/1")
+    seed = write_table(FD.dump_seed(latest), f"{out}/current/0")
+    merged = write_table(FD.upsert_current(seed, FD.feed_revisions(feed)), f"{out}/current/1")
     return merged.select("title", "rev_id", "links", "source")
 
 
+def feed_upsert_job(spark: SparkSession, base: str) -> DataFrame:
+    latest = RV.latest_revisions(revisions(spark, base))
+    return feed_upsert(latest, rev_feed(spark, base), run_folder(spark, "feed-upsert"))
+
+
 def feed_graph_pagerank(spark: SparkSession, base: str) -> DataFrame:
     """PageRank over the current-revision table after the feed merge, 10 steps."""
     return PR.pagerank(current_revisions(spark, base), FEED_RANK_STEPS)

@@ -111,9 +111,17 @@ def revision_ingest_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def revision_count_job(spark: SparkSession, base: str) -> DataFrame:
-    """Revisions per article over the whole history, written as ``(title,n)`` lines."""
-    out = run_folder(spark, "revision-count")
-    staged = RV.stage_records(raw_records(spark, base), f"{out}/staged", "title")
+    return revision_count(raw_records(spark, base), run_folder(spark, "revision-count"))
+
+
+def revision_count(raw: DataFrame, out: str) -> DataFrame:
+    """Revisions per article over the whole history, returned as the table ``out/table``.
+
+    Also writes ``(title,n)`` lines to ``out/pairs`` and malformed records to
+    ``out/quarantine``; ``out/staged`` is the parsed dump, no longer needed
+    once the job is done.
+    """
+    staged = RV.stage_records(raw, f"{out}/staged", "title")
     RV.staged_quarantine(staged).write.mode("overwrite").parquet(f"{out}/quarantine")
     result = counts.revision_counts(RV.staged_revisions(staged))
     result = write_table(result, f"{out}/table")
@@ -122,9 +130,14 @@ def revision_count_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def outlink_count_job(spark: SparkSession, base: str) -> DataFrame:
-    """Link-line tokens and links per article over all revisions, written as ``(title,n_links)`` lines."""
-    raw = raw_records(spark, base)
-    out = run_folder(spark, "outlink-count")
+    return outlink_count(raw_records(spark, base), run_folder(spark, "outlink-count"))
+
+
+def outlink_count(raw: DataFrame, out: str) -> DataFrame:
+    """Link-line tokens and links per article over all revisions, returned as the table ``out/table``.
+
+    Also writes ``(title,n_links)`` lines to ``out/pairs``.
+    """
     revs = RV.valid_revisions(raw, "title", "n_tokens", F.size("links").alias("n_links"))
     result = write_table(counts.outlink_totals(revs), f"{out}/table")
     write_pairs(result, "title", "n_links", f"{out}/pairs")

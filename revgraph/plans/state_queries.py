@@ -22,18 +22,26 @@ def snapshot_lines(spark: SparkSession, base: str) -> DataFrame:
     return load_table(spark, base, "rank_snapshots")
 
 
-def read_state(spark: SparkSession, base: str) -> DataFrame:
-    """Typed state rows per snapshot and title; lines that do not parse go to quarantine."""
-    lines = snapshot_lines(spark, base)
-    out = run_folder(spark, "read-state")
+def typed_state(lines: DataFrame, out: str) -> DataFrame:
+    """Typed state rows per snapshot and title, saved in ``out/state``; lines that do not parse go to ``out/quarantine``."""
     ST.invalid_state_lines(lines).write.mode("overwrite").parquet(f"{out}/quarantine")
     return write_table(ST.read_state_lines(lines), f"{out}/state")
 
 
+def read_state(spark: SparkSession, base: str) -> DataFrame:
+    return typed_state(snapshot_lines(spark, base), run_folder(spark, "read-state"))
+
+
 def write_state_text(spark: SparkSession, base: str) -> DataFrame:
-    """State rows written back in the saved text form, one folder per run and iteration."""
-    rows = ST.read_state_lines(snapshot_lines(spark, base))
-    out = run_folder(spark, "write-state-text")
+    return state_text(snapshot_lines(spark, base), run_folder(spark, "write-state-text"))
+
+
+def state_text(lines: DataFrame, out: str) -> DataFrame:
+    """State rows written back in the saved text form, in ``out/text`` with one folder per run and iteration.
+
+    Returns the same lines as the table ``out/lines``.
+    """
+    rows = ST.read_state_lines(lines)
     ST.write_state_text(rows, f"{out}/text")
     return write_table(
         rows.select(

@@ -24,27 +24,32 @@ def word_counts(spark: SparkSession, base: str) -> DataFrame:
     return counts.word_counts(page_lines(spark, base), "line_text")
 
 
-def word_count_job(spark: SparkSession, base: str) -> DataFrame:
-    """Text lines in, frequency of every space-separated token out, written as ``(word,n)`` lines."""
-    out = run_folder(spark, "word-count")
-    result = write_table(word_counts(spark, base), f"{out}/table")
+def word_count(lines: DataFrame, out: str) -> DataFrame:
+    """Frequency of every space-separated token of ``lines(title, line_no, line_text)``.
+
+    Saved as the table ``out/table``, which is returned, and as ``(word,n)`` lines in ``out/pairs``.
+    """
+    found = counts.word_counts(counts.distinct_lines(lines), "line_text")
+    result = write_table(found, f"{out}/table")
     write_pairs(result, "word", "n", f"{out}/pairs")
     return result
 
 
+def word_count_job(spark: SparkSession, base: str) -> DataFrame:
+    """Word frequencies over all article text lines, saved in a fresh folder."""
+    return word_count(load_table(spark, base, "page_lines"), run_folder(spark, "word-count"))
+
+
 def top_words(spark: SparkSession, base: str, k: int = 100) -> DataFrame:
     """The ``k`` most frequent words, ties by word."""
     return top_by(word_counts(spark, base), "n", "word", k)
 
 
-def approx_top_words(
-    spark: SparkSession, base: str, support: float = 0.001, eps: float = 0.0001
-) -> DataFrame:
-    """Words holding at least ``support`` of all words, with counts off by at most ``eps`` of the total."""
+def approx_top_words(spark: SparkSession, base: str, support: float = 0.001) -> DataFrame:
+    """Words holding at least ``support`` of all words, with their counts."""
     lines = page_lines(spark, base)
     words = lines.select(F.explode(counts.line_words(F.col("line_text"))).alias("word"))
-    hits = approx.heavy_hitters(words, "word", support, eps)
-    return hits.select(F.col("item").alias("word"), "n_est")
+    return approx.heavy_hitters(words, "word", support).select(F.col("item").alias("word"), "n_est")
 
 
 def document_word_counts(spark: SparkSession, base: str) -> DataFrame:

@@ -86,6 +86,7 @@ def test_tolerance_stops_at_first_small_step(spark, sf001):
 def test_watermarked_hours_never_exceed_full_counts(spark, sf001):
     full = {r.window_start: r.n_edits for r in S.stream_edits_per_hour(spark, sf001).collect()}
     marked = S.stream_edits_per_hour_watermarked(spark, sf001).collect()
+    assert marked
     starts = [r.window_start for r in marked]
     assert len(starts) == len(set(starts))
     for r in marked:

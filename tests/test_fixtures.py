@@ -244,7 +244,7 @@ def test_heavy_hitters_bounds(spark):
     exact = {}
     for (w,) in rows:
         exact[w] = exact.get(w, 0) + 1
-    hits = {r.item: r.n_est for r in heavy_hitters(words, "word", 0.01, 0.002).collect()}
+    hits = {r.item: r.n_est for r in heavy_hitters(words, "word", 0.01).collect()}
     for w, n in exact.items():
         if n >= 0.01 * total:
             assert w in hits

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_same_rows
+from revgraph.operators import revisions as RV
+from revgraph.plans import feed_queries as FQ
 from revgraph.plans import revision_queries as RQ
 from revgraph.plans import stream_queries as S
 from revgraph.plans import text_queries as TQ
@@ -36,21 +38,37 @@ def _deliver(df, folder, pieces):
         df.where(F.col("_p") == (0 if i == 4 else i)).drop("_p").write.parquet(f"{folder}/part-{i}")
 
 
-def test_restart_over_split_and_replayed_feed(spark, sf001):
-    feed = spark.read.parquet(f"{sf001}/rev_feed.parquet").withColumn("_p", F.floor(F.rand(7) * 4))
-    landing = tempfile.mkdtemp(prefix="feed-landing-")
-    out = tempfile.mkdtemp(prefix="feed-out-")
-    schema = spark.read.parquet(f"{sf001}/rev_feed.parquet").schema
-    # First run sees two pieces, then stops; the second run sees the rest.
+def _after_restart(spark, source, job, **options):
+    """What a job returns whose first run sees two pieces of a table and whose second run sees the rest."""
+    table = spark.read.parquet(source)
+    landing = tempfile.mkdtemp(prefix="landing-")
+    out = tempfile.mkdtemp(prefix="job-out-")
     for pieces in ([0, 1], [2, 3, 4]):
-        _deliver(feed, landing, pieces)
-        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(
-            f"{landing}/*"
-        )
-        counts = J.feed_revision_counts(spark, stream, out)
-        dedup = J.feed_dedup(spark, spark.readStream.schema(schema).parquet(f"{landing}/*"), out + "-d")
-    assert_same_rows(counts, S.STREAM_REVISION_COUNTS_SQL, sf001)
-    assert_same_rows(dedup, S.STREAM_FEED_DEDUP_SQL, sf001)
+        _deliver(table.withColumn("_p", F.floor(F.rand(7) * 4)), landing, pieces)
+        result = job(spark.readStream.schema(table.schema).options(**options).parquet(f"{landing}/*"), out)
+    return result
+
+
+RESTARTED = [
+    (J.feed_revision_counts, "rev_feed", S.STREAM_REVISION_COUNTS_SQL),
+    (J.feed_dedup, "rev_feed", S.STREAM_FEED_DEDUP_SQL),
+    (J.latest_feed_revisions, "rev_feed", S.STREAM_LATEST_REVISIONS_SQL),
+    (J.ingest_records, "rev_records", RQ.REVISION_INGEST_SQL),
+]
+
+
+@pytest.mark.parametrize("job,table,sql", RESTARTED, ids=[c[0].__name__ for c in RESTARTED])
+def test_restart_over_split_and_replayed_input(spark, sf001, job, table, sql):
+    run = lambda stream, out: job(spark, stream, out)
+    result = _after_restart(spark, f"{sf001}/{table}.parquet", run, maxFilesPerTrigger=1)
+    assert_same_rows(result, sql, sf001)
+
+
+def test_ranks_follow_the_feed_over_two_batches(spark, sf001):
+    seed = RV.latest_revisions(RQ.revisions(spark, sf001))
+    run = lambda stream, out: J.pagerank_refresh(spark, seed, stream, out)
+    ranks = _after_restart(spark, f"{sf001}/rev_feed.parquet", run)
+    assert_same_rows(ranks, FQ.FEED_GRAPH_PAGERANK_SQL, sf001)
 
 
 def test_file_stream_reads_folder(spark, sf001):
