@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revgraph.llm.samples import lowest_hashes
 from revgraph.llm.textarrays import mix, text_slices, word_hashes
 
 FEATURE_BITS = 16
@@ -132,11 +133,14 @@ class LicenceModel:
         return likely / likely.sum()
 
     def family(self, grams: np.ndarray) -> tuple[str, float] | None:
-        """The paragraph's family and its chance, if both the classifier and a notice of the family say so."""
+        """The paragraph's likeliest family and its chance, if it is hardly unknown and holds a notice of the family.
+
+        A paragraph that states two families splits its chance between them.
+        """
         chances = self.chances(grams)
-        best = int(chances.argmax())
-        if best == 0 or chances[best] < self.least_chance:
+        if 1 - chances[0] < self.least_chance:
             return None
+        best = 1 + int(chances[1:].argmax())
         held = max(np.isin(pairs, grams[:, 1]).mean() for k, pairs in self.notices if k == best)
         return (self.families[best - 1], float(chances[best])) if held >= LEAST_SHARE else None
 
@@ -186,14 +190,15 @@ def fitted_licences(others: list[str], seed: int = 0) -> LicenceModel:
 
 
 def trained_licences(docs: DataFrame, sample_paragraphs: int = SAMPLE_PARAGRAPHS) -> LicenceModel:
-    """Fit on at most ``sample_paragraphs`` paragraphs of ``docs(text)``, drawn by hash, one of a document.
+    """Fit on at most ``sample_paragraphs`` paragraphs of ``docs(doc_id, text)``, drawn by hash, one of a document.
 
     The sample is of paragraphs up to ``SAMPLE_CHARS`` long, which bounds its size.
     """
     lines = F.split(F.coalesce("text", F.lit("")), "\n")
     line = F.element_at(lines, (F.pmod(F.xxhash64("text"), F.size(lines)) + 1).cast("int"))
-    found = docs.select(line.alias("line")).where("trim(line) <> ''").where(F.length("line") <= SAMPLE_CHARS)
-    rows = found.orderBy(F.xxhash64("line"), "line").limit(sample_paragraphs).collect()
+    found = docs.select(line.alias("line"), F.xxhash64("doc_id", "text").alias("place"))
+    found = found.where("trim(line) <> ''").where(F.length("line") <= SAMPLE_CHARS)
+    rows = lowest_hashes(found, "place", sample_paragraphs).collect()
     return fitted_licences([r["line"] for r in rows])
 
 

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revgraph.llm.samples import lowest_hashes
 from revgraph.llm.textarrays import mix, text_slices, word_hashes
 
 FEATURE_BITS = 18
@@ -152,7 +153,7 @@ def trained_grades(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
     order = F.xxhash64("doc_id")
     grade = (F.col("quality") + 1 - F.col("toxic")).cast("int")
     rated = labels.select(F.col("doc_id"), grade.alias("grade")).where("grade between 0 and 2 and doc_id is not null")
-    rated = rated.orderBy(order, "grade").limit(sample_rows)
+    rated = lowest_hashes(rated.withColumn("place", order), "place", sample_rows)
     texts = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(rated), "doc_id")
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,7 +164,7 @@ def trained_grades(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
                 own = [batch.column(c).slice(row, len(listed)) for c in ("grade", "place")]
                 yield pa.record_batch([*own, listed], names=["grade", "place", "features"])
 
-    rows = texts.select("text", "grade", order.alias("place"))
+    rows = texts.select("text", "grade", "place")
     rows = rows.mapInArrow(features, "grade int, place long, features array<int>")
     found = rows.orderBy("place", F.xxhash64("features"), "grade").limit(sample_rows).toArrow().combine_chunks()
     if not found.num_rows:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from revgraph.llm.cells import Lists, dealt_cells, meeting_cells, met_before, whole_groups
 from revgraph.llm.components import component_ids
+from revgraph.llm.samples import lowest_hashes
 from revgraph.llm.storage import saved
 from revgraph.llm.textarrays import mix
 
@@ -150,7 +151,7 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.98, sample_rows: int =
     width = classes.agg(F.max(F.size("vector"))).first()[0]
     if width is None:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.col("vec_id").isNotNull().alias("kept"))
-    sample = classes.orderBy("item").limit(sample_rows).select("vector").toArrow()
+    sample = lowest_hashes(classes.select("item", "vector"), "item", sample_rows).toArrow()
     shared = spark.sparkContext.broadcast(learned_rotation(_matrix(sample["vector"], width)))
 
     def search_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
