@@ -317,7 +317,8 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, lot: int =
     near = cells_with_partners(met.drop("doc_id"), percent, LOT_SETS).join(met.drop("cells", "ranges"), "item")
     links = _links(dealt_cells(docs.join(near, "doc_id"), "weight", lot), n, percent, levels)
     classes = classes.select(F.col("digest").alias("item"), F.col("doc_id").alias("id"))
-    known = component_ids(links, classes).withColumnRenamed("item", "digest")
+    # Joined from a table of their own, so that Spark can split the rows of a set that many documents have.
+    known = saved(component_ids(links, classes).withColumnRenamed("item", "digest"), "set-components")
     return sets.join(known, "digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
