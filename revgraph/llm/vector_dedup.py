@@ -170,6 +170,8 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.98, sample_rows: int =
     known = component_ids(links.where("b is not null").select("a", "b"), classes.select("item", "id"))
     known = known.join(classes.select("item", "copies"), "item").join(counts, "item", "left")
     known = known.select("item", "component_id", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    # Joined from a table of their own, so that Spark can split the rows of a vector that occurs very often.
+    known = saved(known, "vector-components")
     component = F.coalesce("component_id", "vec_id")
     return rows.join(known, "item", "left").select(
         "vec_id",
