@@ -90,8 +90,13 @@ def mixed_sources(
     targets = source_targets(sizes, weights, limit).select(
         F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("name"), "source_size", "target"
     )
-    ahead = Window.partitionBy("name").orderBy("class", "salt").rowsBetween(Window.unboundedPreceding, -1)
-    groups = groups.withColumn("ahead", F.coalesce(F.sum("n").over(ahead), F.lit(0))).join(targets, "name")
+    # Rows ahead of a group are those of the source's lower classes and of the class's lower salts.
+    sum_ahead = lambda window: F.coalesce(F.sum("n").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    classes = groups.groupBy("name", "class").agg(F.sum("n").alias("n"))
+    classes = classes.select("name", "class", sum_ahead(Window.partitionBy("name").orderBy("class")).alias("lower"))
+    groups = groups.withColumn("ahead", sum_ahead(Window.partitionBy("name", "class").orderBy("salt")))
+    groups = groups.join(classes, ["name", "class"]).withColumn("ahead", F.col("ahead") + F.col("lower"))
+    groups = groups.drop("lower").join(targets, "name")
 
     placed = rows.join(groups.drop("n", "words"), list(place))
     number = F.col("ahead") + F.row_number().over(Window.partitionBy(*place).orderBy("size", "doc_id"))
