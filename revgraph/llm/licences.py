@@ -1,17 +1,17 @@
-"""Licence families stated in documents, by a trained paragraph classifier.
+"""Licence families stated in documents, by a trained passage classifier.
 
 A logistic regression on sparse word n-grams tells licence families and an
 unknown class apart.  It is trained on notices of each family, whole and with
 words lost, against paragraphs of the corpus itself; how sure it must be is
-calibrated on further such paragraphs.  A prediction counts only if the
-paragraph also holds most of the n-grams of one of the family's notices.
+calibrated on further such paragraphs.  It judges each passage that holds most
+of the n-grams of one of the family's notices, wherever its lines break.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,7 @@ FEATURE_BITS = 16
 SAMPLE_PARAGRAPHS = 4_000
 SAMPLE_CHARS = 1_000
 LEAST_SHARE = 0.6
+LEAST_FREE = 0.3
 
 #: Common wordings of licence notices, by SPDX-like family.
 NOTICES = {
@@ -54,10 +55,12 @@ NOTICES = {
     "LGPL": [
         "Licensed under the GNU Lesser General Public License",
         "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
         "SPDX-License-Identifier: LGPL-2.1-only",
     ],
     "AGPL": [
         "Licensed under the GNU Affero General Public License",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
         "SPDX-License-Identifier: AGPL-3.0-only",
     ],
     "MPL": [
@@ -87,22 +90,22 @@ _WORDS[48:58] = _WORDS[65:91] = _WORDS[97:123] = _WORDS[128:] = True
 _NEWLINE = 10
 
 
-def paragraph_grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of every word and every pair of neighbours, a row of two each, by paragraph.
+def document_grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of every word and every pair of neighbours, a row of two each, over all texts.
 
-    Returns ``(grams, first, text)``: paragraph ``p`` is
-    ``grams[first[p]:first[p + 1]]`` and lies in text ``text[p]``.  A
-    paragraph's first word has a pair with its start.
+    Returns ``(grams, first, lines)``: text ``t`` is
+    ``grams[first[t]:first[t + 1]]`` and ``lines`` holds each line's first
+    word.  Pairs reach over line breaks; a text's first word has a pair with
+    its start.
     """
     breaks = np.unique(np.concatenate((offsets, np.flatnonzero(data == _NEWLINE) + 1)))
-    words, first = word_hashes(data, breaks, _WORDS)
+    words, lines = word_hashes(data, breaks, _WORDS)
+    first = lines[np.searchsorted(breaks, offsets)]
     pairs = words.copy()
     pairs[1:] = mix(words[1:] + words[:-1] * np.uint64(31))
     starts = first[:-1][np.diff(first) > 0]
     pairs[starts] = mix(words[starts] * np.uint64(31))
-    # A break lies in the last text that begins at or before it.
-    text = np.searchsorted(offsets, breaks[:-1], "right") - 1
-    return np.column_stack((words, pairs)), first, text
+    return np.column_stack((words, pairs)), first, lines
 
 
 def _grams_of(texts: list[str]) -> list[np.ndarray]:
@@ -110,7 +113,7 @@ def _grams_of(texts: list[str]) -> list[np.ndarray]:
     found = []
     for line in lines:
         data = np.frombuffer(line.encode(), np.uint8)
-        found.append(paragraph_grams(data, np.array([0, len(data)]))[0])
+        found.append(document_grams(data, np.array([0, len(data)]))[0])
     return found
 
 
@@ -124,25 +127,56 @@ class LicenceModel:
     notices: list[tuple[int, np.ndarray]]
     known: np.ndarray
     least_chance: float = 0.5
+    members: list[np.ndarray] = field(default_factory=list)
+
+    def __post_init__(self) -> None:
+        self.members = [np.isin(self.known, pairs) for _, pairs in self.notices]
 
     def chances(self, grams: np.ndarray) -> np.ndarray:
-        """Each class's chance for one paragraph."""
+        """Each class's chance for one passage."""
         features = np.unique(grams.ravel() >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
         score = self.bias + self.weights[features].sum(axis=0) / np.sqrt(max(len(features), 1))
         likely = np.exp(score - score.max())
         return likely / likely.sum()
 
-    def family(self, grams: np.ndarray) -> tuple[str, float] | None:
-        """The paragraph's likeliest family and its chance, if it is hardly unknown and holds a notice of the family.
+    def passages(self, grams: np.ndarray, first: np.ndarray) -> list[tuple[int, int, int, np.ndarray]]:
+        """``(missing - held, length, family, words)`` of every passage that holds ``LEAST_SHARE`` of a notice's pairs.
+
+        ``words`` are the places of the pairs held.  A passage lies in one
+        text and is at most half as long again as the notice, and a few words.
+        """
+        at = np.minimum(np.searchsorted(self.known, grams[:, 1]), len(self.known) - 1)
+        hits = np.flatnonzero(self.known[at] == grams[:, 1])
+        found = []
+        for (family, _), member in zip(self.notices, self.members):
+            size = int(member.sum())
+            place = hits[member[at[hits]]]
+            kind = at[place]
+            text_end = first[np.searchsorted(first, place, "right")]
+            end = np.searchsorted(place, np.minimum(place + size + size // 2 + 4, text_end))
+            for i in np.flatnonzero(end - np.arange(len(place)) >= LEAST_SHARE * size):
+                held = place[i + np.unique(kind[i : end[i]], return_index=True)[1]]
+                if len(held) >= LEAST_SHARE * size:
+                    found.append((size - 2 * len(held), int(held.max() - held.min()), family, held))
+        return found
+
+    def statements(self, grams: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, str, float]]:
+        """First word, family and chance of every passage that states a licence.
 
-        A paragraph that states two families splits its chance between them.
+        The passages closest to a notice come first.  Another one may share
+        words with them, as in "under the MIT or the Apache License", but needs
+        ``LEAST_FREE`` of its notice for itself: "CC BY-NC" does not state "CC BY".
         """
-        chances = self.chances(grams)
-        if 1 - chances[0] < self.least_chance:
-            return None
-        best = 1 + int(chances[1:].argmax())
-        held = max(np.isin(pairs, grams[:, 1]).mean() for k, pairs in self.notices if k == best)
-        return (self.families[best - 1], float(chances[best])) if held >= LEAST_SHARE else None
+        taken = np.zeros(len(grams), bool)
+        for rest, _, family, held in sorted(self.passages(grams, first), key=lambda p: (p[0], p[1], p[3].min())):
+            free = held[~taken[held]]
+            if len(free) < LEAST_FREE * (rest + 2 * len(held)):
+                continue
+            start, end = held.min(), held.max() + 1
+            chances = self.chances(grams[start:end][~taken[start:end]])
+            if 1 - chances[0] >= self.least_chance and 1 + int(chances[1:].argmax()) == family:
+                taken[held] = True
+                yield int(start), self.families[family - 1], float(chances[family])
 
 
 def fitted_licences(others: list[str], seed: int = 0) -> LicenceModel:
@@ -205,10 +239,11 @@ def trained_licences(docs: DataFrame, sample_paragraphs: int = SAMPLE_PARAGRAPHS
 def stated_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
     """``doc_id, licences, n_paragraphs, chance`` for every row of ``docs(doc_id, text)``.
 
-    ``licences`` lists the families its paragraphs state, in order of name;
-    ``n_paragraphs`` counts such paragraphs and ``chance`` is the classifier's
-    highest for one.  A text that is NULL or states none has an empty list, 0
-    and NULL.  Paragraphs are lines; all of them are looked at.
+    ``licences`` lists all families it states, in order of name;
+    ``n_paragraphs`` counts the lines on which a statement begins and
+    ``chance`` is the classifier's highest for one.  A text that is NULL or
+    states none has an empty list, 0 and NULL.  Whole texts are looked at, and
+    a statement may run over several lines.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -218,16 +253,15 @@ def stated_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
             for row, data, offsets in text_slices(batch.column("text")):
                 n = len(offsets) - 1
                 families, counts, chances = [set() for _ in range(n)], np.zeros(n, np.int64), np.zeros(n)
-                grams, first, text = paragraph_grams(data, offsets)
-                at = np.minimum(np.searchsorted(model.known, grams[:, 1]), len(model.known) - 1)
-                # Without a pair of some notice no family can be confirmed.
-                hits = np.concatenate(([0], np.cumsum(model.known[at] == grams[:, 1])))
-                for p in np.flatnonzero(hits[first[1:]] - hits[first[:-1]] >= 1):
-                    found = model.family(grams[first[p] : first[p + 1]])
-                    if found:
-                        families[text[p]].add(found[0])
-                        counts[text[p]] += 1
-                        chances[text[p]] = max(chances[text[p]], found[1])
+                grams, first, lines = document_grams(data, offsets)
+                begun = set()
+                for word, family, chance in model.statements(grams, first):
+                    text = np.searchsorted(first, word, "right") - 1
+                    line = np.searchsorted(lines, word, "right")
+                    families[text].add(family)
+                    counts[text] += line not in begun
+                    begun.add(line)
+                    chances[text] = max(chances[text], chance)
                 own = batch.column("doc_id").slice(row, n)
                 listed = pa.array([sorted(f) for f in families], pa.list_(pa.string()))
                 yield pa.record_batch(

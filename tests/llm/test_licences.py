@@ -1,11 +1,13 @@
 """Licence families on made-up documents that state them, or nearly."""
 
-from revgraph.llm.licences import NOTICES, stated_licences, trained_licences
+from revgraph.llm.licences import NOTICES, fitted_licences, stated_licences, trained_licences
+
+FILLER = "the of and to in that was with for on as by at from this have are not but had".split()
+PLAIN = [" ".join(FILLER[(k * i) % 20] for i in range(1, 30)) + "." for k in range(300)]
 
 
 def test_families(spark):
-    filler = "the of and to in that was with for on as by at from this have are not but had".split()
-    plain = [(100 + k, " ".join(filler[(k * i) % 20] for i in range(1, 30)) + ".", None) for k in range(300)]
+    plain = [(100 + k, text, None) for k, text in enumerate(PLAIN)]
     stated = [(k, f"Some text here.\n  {notices[0].upper()}\nmore text", None) for k, notices in enumerate(NOTICES.values())]
     odd = [(50, None, None), (51, "", None), (52, "a licence\nunder the\nversion 2", None), (None, "Released under the MIT License.", None),
            (53, "x " * 100_000 + "\nReleased under the MIT License. Licensed under CC BY 4.0", None),
@@ -17,7 +19,36 @@ def test_families(spark):
     assert all(not got[k].licences for k, _, _ in plain)
     assert [got[k].n_paragraphs for k in (50, 51, 52)] == [0, 0, 0]
     assert got[None].licences == ["MIT"]
-    assert len(got[53].licences) == 1
+    assert got[53].licences == ["CC-BY", "MIT"]
+    assert got[54].licences == ["MIT"]
+
+
+#: Made up for the test: headers as source files wrap them.
+WRAPPED = {
+    "GPL": """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.""",
+    "LGPL": """ * This library is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU Lesser General Public
+ * License as published by the Free Software Foundation; either
+ * version 2.1 of the License, or (at your option) any later version.""",
+    "AGPL": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU Affero General Public License as published
+by the Free Software Foundation, either version 3 of the License.""",
+    "BSD": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:""",
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a
+copy of this software and associated documentation files (the "Software")""",
+    "Apache": """// Licensed under the Apache License, Version 2.0 (the "License");
+// you may not use this file except in compliance with the License.""",
+}
+
+
+def test_wrapped_notices(spark):
+    docs = spark.createDataFrame([(k, f"Some code\n\n{t}\n\nmore") for k, t in enumerate(WRAPPED.values())], "doc_id long, text string")
+    got = {r.doc_id: r for r in stated_licences(docs, fitted_licences(PLAIN)).collect()}
+    assert [got[k].licences for k in range(len(WRAPPED))] == [[family] for family in WRAPPED]
 
 
 def test_empty_table(spark):
