@@ -54,3 +54,14 @@ def test_wrapped_notices(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert stated_licences(docs, trained_licences(docs)).count() == 0
+
+
+def test_several_licences_without_line_breaks(spark):
+    texts = [
+        "Dual-licensed under the MIT License or the Apache License, Version 2.0",
+        "The code is " + "long " * 500 + "Released under the BSD License. " + "word " * 500 + "Text is licensed under CC BY-SA 4.0",
+        "Licensed under CC BY-NC 4.0",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.licences for r in stated_licences(docs, fitted_licences(PLAIN)).collect()}
+    assert got == {0: ["Apache", "MIT"], 1: ["BSD", "CC-BY-SA"], 2: ["CC-BY-NC"]}
