@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import bisect
 import gzip
+import hashlib
 import json
 import zlib
 from collections.abc import Iterator
@@ -174,7 +175,11 @@ class CaptureIndex:
 
 
 def read_archives(captures: DataFrame) -> DataFrame:
-    """``page_id, payload_bytes, payload_digest, record_type, refers_to`` of every record in the files."""
+    """``page_id, payload_bytes, payload_digest, record_type, refers_to`` of every record in the files.
+
+    A response's length and SHA-1 are those of the payload read back; a
+    revisit has no payload, so its headers tell them.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -183,10 +188,11 @@ def read_archives(captures: DataFrame) -> DataFrame:
                 if row["file"] != location:
                     location, file = row["file"], open_shard(row["file"])
                 found = Record.parsed(file.read_at(row["size"], row["start"]))
-                digest = found.head["WARC-Payload-Digest"].removeprefix("sha1:")
-                rows.append(
-                    (found.page(), int(found.http["Content-Length"]), digest, found.head["WARC-Type"], found.page("WARC-Refers-To"))
-                )
+                if found.head["WARC-Type"] == "revisit":
+                    size, digest = int(found.http["Content-Length"]), found.head["WARC-Payload-Digest"].removeprefix("sha1:")
+                else:
+                    size, digest = len(found.payload), hashlib.sha1(found.payload).hexdigest()
+                rows.append((found.page(), size, digest, found.head["WARC-Type"], found.page("WARC-Refers-To")))
             types = (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64())
             names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
             columns = zip(*rows) if rows else [[]] * 5

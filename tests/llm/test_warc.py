@@ -42,3 +42,11 @@ def test_index_finds_every_url(spark, tmp_path):
 def test_empty_table(spark):
     captures, directory = archived_pages(spark.createDataFrame([], SCHEMA))
     assert captures.count() == directory.count() == 0
+
+
+def test_payload_is_hashed_when_read(spark, tmp_path):
+    # Made up for the test: the header's digest is not the payload's.
+    rows = [(1, "http://a/", bytearray(b"<p>text</p>"), "0" * 40, None)]
+    table = spark.createDataFrame(rows, "page_id long, url string, payload binary, digest string, refers_to long")
+    found = read_archives(write_archives(table, str(tmp_path))).first()
+    assert (found.payload_bytes, found.payload_digest) == (11, hashlib.sha1(b"<p>text</p>").hexdigest())
