@@ -85,7 +85,7 @@ def judged_urls(
     pages: DataFrame,
     rules: Sequence[Rule],
     damping: float = 0.85,
-    steps: int = 20,
+    steps: int = 1_000,
     tolerance: float = 1e-4,
     block_at: float = 0.5,
 ) -> DataFrame:

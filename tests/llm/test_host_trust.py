@@ -55,3 +55,11 @@ def test_trust_spreads_over_links(spark):
 
 def test_empty_table(spark):
     assert judged_urls(spark.createDataFrame([], SCHEMA), RULES).count() == 0
+
+
+def test_scores_settle_on_hosts_that_link_in_a_cycle(spark):
+    rows = [(1, "http://a.org/", '<a href="http://b.org/">'), (2, "http://b.org/", '<a href="http://a.org/">')]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.host: r.trust for r in judged_urls(pages, [("allow", "a.org", "")]).collect()}
+    assert abs(got["a.org"] - 1 / (1 - 0.85**2)) < 1e-3
+    assert abs(got["b.org"] - 0.85 / (1 - 0.85**2)) < 1e-3
