@@ -13,6 +13,7 @@ from revgraph.llm.language_id import identified_languages, in_fold, trained_lang
 from revgraph.llm.licences import stated_licences, trained_licences
 from revgraph.llm.mixture import mixed_sources
 from revgraph.llm.ngram_join import similar_documents
+from revgraph.llm.phrases import collocations
 from revgraph.llm.quality import graded_documents, trained_grades
 from revgraph.llm.token_files import token_file_digest
 from revgraph.llm.vector_dedup import similar_vectors
@@ -96,3 +97,8 @@ def document_licences(spark: SparkSession, base: str) -> DataFrame:
     """The licence families that every document states."""
     docs = load_table(spark, base, "documents")
     return stated_licences(docs, trained_licences(docs))
+
+
+def common_phrases(spark: SparkSession, base: str) -> DataFrame:
+    """The phrases of every language whose words belong together most."""
+    return collocations(load_table(spark, base, "documents"), least=100, longest=5, top=2000)

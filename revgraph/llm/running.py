@@ -1,0 +1,36 @@
+"""Running sums within groups, however large a group is."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from revgraph.llm.storage import saved
+
+
+def running_sums(rows: DataFrame, group: list[str], order: list[Column], sums: dict[str, Column]) -> DataFrame:
+    """``rows`` with columns that add up a value over a group's rows up to each one.
+
+    Rows are dealt out by ranges of ``group`` and ``order``, so a group that
+    holds much of the table lies in several neighbouring ranges.  Sums are made
+    within each and raised by those of the group's ranges before.  Rows that tie
+    come in any order, which stays the same once chosen.
+    """
+    keys = [*order, F.monotonically_increasing_id()]
+    rows = rows.repartitionByRange(*group, *keys).withColumn("_range", F.spark_partition_id())
+    rows = saved(rows, "ranges")
+    upto = Window.partitionBy("_range", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    inside = rows.select("*", *(F.sum(value).over(upto).alias(name) for name, value in sums.items()))
+    earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    bases = (
+        rows.groupBy("_range", *group)
+        .agg(*(F.sum(value).alias(name) for name, value in sums.items()))
+        .select("_range", *group, *(F.sum(name).over(earlier).alias(f"_base_{name}") for name in sums))
+        .where(F.col(f"_base_{next(iter(sums))}").isNotNull())
+    )
+    # A range continues one group at most, so there are fewer bases than ranges.
+    raised = inside.join(F.broadcast(bases), ["_range", *group], "left")
+    kept = [c for c in rows.columns if c != "_range"]
+    return raised.select(
+        *kept, *((F.col(name) + F.coalesce(f"_base_{name}", F.lit(0))).alias(name) for name in sums)
+    )

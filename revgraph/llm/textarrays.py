@@ -118,3 +118,16 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndar
         keys = keys[np.concatenate(([True], keys[1:] != keys[:-1]))]
     bounds = np.searchsorted(keys >> np.uint64(48), np.arange(len(counts) + 1, dtype=np.uint64))
     return keys & np.uint64((1 << 48) - 1), bounds
+
+
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of every string of a column without NULLs."""
+    strings = strings.cast(pa.large_string())
+    offsets = np.frombuffer(strings.buffers()[1], np.int64)[strings.offset : strings.offset + len(strings) + 1]
+    buffer = strings.buffers()[2]
+    data = np.frombuffer(buffer, np.uint8)[offsets[0] : offsets[-1]] if len(strings) and buffer is not None else np.zeros(0, np.uint8)
+    places = offsets - offsets[0]
+    up, down = _power_tables(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * up[:-1], out=sums[1:])
+    return mix((sums[places[1:]] - sums[places[:-1]]) * down[places[:-1]])
