@@ -9,9 +9,9 @@ the largest count of a longer phrase around it (the largest entries).
 
 A phrase can only be frequent if the phrases without its last and without its
 first word are.  These are kept as bits in a table of ``FILTER_BITS``, whatever
-their number; a bit set by chance costs work but changes no count.  Long
-stripes are merged in parts, by the following word, so that a prefix which a
-large share of all words follow is spread over many tasks.
+their number; a bit set by chance costs work but changes no count.  The stripes
+of prefixes that hold at least ``HOT_SHARE`` of their level are merged in parts,
+by the following word, so that they are spread over many tasks.
 """
 
 from __future__ import annotations
@@ -29,8 +29,9 @@ from revgraph.llm.textarrays import mix, string_hashes, text_slices, word_spans
 from revgraph.session import shuffle_partitions
 
 FILTER_BITS = 1 << 27
+HOT_SHARE = 0.002
 STRIPE_PARTS = 16
-ROW_ENTRIES = 100
+ROW_ENTRIES = 300
 SALTS = 16
 NO_LANG = "und"
 
@@ -43,7 +44,7 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 
-_STRIPES = "lang string, prefix string, hash long, part int, words array<string>, counts array<long>"
+_STRIPES = "lang string, prefix string, hash long, part int, words string, counts array<int>"
 _COUNTS = "lang string, phrase string, hash long, n long"
 
 
@@ -53,9 +54,9 @@ def _joined(before: np.ndarray, word: np.ndarray) -> np.ndarray:
 
 
 def _slice_stripes(
-    langs: pa.Array, data: np.ndarray, offsets: np.ndarray, length: int, frequent: np.ndarray | None, parts: int
+    langs: pa.Array, data: np.ndarray, offsets: np.ndarray, length: int, frequent: np.ndarray | None, hot: np.ndarray | None, parts: int
 ) -> pa.RecordBatch:
-    """The stripes of all prefixes of ``length - 1`` words in a slice of texts."""
+    """The stripes of all prefixes of ``length - 1`` words in a slice of texts, cut in parts where ``hot`` or all."""
     is_word = _IS_WORD[data]
     starts, ends, first = word_spans(is_word, offsets)
     ends_in_words = np.concatenate(([0], np.cumsum(ends - starts)))
@@ -88,6 +89,8 @@ def _slice_stripes(
     at = heads[at]
     following = code[at + last]
     part = ((word_hash[at + last] >> np.uint64(40)) % np.uint64(parts)).astype(np.int32)
+    if hot is not None:
+        part[~np.isin(hashes[at], hot)] = 0
     order = np.lexsort((part, keys // size))
     prefix, part, at = (keys // size)[order], part[order], at[order]
     new = np.ones(len(order), bool)
@@ -104,8 +107,8 @@ def _slice_stripes(
             pc.binary_join_element_wise(*said, " ") if said else pa.array([""] * len(rows), pa.string()),
             pa.array(hashes[heads].view(np.int64)),
             pa.array(part[rows]),
-            pa.ListArray.from_arrays(cuts, vocabulary.take(pa.array(following[order])).cast(pa.string())),
-            pa.ListArray.from_arrays(cuts, pa.array(counts[order])),
+            pc.binary_join(pa.ListArray.from_arrays(cuts, vocabulary.take(pa.array(following[order])).cast(pa.string())), " "),
+            pa.ListArray.from_arrays(cuts, pa.array(counts[order].astype(np.int32))),
         ],
         names=["lang", "prefix", "hash", "part", "words", "counts"],
     )
@@ -119,7 +122,8 @@ def _merged(stripes: pa.Table) -> tuple[pa.Table, np.ndarray]:
         same = pc.equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
         new[1:] = same if name == "lang" else new[1:] & same
     new[1:] = ~new[1:]
-    words, counts = stripes.column("words").combine_chunks(), stripes.column("counts").combine_chunks()
+    words = pc.split_pattern(stripes.column("words").combine_chunks(), " ")
+    counts = stripes.column("counts").combine_chunks()
     stripe = np.repeat(np.cumsum(new) - 1, pc.list_value_length(words).to_numpy(zero_copy_only=False))
     entries = pa.table({"stripe": stripe, "words": words.flatten(), "counts": counts.flatten()})
     sums = entries.group_by(["stripe", "words"]).aggregate([("counts", "sum")])
@@ -159,17 +163,20 @@ def _merge_stripes(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa
         if batch.num_rows == 0:
             continue
         stripes = pa.Table.from_batches([batch])
+        stripes = stripes.set_column(5, "counts", stripes.column("counts").cast(pa.list_(pa.int64())))
         if kept is not None:
-            stripes = pa.concat_tables([kept.cast(stripes.schema), stripes])
+            stripes = pa.concat_tables([kept, stripes])
         sums, starts = _merged(stripes)
         heads = stripes.take(pa.array(starts))
         last = len(starts) - 1
         is_last = pc.equal(sums.column("stripe"), last)
         rest = sums.filter(is_last)
         kept = heads.slice(last).drop_columns(["words", "counts"])
-        for name in ("words", "counts"):
-            values = rest.column(name).combine_chunks()
-            kept = kept.append_column(name, pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values))
+        words, counts = (
+            pa.ListArray.from_arrays(pa.array([0, len(rest)], pa.int32()), rest.column(c).combine_chunks())
+            for c in ("words", "counts")
+        )
+        kept = kept.append_column("words", pc.binary_join(words, " ")).append_column("counts", counts)
         yield found(sums.filter(pc.invert(is_last)), heads)
     if kept is not None:
         yield found(*_of_one(kept))
@@ -186,15 +193,15 @@ def frequent_phrases(docs: DataFrame, length: int, least: int, shorter: DataFram
     A row with a NULL phrase holds a part of a language's number of words.
     """
     spark = docs.sparkSession
-    bits = None
+    bits = hot = None
     if shorter is not None:
+        counts = shorter.where(F.col("phrase").isNotNull())
+        share = F.col("n") >= HOT_SHARE * counts.select(F.sum("n")).scalar()
+        # At most 1 / HOT_SHARE of them.
+        hot = np.array([row["hash"] for row in counts.where(share).collect()], np.int64).view(np.uint64)
         place = F.col("hash").bitwiseAND(FILTER_BITS - 1)
         block = F.shiftright(place, 15).alias("block")
-        blocks = (
-            shorter.where(F.col("phrase").isNotNull())
-            .groupBy(block)
-            .agg(F.bitmap_construct_agg(place.bitwiseAND(32767)).alias("bits"))
-        )
+        blocks = counts.groupBy(block).agg(F.bitmap_construct_agg(place.bitwiseAND(32767)).alias("bits"))
         table = np.zeros((FILTER_BITS >> 15, 4096), np.uint8)
         # At most FILTER_BITS / 32768 rows of 4096 bytes, whatever the number of phrases.
         for row in blocks.toLocalIterator():
@@ -207,7 +214,7 @@ def frequent_phrases(docs: DataFrame, length: int, least: int, shorter: DataFram
         for batch in batches:
             langs = batch.column("lang")
             for row, data, offsets in text_slices(batch.column("text")):
-                yield _slice_stripes(langs.slice(row, len(offsets) - 1), data, offsets, length, frequent, parts)
+                yield _slice_stripes(langs.slice(row, len(offsets) - 1), data, offsets, length, frequent, hot, parts)
 
     made = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANG)).alias("lang"), "text")
     made = made.mapInArrow(stripes, _STRIPES)
