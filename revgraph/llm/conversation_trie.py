@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revgraph.llm.running import running_sums
+from revgraph.operators.running import running_sums
 from revgraph.llm.storage import saved
 
 BLOCK_IDS = 1000
