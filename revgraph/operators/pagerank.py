@@ -208,7 +208,8 @@ def run_pagerank(
                 break
             continue
         if snapshot is not None and i < iterations:
-            nxt = _with_pieces(snapshot(i, attach_links(nxt, state)), chunk)
+            # Written with the links, read back without them.
+            nxt = snapshot(i, attach_links(nxt, state)).select("title", "rank", "pieces")
         elif i == iterations or i % max(cut_every, 1) == 0:
             nxt = _cut(nxt)
         ranks = nxt

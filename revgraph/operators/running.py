@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revgraph.llm.storage import saved
+from revgraph.session import run_folder
+from revgraph.sources.sinks import write_table
 
 
 def running_sums(rows: DataFrame, group: list[str], order: list[Column], sums: dict[str, Column]) -> DataFrame:
@@ -18,7 +19,8 @@ def running_sums(rows: DataFrame, group: list[str], order: list[Column], sums: d
     """
     keys = [*order, F.monotonically_increasing_id()]
     rows = rows.repartitionByRange(*group, *keys).withColumn("_range", F.spark_partition_id())
-    rows = saved(rows, "ranges")
+    # Written, so that a row stays in its range when a task is repeated.
+    rows = write_table(rows, run_folder(rows.sparkSession, "ranges"))
     upto = Window.partitionBy("_range", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     inside = rows.select("*", *(F.sum(value).over(upto).alias(name) for name, value in sums.items()))
     earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

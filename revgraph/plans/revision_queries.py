@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revgraph.functions import timestamps as TS
-from revgraph.operators import counts, revisions as RV
+from revgraph.operators import counts, history as HI, revisions as RV
 from revgraph.operators.graph import top_by
 from revgraph.session import run_folder
 from revgraph.sources.sinks import write_pairs, write_table
@@ -144,6 +144,21 @@ def outlink_count(raw: DataFrame, out: str) -> DataFrame:
     return result
 
 
+def link_history(raw: DataFrame, out: str) -> DataFrame:
+    """The periods in which each article linked to each title, as the table ``out/periods``.
+
+    Malformed records go to ``out/quarantine``; ``out/staged`` is the parsed
+    dump, no longer needed once the job is done.
+    """
+    staged = RV.stage_records(raw, f"{out}/staged", "title", "rev_id", "links")
+    write_table(RV.staged_quarantine(staged), f"{out}/quarantine")
+    return write_table(HI.link_periods(RV.staged_revisions(staged)), f"{out}/periods")
+
+
+def link_history_job(spark: SparkSession, base: str) -> DataFrame:
+    return link_history(raw_records(spark, base), run_folder(spark, "link-history"))
+
+
 # ---------------------------------------------------------------------------
 # Expected-result SQL (DuckDB, over the tables registered as views under their
 # names) stating what the queries above return.  The tests compare each query
@@ -314,3 +329,22 @@ SELECT CAST(row_number() OVER (ORDER BY n_revisions DESC, title ASC) AS INTEGER)
        title, n_revisions, n_revisions / (SELECT sum(n_revisions) FROM counts) AS share
 FROM counts ORDER BY n_revisions DESC, title ASC LIMIT 100"""
 )
+
+LINK_HISTORY_SQL = (
+    "WITH" + REVISIONS_CTE_SQL + r""",
+chosen AS (
+  SELECT title, rev_id, link_set, row_number() OVER (PARTITION BY title ORDER BY rev_id) AS number,
+         lead(rev_id) OVER (PARTITION BY title ORDER BY rev_id) AS next_rev_id
+  FROM (SELECT title, rev_id, max(link_set) AS link_set FROM revisions GROUP BY title, rev_id)
+),
+listed AS (
+  SELECT *, number - row_number() OVER (PARTITION BY title, link ORDER BY number) AS run
+  FROM (SELECT title, rev_id, next_rev_id, number, unnest(link_set) AS link FROM chosen)
+)
+SELECT title, link, min(rev_id) AS from_rev_id, arg_max(next_rev_id, number) AS to_rev_id, count(*) AS n_revisions
+FROM (SELECT * REPLACE (coalesce(next_rev_id, -9223372036854775808) AS next_rev_id) FROM listed)
+GROUP BY title, link, run"""
+)
+LINK_HISTORY_SQL = (
+    "SELECT * REPLACE (nullif(to_rev_id, -9223372036854775808) AS to_rev_id) FROM (" + LINK_HISTORY_SQL + ")"
+)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revgraph.operators import audit as AU
 from revgraph.operators.resume import resume_runs
 from revgraph.session import run_folder
 from revgraph.sources import state as ST
@@ -41,15 +42,9 @@ def state_text(lines: DataFrame, out: str) -> DataFrame:
 
     Returns the same lines as the table ``out/lines``.
     """
-    rows = ST.read_state_lines(lines)
-    ST.write_state_text(rows, f"{out}/text")
-    return write_table(
-        rows.select(
-            "run_id", "iteration", "title",
-            ST.state_line(F.col("title"), F.col("rank"), F.col("links")).alias("line"),
-        ),
-        f"{out}/lines",
-    )
+    table = write_table(ST.state_lines(ST.read_state_lines(lines)), f"{out}/lines")
+    ST.write_state_lines(table, f"{out}/text")
+    return table
 
 
 def snapshot_rank_mass(spark: SparkSession, base: str) -> DataFrame:
@@ -110,6 +105,29 @@ def rank_resume_job(spark: SparkSession, base: str) -> DataFrame:
     return write_table(rank_resume(snapshot_lines(spark, base), out), f"{out}/final")
 
 
+def step_lines(spark: SparkSession, base: str) -> DataFrame:
+    return load_table(spark, base, "rank_steps")
+
+
+def rank_audit(lines: DataFrame, out: str) -> DataFrame:
+    """Wrong, missing and unexpected titles of every saved step, as the table ``out/faults``.
+
+    Each snapshot is held against one step made from the snapshot before it.
+    The parsed state goes to ``out/state`` and lines that do not parse to
+    ``out/quarantine``.
+    """
+    return write_table(AU.step_faults(typed_state(lines, out)), f"{out}/faults")
+
+
+def rank_audit_job(spark: SparkSession, base: str) -> DataFrame:
+    return rank_audit(step_lines(spark, base), run_folder(spark, "rank-audit"))
+
+
+def rank_snapshot_diff(spark: SparkSession, base: str) -> DataFrame:
+    """Each title's change of rank from one saved snapshot of a run to the next one saved."""
+    return AU.snapshot_changes(ST.read_state_lines(step_lines(spark, base)))
+
+
 # ---------------------------------------------------------------------------
 # Expected-result SQL (DuckDB); the tests compare each query with its statement.
 
@@ -141,6 +159,42 @@ state_rows AS (
   QUALIFY row_number() OVER (PARTITION BY run_id, iteration, title ORDER BY line DESC) = 1
 )"""
 
+# The same over the runs that were saved after several steps.
+STEP_ROWS_CTE_SQL = STATE_ROWS_CTE_SQL.replace("FROM rank_snapshots", "FROM rank_steps")
+
+RANK_AUDIT_SQL = "WITH" + STEP_ROWS_CTE_SQL + r""",
+checked AS (
+  SELECT DISTINCT s.run_id, s.iteration FROM state_rows s
+  WHERE EXISTS (SELECT 1 FROM state_rows p WHERE p.run_id = s.run_id AND p.iteration = s.iteration - 1)
+),
+items AS (
+  SELECT run_id, iteration, unnest(links) AS title, rank / len(links) AS share FROM state_rows WHERE len(links) > 0
+),
+stepped AS (
+  SELECT run_id, iteration + 1 AS iteration, title, 0.15 + 0.85 * sum(share) AS expected
+  FROM (SELECT run_id, iteration, title, share FROM items
+        UNION ALL SELECT run_id, iteration, title, 0 FROM state_rows)
+  GROUP BY ALL
+)
+SELECT run_id, iteration, title, e.expected, s.rank AS saved
+FROM (SELECT * FROM stepped SEMI JOIN checked USING (run_id, iteration)) e
+FULL JOIN (SELECT * FROM state_rows SEMI JOIN checked USING (run_id, iteration)) s USING (run_id, iteration, title)
+WHERE e.expected IS NULL OR s.rank IS NULL OR abs(s.rank - e.expected) > 0.0001 * abs(e.expected)"""
+
+RANK_SNAPSHOT_DIFF_SQL = "WITH" + STEP_ROWS_CTE_SQL + r""",
+pairs AS (
+  SELECT run_id, iteration AS iteration_from,
+         lead(iteration) OVER (PARTITION BY run_id ORDER BY iteration) AS iteration_to
+  FROM (SELECT DISTINCT run_id, iteration FROM state_rows)
+),
+earlier AS (SELECT p.*, s.title, s.rank FROM pairs p JOIN state_rows s
+            ON s.run_id = p.run_id AND s.iteration = p.iteration_from WHERE iteration_to IS NOT NULL),
+later AS (SELECT p.*, s.title, s.rank FROM pairs p JOIN state_rows s
+          ON s.run_id = p.run_id AND s.iteration = p.iteration_to)
+SELECT run_id, iteration_from, iteration_to, title, e.rank AS rank_from, l.rank AS rank_to, l.rank - e.rank AS delta,
+       CASE WHEN e.rank IS NULL THEN 'appeared' WHEN l.rank IS NULL THEN 'vanished' ELSE 'kept' END AS change
+FROM earlier e FULL JOIN later l USING (run_id, iteration_from, iteration_to, title)"""
+
 READ_STATE_SQL = "WITH" + STATE_ROWS_CTE_SQL + "\nSELECT run_id, iteration, title, rank, links FROM state_rows"
 
 WRITE_STATE_TEXT_SQL = "WITH" + STATE_ROWS_CTE_SQL + r"""

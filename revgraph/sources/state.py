@@ -27,15 +27,15 @@ def state_path(out: str, iteration: int) -> str:
 
 
 def write_state(state: DataFrame, out: str, iteration: int) -> DataFrame:
-    """Save ``state(title, rank, links)`` after ``iteration`` steps and return it read back."""
+    """Save ``state(title, rank, links, ...)`` after ``iteration`` steps and return it read back."""
     path = state_path(out, iteration)
-    state.select("title", "rank", "links").write.mode("overwrite").parquet(path)
+    state.write.mode("overwrite").parquet(path)
     return state.sparkSession.read.parquet(path)
 
 
 def read_state(spark: SparkSession, out: str, iteration: int) -> DataFrame:
     """Load the state saved after ``iteration`` steps, to continue ranking from it."""
-    return spark.read.parquet(state_path(out, iteration))
+    return spark.read.parquet(state_path(out, iteration)).select("title", "rank", "links")
 
 
 def parse_state_line(line: Column) -> dict[str, Column]:
@@ -77,10 +77,8 @@ def read_state_lines(lines: DataFrame, keys: tuple[str, ...] = ("run_id", "itera
     twice, its binary-largest line wins.  Returns ``<keys>, title, rank, links``.
     """
     parsed = parse_state_lines(lines, keys).where("valid")
-    best = parsed.groupBy(*keys, "title").agg(F.max("line").alias("line"))
-    return parse_state_lines(best.select(*keys, "line"), keys).select(
-        *keys, "title", "rank", "links"
-    )
+    best = parsed.groupBy(*keys, "title").agg(F.max(F.struct("line", "rank", "links")).alias("best"))
+    return best.select(*keys, "title", "best.rank", "best.links")
 
 
 def invalid_state_lines(lines: DataFrame, keys: tuple[str, ...] = ("run_id", "iteration")) -> DataFrame:
@@ -117,9 +115,17 @@ def state_line(title: Column, rank: Column, links: Column) -> Column:
     return F.concat(title, F.lit("\t"), shortest_decimal(rank), tail)
 
 
-def write_state_text(state: DataFrame, out: str, keys: tuple[str, ...] = ("run_id", "iteration")) -> DataFrame:
-    """Write state rows as text, one folder per ``keys`` value; returns ``<keys>, title, line``."""
-    lines = state.select(*keys, "title", state_line(F.col("title"), F.col("rank"), F.col("links")).alias("line"))
+def state_lines(state: DataFrame, keys: tuple[str, ...] = ("run_id", "iteration")) -> DataFrame:
+    """``<keys>, title, line``: the text form of state rows."""
+    return state.select(*keys, "title", state_line(F.col("title"), F.col("rank"), F.col("links")).alias("line"))
+
+
+def write_state_lines(lines: DataFrame, out: str, keys: tuple[str, ...] = ("run_id", "iteration")) -> None:
+    """Write lines made by ``state_lines`` as text, one folder per ``keys`` value."""
     # A snapshot's lines meet before writing, so small ones take one file each.
     lines.select(*keys, "line").hint("rebalance", *keys).write.mode("overwrite").partitionBy(*keys).text(out)
-    return lines
+
+
+def write_state_text(state: DataFrame, out: str, keys: tuple[str, ...] = ("run_id", "iteration")) -> None:
+    """Write state rows as text, one folder per ``keys`` value."""
+    write_state_lines(state_lines(state, keys), out, keys)
