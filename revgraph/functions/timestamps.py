@@ -11,20 +11,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The only accepted shape of an instant.
-INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})\z"
-INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ssXXX"
-
-
-def parse_instant(text: Column) -> Column:
-    """A TIMESTAMP for valid instant text, NULL otherwise (never an error)."""
-    return F.when(
-        text.rlike(INSTANT_PATTERN), F.try_to_timestamp(text, F.lit(INSTANT_FORMAT))
-    )
+INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-5][0-9])\z"
+UTC_FORMAT = "yyyy-MM-dd'T'HH:mm:ssX"
 
 
 def epoch_millis(text: Column) -> Column:
-    """Milliseconds since 1970-01-01T00:00:00Z of the instant, offset subtracted."""
-    return F.unix_millis(parse_instant(text))
+    """Milliseconds since 1970-01-01T00:00:00Z of the instant, NULL for other text (never an error).
+
+    The offset, up to 99:59, is subtracted here: time zones in Spark end at 18:00.
+    """
+    local = F.try_to_timestamp(F.concat(F.substring(text, 1, 19), F.lit("Z")), F.lit(UTC_FORMAT))
+    number = lambda start, length: F.coalesce(F.substring(text, start, length).try_cast("long"), F.lit(0))
+    minutes = number(21, 2) * 60 + number(24, 2)
+    offset = F.when(F.substring(text, 20, 1) == "-", -minutes).otherwise(minutes)
+    return F.when(text.rlike(INSTANT_PATTERN), F.unix_millis(local) - offset * 60_000)
 
 
 def _two(c: Column) -> Column:

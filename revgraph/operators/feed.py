@@ -6,7 +6,7 @@ exactly, so ``event_id`` identifies a row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revgraph.functions import records as R
@@ -108,3 +108,18 @@ def dump_seed(latest: DataFrame) -> DataFrame:
         F.lit(None).cast("long").alias("received_ms"),
         F.lit(None).cast("long").alias("event_id"),
     )
+
+
+def current_terms(events: DataFrame) -> DataFrame:
+    """The events that were their title's newest for a time, and how long: adds ``valid_to_ms``.
+
+    ``events`` has ``title, event_id, rev_id, valid_from_ms``.  In order of
+    arrival an event takes over if its ``rev_id`` is at least the current one's.
+    One that doesn't never will, whatever arrives later, so merging the result
+    with new events gives the same as starting over with all of them.
+    """
+    arrival = Window.partitionBy("title").orderBy("valid_from_ms", "event_id")
+    before = F.max("rev_id").over(arrival.rowsBetween(Window.unboundedPreceding, -1))
+    newest = events.distinct().withColumn("_before", before)
+    newest = newest.where(F.col("_before").isNull() | (F.col("rev_id") >= F.col("_before"))).drop("_before")
+    return newest.withColumn("valid_to_ms", F.lead("valid_from_ms").over(arrival))

@@ -21,12 +21,13 @@ from pyspark.sql import functions as F
 
 from revgraph.functions import records as R
 
-def parse_records(raw: DataFrame, keep_record: bool = False) -> DataFrame:
+def parse_records(raw: DataFrame, keep_record: bool = False, page_id: bool = False) -> DataFrame:
     """Parse ``raw(dump_file, byte_offset, record)`` into typed columns.
 
     ``reason`` is NULL for a record that parses and names the first failed
     check otherwise (see ``revgraph.functions.records``).  Fields of a
     malformed record are NULL.  Links keep their repeats and order here.
+    ``page_id`` adds the page's number, NULL where it is not a 64-bit integer.
 
     The work is staged in projections that each compute a value once (the
     line split, the header split, the link line); Catalyst keeps such
@@ -74,6 +75,7 @@ def parse_records(raw: DataFrame, keep_record: bool = False) -> DataFrame:
         F.when(ok, R.date_of(ts_raw)).alias("rev_date"),
         F.when(ok, R.links_of(F.col("_line3"))).alias("links"),
         F.when(ok, R.token_count(F.col("_line3"))).alias("n_tokens"),
+        *([F.when(ok, R.parse_rev_id(F.get(header, 1))).alias("page_id")] if page_id else []),
         *keep,
     )
 
@@ -94,9 +96,9 @@ def valid_revisions(raw: DataFrame, *columns: str | Column) -> DataFrame:
 
     Columns: dump_file, byte_offset, title, rev_id, ts_raw, rev_date, links
     (repeats kept), n_tokens; or the first two and the ``columns`` named,
-    and then only these are shuffled.
+    ``page_id`` among the choices, and then only these are shuffled.
     """
-    parsed = parse_records(raw)
+    parsed = parse_records(raw, page_id="page_id" in columns)
     if columns:
         parsed = parsed.select("dump_file", "byte_offset", "reason", *columns)
     return distinct_records(parsed).where(F.col("reason").isNull()).drop("reason")
@@ -303,3 +305,20 @@ def dump_file_summary(raw: DataFrame) -> DataFrame:
             "n_bytes",
         )
     )
+
+
+def renamed_pages(revisions: DataFrame) -> DataFrame:
+    """The titles of every page whose revisions stand under several, from ``revisions(page_id, title, rev_id)``.
+
+    ``is_current`` marks the title of the page's largest ``rev_id``; of several
+    titles with that id the binary-largest one.
+    """
+    titles = revisions.where(F.col("page_id").isNotNull()).groupBy("page_id", "title").agg(
+        F.count(F.lit(1)).alias("n_revisions"), F.min("rev_id").alias("first_rev_id"), F.max("rev_id").alias("last_rev_id")
+    )
+    pages = titles.groupBy("page_id").agg(
+        F.count(F.lit(1)).alias("n_titles"), F.max(F.struct("last_rev_id", "title")).alias("last")
+    )
+    return titles.join(pages.where("n_titles > 1"), "page_id").select(
+        *titles.columns, (F.col("title") == F.col("last.title")).alias("is_current")
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from revgraph.operators import feed as FD
 from revgraph.operators import pagerank as PR
+from revgraph.operators import refresh as RF
 from revgraph.operators import revisions as RV
 from revgraph.plans import revision_queries as RQ
 from revgraph.plans.rank_queries import pagerank_steps_sql
@@ -19,6 +20,8 @@ from revgraph.sources.sinks import write_table
 from revgraph.sources.tables import load_table
 
 FEED_RANK_STEPS = 10
+# The largest share of itself by which a refreshed rank may be off.
+RANK_ERROR = 5e-5
 
 
 def rev_feed(spark: SparkSession, base: str) -> DataFrame:
@@ -83,6 +86,27 @@ def feed_graph_pagerank(spark: SparkSession, base: str) -> DataFrame:
     return PR.pagerank(current_revisions(spark, base), FEED_RANK_STEPS)
 
 
+def rank_refresh(latest: DataFrame, feed: DataFrame, out: str) -> DataFrame:
+    """Each title's rank before and after the feed's edits, with the saved ranks brought up to date.
+
+    ``out/ranks/0`` holds the settled ranks of the ``latest`` dump revisions and
+    ``out/ranks/1`` those after the edits, both with what the next refresh
+    needs; ``out/current`` holds the revisions before and after.
+    """
+    feed_upsert(latest, feed, out)
+    before, after = (latest.sparkSession.read.parquet(f"{out}/current/{k}").select("title", "links") for k in (0, 1))
+    old = write_table(RF.settled_ranks(before, RANK_ERROR), f"{out}/ranks/0")
+    new = write_table(RF.refreshed_ranks(old, before, after, RANK_ERROR), f"{out}/ranks/1")
+    return old.select("title", F.col("rank").alias("rank_before")).join(
+        new.select("title", F.col("rank").alias("rank_after")), "title", "full"
+    )
+
+
+def rank_refresh_job(spark: SparkSession, base: str) -> DataFrame:
+    latest = RV.latest_revisions(revisions(spark, base))
+    return rank_refresh(latest, rev_feed(spark, base), run_folder(spark, "rank-refresh"))
+
+
 # ---------------------------------------------------------------------------
 # Expected-result SQL (DuckDB); the tests compare each query with its statement.
 

@@ -159,6 +159,11 @@ def link_history_job(spark: SparkSession, base: str) -> DataFrame:
     return link_history(raw_records(spark, base), run_folder(spark, "link-history"))
 
 
+def renamed_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Pages whose revisions stand under several titles, by a move or a badly written header."""
+    return RV.renamed_pages(RV.valid_revisions(raw_records(spark, base), "page_id", "title", "rev_id"))
+
+
 # ---------------------------------------------------------------------------
 # Expected-result SQL (DuckDB, over the tables registered as views under their
 # names) stating what the queries above return.  The tests compare each query
@@ -282,7 +287,6 @@ SELECT l.title, e.rev_id AS first_rev_id, l.rev_id AS last_rev_id,
 FROM latest l JOIN earliest e USING (title)"""
 )
 
-# Offsets are accepted up to +-18:00, the range of a zone offset.
 INSTANT_CTE_SQL = r"""
 instants AS (
   SELECT *, CASE WHEN ok THEN local_ms - offset_ms END AS epoch_ms
@@ -291,12 +295,10 @@ instants AS (
       coalesce(regexp_full_match(ts_raw,
           '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})')
         AND local_ms IS NOT NULL
-        AND (substr(ts_raw, 20) = 'Z'
-             OR (off_h * 60 + off_m <= 18 * 60 AND off_m < 60)), false) AS ok
+        AND (substr(ts_raw, 20) = 'Z' OR off_m < 60), false) AS ok
     FROM (
       SELECT *,
         epoch_ms(TRY_STRPTIME(substr(ts_raw, 1, 19), '%Y-%m-%dT%H:%M:%S')) AS local_ms,
-        TRY_CAST(substr(ts_raw, 21, 2) AS BIGINT) AS off_h,
         TRY_CAST(substr(ts_raw, 24, 2) AS BIGINT) AS off_m,
         CASE WHEN substr(ts_raw, 20) = 'Z' THEN 0
              ELSE (CASE WHEN substr(ts_raw, 20, 1) = '-' THEN -1 ELSE 1 END)
@@ -348,3 +350,16 @@ GROUP BY title, link, run"""
 LINK_HISTORY_SQL = (
     "SELECT * REPLACE (nullif(to_rev_id, -9223372036854775808) AS to_rev_id) FROM (" + LINK_HISTORY_SQL + ")"
 )
+
+RENAMED_PAGES_SQL = (
+    "WITH" + REVISIONS_CTE_SQL + r""",
+titles AS (
+  SELECT TRY_CAST(h[2] AS BIGINT) AS page_id, p.title, count(*) AS n_revisions,
+         min(p.rev_id) AS first_rev_id, max(p.rev_id) AS last_rev_id
+  FROM parsed p JOIN checked c USING (dump_file, byte_offset)
+  WHERE regexp_full_match(h[2], '[+-]?[0-9]+') AND TRY_CAST(h[2] AS BIGINT) IS NOT NULL
+  GROUP BY ALL
+)
+SELECT *, row_number() OVER (PARTITION BY page_id ORDER BY last_rev_id DESC, title DESC) = 1 AS is_current
+FROM titles QUALIFY count(*) OVER (PARTITION BY page_id) > 1"""
+)

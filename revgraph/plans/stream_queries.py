@@ -77,6 +77,14 @@ def stream_pagerank_refresh(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def feed_hot_titles(spark: SparkSession, base: str) -> DataFrame:
+    return J.hot_titles(spark, _stream(spark, base, "rev_feed"), run_folder(spark, "feed-hot-titles"))
+
+
+def current_table_job(spark: SparkSession, base: str) -> DataFrame:
+    return J.current_table(spark, _stream(spark, base, "rev_feed"), run_folder(spark, "current-table"))
+
+
 # ---------------------------------------------------------------------------
 # Expected-result SQL (DuckDB) for the final state of the streaming jobs.
 
@@ -107,3 +115,27 @@ SELECT CAST(make_timestamp(CAST(floor(epoch_ms / 3600000) AS BIGINT) * 360000000
        count(*) AS n_edits, count(DISTINCT title) AS n_titles
 FROM instants WHERE ok GROUP BY 1"""
 )
+
+FEED_HOT_TITLES_SQL = (
+    "WITH " + _FEED_EVENTS_SQL + ",\ninstant_input AS (SELECT * FROM events)," + INSTANT_CTE_SQL
+    + r""",
+counts AS (
+  SELECT make_timestamp(CAST(floor(epoch_ms / 3600000) AS BIGINT) * 3600000000) AS window_start,
+         title, count(*) AS n_events
+  FROM instants WHERE ok GROUP BY ALL
+)
+SELECT window_start, CAST(row_number() OVER (PARTITION BY window_start ORDER BY n_events DESC, title) AS INTEGER) AS pos,
+       title, n_events, n_events / sum(n_events) OVER (PARTITION BY window_start) AS share
+FROM counts QUALIFY pos <= 10"""
+)
+
+CURRENT_TABLE_SQL = "WITH " + _FEED_EVENTS_SQL + r""",
+newest AS (
+  SELECT title, event_id, rev_id, received_ms,
+         max(rev_id) OVER (PARTITION BY title ORDER BY received_ms, event_id
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+  FROM events QUALIFY before IS NULL OR rev_id >= before
+)
+SELECT title, event_id, rev_id, received_ms AS valid_from_ms,
+       lead(received_ms) OVER (PARTITION BY title ORDER BY received_ms, event_id) AS valid_to_ms
+FROM newest"""

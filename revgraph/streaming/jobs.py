@@ -13,7 +13,7 @@ words); on a cluster, use the RocksDB state store provider for it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revgraph.functions import timestamps as TS
@@ -22,7 +22,7 @@ from revgraph.operators import feed as FD
 from revgraph.operators import pagerank as PR
 from revgraph.operators import revisions as RV
 from revgraph.session import path_exists
-from revgraph.streaming.runner import all_rows, changelog_sink, latest_rows, run_available
+from revgraph.streaming.runner import all_rows, changelog_sink, latest_rows, newest_version, run_available
 from revgraph.sources.sinks import write_table
 
 HOUR = 3600
@@ -118,22 +118,37 @@ def hour_start(epoch_ms) -> F.Column:
     return F.to_timestamp_ntz(TS.format_epoch_seconds(seconds, ""), F.lit("yyyy-MM-dd'T'HH:mm:ss"))
 
 
-def edits_per_hour(spark: SparkSession, feed_stream: DataFrame, out: str) -> DataFrame:
-    """Edits and distinct titles per UTC hour of event time; late events join their own hour."""
+def hourly_title_counts(spark: SparkSession, feed_stream: DataFrame, out: str) -> DataFrame:
+    """``window_start, title, n``: events per UTC hour of event time and title; late events join their own hour."""
     timed = FD.normalize_timestamps(deduplicated_feed(feed_stream)).where("ts_valid")
     agg = timed.groupBy(hour_start(F.col("epoch_ms")).alias("window_start"), "title").agg(
         F.count(F.lit(1)).alias("n")
     )
     run_available(changelog_sink(agg, f"{out}/table"), f"{out}/checkpoint")
-    per_title = latest_rows(
+    return latest_rows(
         spark, f"{out}/table", ["window_start", "title"],
         "window_start timestamp_ntz, title string, n bigint",
     )
-    return per_title.groupBy("window_start").agg(
+
+
+def edits_per_hour(spark: SparkSession, feed_stream: DataFrame, out: str) -> DataFrame:
+    """Edits and distinct titles per UTC hour of event time; late events join their own hour."""
+    return hourly_title_counts(spark, feed_stream, out).groupBy("window_start").agg(
         F.sum("n").cast("long").alias("n_edits"), F.count(F.lit(1)).alias("n_titles")
     )
 
 
+def hot_titles(spark: SparkSession, feed_stream: DataFrame, out: str, k: int = 10) -> DataFrame:
+    """The ``k`` titles with the most events in each UTC hour, ties by title, and their share of the hour's events."""
+    counts = hourly_title_counts(spark, feed_stream, out)
+    totals = counts.groupBy("window_start").agg(F.sum("n").alias("total"))
+    by_count = Window.partitionBy("window_start").orderBy(F.col("n").desc(), "title")
+    top = counts.withColumn("pos", F.row_number().over(by_count)).where(F.col("pos") <= k)
+    return top.join(totals, "window_start").select(
+        "window_start", "pos", "title", F.col("n").alias("n_events"), (F.col("n") / F.col("total")).alias("share")
+    )
+
+
 def edits_per_hour_watermarked(
     spark: SparkSession, feed_stream: DataFrame, out: str, lateness: str = "2 hours"
 ) -> DataFrame:
@@ -200,6 +215,31 @@ def ingest_records(spark: SparkSession, records_stream: DataFrame, out: str) ->
     return all_rows(spark, f"{out}/revisions", INGEST_SCHEMA)
 
 
+TERMS_SCHEMA = "title string, event_id bigint, rev_id bigint, valid_from_ms bigint, valid_to_ms bigint"
+
+
+def current_table(spark: SparkSession, feed_stream: DataFrame, out: str) -> DataFrame:
+    """Keep a table of each title's newest revision, and of the time every one of them was the newest.
+
+    Each batch is merged into the last version and written as a new one:
+    ``out/terms/v=<n>`` has one row per event that was current for a time, and
+    ``out/current/v=<n>`` one row per title.  Readers open the newest finished
+    version (``newest_version``), so they see no half-written one and read no
+    old batches.  A repeated batch writes the same version again.  Returns the terms.
+    """
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        events = batch.select("title", "event_id", "rev_id", F.col("received_ms").alias("valid_from_ms"))
+        if batch_id:
+            terms = batch.sparkSession.read.parquet(f"{out}/terms/v={batch_id - 1}")
+            events = events.unionByName(terms.select(events.columns))
+        terms = write_table(FD.current_terms(events), f"{out}/terms/v={batch_id}")
+        newest = terms.where("valid_to_ms is null").drop("valid_to_ms")
+        newest.write.mode("overwrite").parquet(f"{out}/current/v={batch_id}")
+
+    run_available(feed_stream.writeStream.outputMode("append").foreachBatch(merge), f"{out}/checkpoint")
+    return newest_version(spark, f"{out}/terms", TERMS_SCHEMA)
+
+
 CURRENT_SCHEMA = (
     "title string, rev_id bigint, links array<string>, source string, priority int, "
     "received_ms bigint, event_id bigint"

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from revgraph.session import path_exists
+from revgraph.session import matching_paths, path_exists
 
 
 def file_stream(
@@ -74,3 +74,12 @@ def all_rows(spark: SparkSession, out: str, schema: str) -> DataFrame:
     if rows is None:
         return spark.createDataFrame([], schema)
     return rows.drop("batch")
+
+
+def newest_version(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table in ``path/v=<n>`` with the largest ``n`` that was written to its end."""
+    finished = matching_paths(spark, f"{path}/v=*/_SUCCESS")
+    versions = [int(place.split("/")[-2].removeprefix("v=")) for place in finished]
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/v={max(versions)}")
