@@ -124,8 +124,26 @@ class _WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        # Words that differ in case only, or in a mark behind them, are encoded
+        # once, if the tokenizer drops case and cuts such marks off.
+        normal = lambda text: self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
+        pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str if self.tokenizer.pre_tokenizer else lambda text: []
+        self.ignores_case = normal("AZ") == normal("az")
+        cut_off = [mark for mark in ",.:;!?" if [piece for piece, _ in pieces(normal("ab" + mark))] == [normal("ab"), mark]]
+        self.marks = {mark: self._ids(mark) for mark in cut_off}
+
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _base(self, word: str) -> tuple[str, bytes]:
+        """The word to encode for ``word``, and the ids that follow it."""
+        mark = self.marks.get(word[-1:], b"")
+        if mark and word[:-1].isalpha():
+            word = word[:-1]
+        else:
+            mark = b""
+        return (word.lower() if self.ignores_case and word.isascii() and word.isalpha() else word), mark
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         split = [text.replace("\n", " ").replace("\t", " ").split(" ") for text in texts]
@@ -133,9 +151,13 @@ class _WordEncoder:
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known.clear()
             new = list(dict.fromkeys(itertools.chain.from_iterable(split)))
-        for start in range(0, len(new), 1000):
-            self._learn(new[start : start + 1000])
         known = self.known
+        bases = [self._base(w) for w in new]
+        unknown = [w for w in dict.fromkeys(base for base, _ in bases) if w not in known]
+        for start in range(0, len(unknown), 100):
+            self._learn(unknown[start : start + 100])
+        for word, (base, mark) in zip(new, bases):
+            known[word] = known[base] + mark
         return [np.frombuffer(b"".join([known[w] for w in words]), "<u4") for words in split]
 
     def _learn(self, words: list[str]) -> None:

@@ -11,7 +11,7 @@ from revgraph.llm.token_files import TokenFile, packed, read_token_files, unpack
 
 TEXTS = [
     "Hello world, it's 12 o'clock!", "", None, " \n\t ", "é ́x a b", "tab\tnew\nline\r\nend\x0bv\x0cf",
-    "<|endoftext|> is text", "\x1c\x1d odd", "ÀÉ 漢字 🙂🙂 don't", "word " * 70_000, "same", "same",
+    "<|endoftext|> is a token, also in<|startoftext|>side.", "Word word, WORD. word; Straße. ΑΣ. ΑΣ ÉTÉ, x., 'll. it's,", "\x1c\x1d odd", "ÀÉ 漢字 🙂🙂 don't", "word " * 70_000, "same", "same",
 ]
 
 
@@ -27,7 +27,6 @@ def test_packing_round_trip(bits):
 def test_files_hold_every_text(spark, tmp_path, shard_ids):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     rows = [(3 * k if k != 4 else None, t) for k, t in enumerate(TEXTS)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     files = write_token_files(docs, path, str(tmp_path), 1, shard_ids)
