@@ -103,10 +103,20 @@ def fit_grades(
         rows += np.bincount(part, minlength=size)
         off += np.bincount(part, np.repeat((grades - grades.mean())[start : start + 1000], np.diff(bounds)), size)
     common = (rows >= LEAST_DOCS) & (np.abs(off) > LEAST_DEVIATION * np.sqrt(rows) * grades.std())
-    chosen = common[features]
-    row = np.repeat(np.arange(n, dtype=np.int32), np.diff(first))[chosen]
-    column = features[chosen]
-    used, column = np.unique(column, return_inverse=True)
+    used = np.flatnonzero(common)
+    number = np.full(size, -1, np.int32)
+    number[used] = np.arange(len(used))
+    # Texts are gone through in parts, so that each step needs little memory beside the features.
+    parts = []
+    for start in range(0, n, 1000):
+        bounds = first[start : start + 1001]
+        column = number[features[bounds[0] : bounds[-1]]]
+        row = np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))[column >= 0]
+        parts.append((slice(start, start + len(bounds) - 1), row, column[column >= 0]))
+
+    def scores(weights: np.ndarray) -> np.ndarray:
+        return np.concatenate([np.bincount(row, weights[column], minlength=own.stop - own.start) for own, row, column in parts])
+
     above = grades[:, None] > np.arange(top)
     start = np.log((above.sum(axis=0) + 1) / (n - above.sum(axis=0) + 1))
     # Thresholds stay in order as a first one and positive gaps, held as logs.
@@ -115,7 +125,7 @@ def fit_grades(
     moment, spread = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, steps + 1):
         weights, cut = values[: len(used)], np.cumsum(np.append(values[len(used) : len(used) + 1], np.exp(values[len(used) + 1 :])))
-        score = np.bincount(row, weights[column], minlength=n)
+        score = scores(weights)
         # Chance of exactly the given grade: a difference of two neighbouring tails.
         tail = np.column_stack([np.ones(n), 1 / (1 + np.exp(np.clip(cut - score[:, None], -50, 50))), np.zeros(n)])
         upper, lower = tail[np.arange(n), grades], tail[np.arange(n), grades + 1]
@@ -125,9 +135,12 @@ def fit_grades(
         np.add.at(by_cut, grades, by_upper)
         np.add.at(by_cut, grades + 1, -by_lower)
         by_cut = by_cut[1 : top + 1]
+        by_weight = np.zeros(len(used))
+        for own, row, column in parts:
+            by_weight += np.bincount(column, (by_upper - by_lower)[own][row], minlength=len(used))
         slope = np.concatenate(
             (
-                -np.bincount(column, (by_upper - by_lower)[row], minlength=len(used)) / n + penalty * weights,
+                -by_weight / n + penalty * weights,
                 [by_cut.sum() / n],
                 [by_cut[k:].sum() / n * np.exp(values[len(used) + k]) for k in range(1, top)],
             )
@@ -139,7 +152,7 @@ def fit_grades(
     full[used] = values[: len(used)]
     cut = np.cumsum(np.append(values[len(used) : len(used) + 1], np.exp(values[len(used) + 1 :])))
     model = GradeModel(full, cut)
-    best = model.tails(np.bincount(row, full[used][column], minlength=n))[grades == top, -1]
+    best = model.tails(scores(full[used]))[grades == top, -1]
     model.least_chance = float(np.clip(np.quantile(best, LOST_SHARE), 0.5, 0.9))
     return model
 
