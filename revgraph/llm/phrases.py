@@ -32,6 +32,8 @@ FILTER_BITS = 1 << 27
 HOT_SHARE = 0.002
 STRIPE_PARTS = 16
 ROW_ENTRIES = 300
+# The more text makes its stripes together, the fewer there are to merge.
+STRIPE_BYTES = 5 << 20
 SALTS = 16
 NO_LANG = "und"
 
@@ -44,7 +46,7 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 
-_STRIPES = "lang string, prefix string, hash long, part int, words string, counts array<int>"
+_STRIPES = "lang string, prefix string, part int, words string, counts array<int>"
 _COUNTS = "lang string, phrase string, hash long, n long"
 
 
@@ -105,12 +107,11 @@ def _slice_stripes(
         [
             langs.dictionary.take(pa.array(lang[heads])).cast(pa.string()),
             pc.binary_join_element_wise(*said, " ") if said else pa.array([""] * len(rows), pa.string()),
-            pa.array(hashes[heads].view(np.int64)),
             pa.array(part[rows]),
             pc.binary_join(pa.ListArray.from_arrays(cuts, vocabulary.take(pa.array(following[order])).cast(pa.string())), " "),
             pa.ListArray.from_arrays(cuts, pa.array(counts[order].astype(np.int32))),
         ],
-        names=["lang", "prefix", "hash", "part", "words", "counts"],
+        names=["lang", "prefix", "part", "words", "counts"],
     )
 
 
@@ -145,9 +146,12 @@ def _merge_stripes(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa
         often = pc.greater_equal(sums.column("counts"), least)
         sums, heads = sums.filter(often), heads.take(at.filter(often))
         word = sums.column("words").combine_chunks()
-        before = heads.column("hash").to_numpy().view(np.uint64)
-        hashes = _joined(before, string_hashes(word)).view(np.int64)
         phrase = pc.utf8_ltrim(pc.binary_join_element_wise(heads.column("prefix").combine_chunks(), word, " "), " ")
+        hashes = string_hashes(heads.column("lang").combine_chunks())
+        said = pc.split_pattern(phrase, " ")
+        for k in range(len(said[0]) if len(said) else 0):
+            hashes = _joined(hashes, string_hashes(pc.list_element(said, k)))
+        hashes = hashes.view(np.int64)
         return pa.record_batch(
             [
                 pa.concat_arrays([heads.column("lang").combine_chunks(), whole.column("lang").combine_chunks()]),
@@ -163,7 +167,7 @@ def _merge_stripes(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa
         if batch.num_rows == 0:
             continue
         stripes = pa.Table.from_batches([batch])
-        stripes = stripes.set_column(5, "counts", stripes.column("counts").cast(pa.list_(pa.int64())))
+        stripes = stripes.set_column(4, "counts", stripes.column("counts").cast(pa.list_(pa.int64())))
         if kept is not None:
             stripes = pa.concat_tables([kept, stripes])
         sums, starts = _merged(stripes)
@@ -213,7 +217,7 @@ def frequent_phrases(docs: DataFrame, length: int, least: int, shorter: DataFram
         frequent = None if bits is None else np.frombuffer(bits.value, np.uint8)
         for batch in batches:
             langs = batch.column("lang")
-            for row, data, offsets in text_slices(batch.column("text")):
+            for row, data, offsets in text_slices(batch.column("text"), STRIPE_BYTES):
                 yield _slice_stripes(langs.slice(row, len(offsets) - 1), data, offsets, length, frequent, hot, parts)
 
     made = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANG)).alias("lang"), "text")

@@ -2,7 +2,7 @@
 
 A column's texts lie one after another in a single byte buffer, so words are
 found and hashed for all texts of a slice at once.  Texts are taken whole;
-slices are cut between texts, at about ``SLICE_BYTES`` of text each.
+slices are cut between texts, at about ``SLICE_BYTES`` of text each if not told otherwise.
 """
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """``(first row, bytes, offsets)`` of consecutive slices; a NULL counts as empty text."""
     texts = column.fill_null("").cast(pa.large_string())
     n = len(texts)
@@ -53,7 +53,7 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
     data = np.frombuffer(buffer, np.uint8) if buffer is not None else np.zeros(0, np.uint8)
     row = 0
     while row < n:
-        end = int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, "right")) - 1
+        end = int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1
         end = min(max(end, row + 1), n, row + 65_535)
         yield row, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
         row = end
