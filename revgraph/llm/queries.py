@@ -89,7 +89,9 @@ def linked_vectors(spark: SparkSession, base: str) -> DataFrame:
 def archived_page_records(spark: SparkSession, base: str) -> DataFrame:
     """Every page's record as read back from the archives that the capture index lists."""
     _, directory = archived_pages(load_table(spark, base, "pages"))
-    placed = captures_by_index(directory).repartition("file").sortWithinPartitions("file", "start")
+    # A number keeps Spark from merging tasks: index rows are small, the archives behind them are not.
+    tasks = spark.sparkContext.defaultParallelism
+    placed = captures_by_index(directory).repartition(tasks, "file").sortWithinPartitions("file", "start")
     return read_archives(placed)
 
 
