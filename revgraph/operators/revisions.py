@@ -98,7 +98,7 @@ def valid_revisions(raw: DataFrame, *columns: str | Column) -> DataFrame:
     (repeats kept), n_tokens; or the first two and the ``columns`` named,
     ``page_id`` among the choices, and then only these are shuffled.
     """
-    parsed = parse_records(raw, page_id="page_id" in columns)
+    parsed = parse_records(raw, page_id=any(isinstance(c, str) and c == "page_id" for c in columns))
     if columns:
         parsed = parsed.select("dump_file", "byte_offset", "reason", *columns)
     return distinct_records(parsed).where(F.col("reason").isNull()).drop("reason")
