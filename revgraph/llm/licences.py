@@ -27,64 +27,80 @@ SAMPLE_CHARS = 1_000
 LEAST_SHARE = 0.6
 LEAST_FREE = 0.3
 
-#: Common wordings of licence notices, by SPDX-like family.
-NOTICES = {
+#: Licences by family, as SPDX writes them, up to the part that tells versions of a family apart.
+SPDX_IDS = {
+    "Apache": ["Apache-2.0"],
+    "MIT": ["MIT"],
+    "BSD": ["BSD-2-Clause", "BSD-3-Clause"],
+    "GPL": ["GPL-2.0", "GPL-3.0"],
+    "LGPL": ["LGPL-2.0", "LGPL-2.1", "LGPL-3.0"],
+    "AGPL": ["AGPL-3.0"],
+    "MPL": ["MPL-1.1", "MPL-2.0"],
+    "CC-BY": ["CC-BY-2.0", "CC-BY-2.5", "CC-BY-3.0", "CC-BY-4.0"],
+    "CC-BY-SA": ["CC-BY-SA-2.0", "CC-BY-SA-2.5", "CC-BY-SA-3.0", "CC-BY-SA-4.0"],
+    "CC-BY-NC": ["CC-BY-NC-2.0", "CC-BY-NC-2.5", "CC-BY-NC-3.0", "CC-BY-NC-4.0"],
+    "CC0": ["CC0-1.0"],
+}
+
+#: Common wordings of licence notices by family; the words in brackets name the licence.
+WORDINGS = {
     "Apache": [
-        "Licensed under the Apache License, Version 2.0",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License",
+        "Licensed under the [Apache License], Version 2.0",
+        "Licensed under the [Apache License], Version 2.0 (the \"License\"); you may not use this file except in compliance with the License",
         "distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied",
-        "SPDX-License-Identifier: Apache-2.0",
     ],
     "MIT": [
-        "Released under the MIT License",
-        "This project is licensed under the MIT License",
+        "Released under the [MIT License]",
+        "This project is licensed under the [MIT License]",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
-        "SPDX-License-Identifier: MIT",
     ],
     "BSD": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-        "Use of this source code is governed by a BSD-style license",
-        "Released under the BSD License",
-        "SPDX-License-Identifier: BSD-3-Clause",
+        "Use of this source code is governed by a [BSD-style] license",
+        "Released under the [BSD License]",
     ],
     "GPL": [
-        "This work is licensed under the GNU General Public License, version 3",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
-        "SPDX-License-Identifier: GPL-3.0-or-later",
+        "This work is licensed under the [GNU General Public License], version 3",
+        "Licensed under the [GNU General Public License]",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the [GNU General Public License] as published by the Free Software Foundation",
     ],
     "LGPL": [
-        "Licensed under the GNU Lesser General Public License",
-        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
-        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
-        "SPDX-License-Identifier: LGPL-2.1-only",
+        "Licensed under the [GNU Lesser General Public License]",
+        "under the terms of the [GNU Lesser General Public License] as published by the Free Software Foundation",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the [GNU Lesser General Public License] as published by the Free Software Foundation",
     ],
     "AGPL": [
-        "Licensed under the GNU Affero General Public License",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
-        "SPDX-License-Identifier: AGPL-3.0-only",
+        "Licensed under the [GNU Affero General Public License]",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the [GNU Affero General Public License] as published by the Free Software Foundation",
     ],
     "MPL": [
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-        "SPDX-License-Identifier: MPL-2.0",
+        "This Source Code Form is subject to the terms of the [Mozilla Public License], v. 2.0",
     ],
     "CC-BY": [
-        "Licensed under CC BY 4.0",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License",
+        "This work is licensed under a Creative Commons [Attribution 4.0] International License",
     ],
     "CC-BY-SA": [
-        "Licensed under CC BY-SA 4.0",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+        "This work is licensed under a Creative Commons [Attribution-ShareAlike 4.0] International License",
     ],
     "CC-BY-NC": [
-        "Licensed under CC BY-NC 4.0",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+        "This work is licensed under a Creative Commons [Attribution-NonCommercial 4.0] International License",
     ],
     "CC0": [
         "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work",
-        "Released under CC0 1.0 Universal public domain dedication",
+        "Released under [CC0 1.0] Universal public domain dedication",
     ],
 }
 
+NOTICES = {
+    family: wordings
+    + [
+        f"{lead} {spdx}]"
+        for spdx in SPDX_IDS[family]
+        for lead in ("Licensed [under", "[License:", "SPDX-License-[Identifier:")
+    ]
+    for family, wordings in WORDINGS.items()
+}
+
 _WORDS = np.zeros(256, bool)
 _WORDS[48:58] = _WORDS[65:91] = _WORDS[97:123] = _WORDS[128:] = True
 _NEWLINE = 10
@@ -117,20 +133,31 @@ def _grams_of(texts: list[str]) -> list[np.ndarray]:
     return found
 
 
+def _naming_pairs(notice: str, pairs: np.ndarray) -> np.ndarray:
+    """Those of a notice's ``pairs`` that lie within its brackets."""
+    before, _, name = notice.partition("[")
+    start, length = (len(re.findall(r"[^\W_]+", part)) for part in (before, name.partition("]")[0]))
+    return pairs[start + 1 : start + length]
+
+
 @dataclass
 class LicenceModel:
-    """Class 0 is unknown, class ``k`` the family ``families[k - 1]``."""
+    """Class 0 is unknown, class ``k`` the family ``families[k - 1]``.
+
+    Each notice is its family's class, its word pairs and those of them that
+    name the licence.
+    """
 
     families: list[str]
     weights: np.ndarray
     bias: np.ndarray
-    notices: list[tuple[int, np.ndarray]]
+    notices: list[tuple[int, np.ndarray, np.ndarray]]
     known: np.ndarray
     least_chance: float = 0.5
     members: list[np.ndarray] = field(default_factory=list)
 
     def __post_init__(self) -> None:
-        self.members = [np.isin(self.known, pairs) for _, pairs in self.notices]
+        self.members = [np.isin(self.known, pairs) for _, pairs, _ in self.notices]
 
     def chances(self, grams: np.ndarray) -> np.ndarray:
         """Each class's chance for one passage."""
@@ -142,13 +169,14 @@ class LicenceModel:
     def passages(self, grams: np.ndarray, first: np.ndarray) -> list[tuple[int, int, int, np.ndarray]]:
         """``(missing - held, length, family, words)`` of every passage that holds ``LEAST_SHARE`` of a notice's pairs.
 
-        ``words`` are the places of the pairs held.  A passage lies in one
-        text and is at most half as long again as the notice, and a few words.
+        ``words`` are the places of the pairs held, all that name the licence
+        among them.  A passage lies in one text and is at most half as long
+        again as the notice, and a few words.
         """
         at = np.minimum(np.searchsorted(self.known, grams[:, 1]), len(self.known) - 1)
         hits = np.flatnonzero(self.known[at] == grams[:, 1])
         found = []
-        for (family, _), member in zip(self.notices, self.members):
+        for (family, _, naming), member in zip(self.notices, self.members):
             size = int(member.sum())
             place = hits[member[at[hits]]]
             kind = at[place]
@@ -156,7 +184,7 @@ class LicenceModel:
             end = np.searchsorted(place, np.minimum(place + size + size // 2 + 4, text_end))
             for i in np.flatnonzero(end - np.arange(len(place)) >= LEAST_SHARE * size):
                 held = place[i + np.unique(kind[i : end[i]], return_index=True)[1]]
-                if len(held) >= LEAST_SHARE * size:
+                if len(held) >= LEAST_SHARE * size and np.isin(naming, grams[held, 1]).all():
                     found.append((size - 2 * len(held), int(held.max() - held.min()), family, held))
         return found
 
@@ -183,8 +211,12 @@ def fitted_licences(others: list[str], seed: int = 0) -> LicenceModel:
     """Train on ``NOTICES`` against ``others``, paragraphs taken to state no licence; half of them calibrate."""
     draw = np.random.default_rng(seed)
     families = list(NOTICES)
-    notices = [(k + 1, g[1:, 1]) for k, f in enumerate(families) for g in _grams_of(NOTICES[f])]
-    known = np.unique(np.concatenate([g for _, g in notices]))
+    notices = [
+        (k + 1, g[1:, 1], _naming_pairs(notice, g[:, 1]))
+        for k, f in enumerate(families)
+        for notice, g in zip(NOTICES[f], _grams_of(NOTICES[f]))
+    ]
+    known = np.unique(np.concatenate([pairs for _, pairs, _ in notices]))
     # A paragraph that holds a notice's wording says nothing about the unknown class.
     background = [g for g in _grams_of(others) if len(g) and np.isin(g[:, 1], known).mean() < 0.3]
     rows, classes = background[::2], [0] * len(background[::2])

@@ -1,6 +1,6 @@
 """Licence families on made-up documents that state them, or nearly."""
 
-from revgraph.llm.licences import NOTICES, fitted_licences, stated_licences, trained_licences
+from revgraph.llm.licences import NOTICES, SPDX_IDS, fitted_licences, stated_licences, trained_licences
 
 FILLER = "the of and to in that was with for on as by at from this have are not but had".split()
 PLAIN = [" ".join(FILLER[(k * i) % 20] for i in range(1, 30)) + "." for k in range(300)]
@@ -65,3 +65,32 @@ def test_several_licences_without_line_breaks(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: r.licences for r in stated_licences(docs, fitted_licences(PLAIN)).collect()}
     assert got == {0: ["Apache", "MIT"], 1: ["BSD", "CC-BY-SA"], 2: ["CC-BY-NC"]}
+
+
+def found(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.licences for r in stated_licences(docs, fitted_licences(PLAIN)).collect()}
+    return [got[k] for k in range(len(texts))]
+
+
+def test_short_notices_name_their_own_licence(spark):
+    texts = {
+        "SPDX-License-Identifier: GPL-2.0-only": "GPL",
+        "SPDX-License-Identifier: LGPL-3.0-or-later": "LGPL",
+        "Licensed under the GNU General Public License": "GPL",
+        "License: MIT": "MIT",
+        "Licensed under CC BY 3.0": "CC-BY",
+    }
+    texts |= {f"# SPDX-License-Identifier: {spdx}": family for family, ids in SPDX_IDS.items() for spdx in ids}
+    assert found(spark, texts) == [[family] for family in texts.values()]
+
+
+def test_other_licences_stay_unknown(spark):
+    others = ["EPL-2.0", "ISC", "EUPL-1.2", "Artistic-2.0", "CDDL-1.0", "CC-BY-ND-4.0", "CC-BY-NC-SA-4.0", "Unlicense"]
+    texts = [f"SPDX-License-Identifier: {spdx}" for spdx in others] + [
+        "Licensed under CC BY-ND 4.0",
+        "Licensed under the Eclipse Public License, version 2.0",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License",
+        "Permission is granted to copy this document under the terms of the GNU Free Documentation License",
+    ]
+    assert found(spark, texts) == [[]] * len(texts)
