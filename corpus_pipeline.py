@@ -22,10 +22,22 @@ from revgraph.llm.token_files import token_file_digest
 from revgraph.sources.tables import load_table
 
 
+def _plainly_named(docs: DataFrame) -> DataFrame:
+    """``docs`` with its further columns numbered, so that none has the name of one that an operator adds."""
+    known = ("doc_id", "text", "source")
+    return docs.toDF(*(c if c in known else f"further_{i}" for i, c in enumerate(docs.columns)))
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents that the grading model, fitted on ``labels``, does not reject."""
+    """Documents that the grading model, fitted on ``labels``, does not reject.
+
+    A NULL or empty text is judged by its few features, mostly none.  Without
+    labels every document stays.
+    """
     model = trained_grades(docs, load_table(spark, base, "labels"))
-    return graded_documents(docs, model, carry=docs.columns).where("keep").select(*docs.columns)
+    plain = _plainly_named(docs)
+    kept = graded_documents(plain, model, carry=plain.columns).where("keep")
+    return kept.select(*plain.columns).toDF(*docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -42,15 +54,24 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataF
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents that hold no ten consecutive words of a ``benchmark`` item, nor a whole shorter item."""
-    found = benchmark_overlap(docs, load_table(spark, base, "benchmark"), carry=docs.columns)
-    return found.where("n_hit = 0").select(*docs.columns)
+    """Documents that hold no ten consecutive words of a ``benchmark`` item, nor a whole shorter item.
+
+    Documents without words stay, and so do all if ``benchmark`` is empty.
+    """
+    plain = _plainly_named(docs)
+    found = benchmark_overlap(plain, load_table(spark, base, "benchmark"), carry=plain.columns)
+    return found.where("n_hit = 0").select(*plain.columns).toDF(*docs.columns)
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents as often as the weighted mix of their sources takes them."""
-    mixed = mixed_sources(docs).where("mix.copies > 0")
-    return mixed.withColumn("mix", F.explode(F.sequence(F.lit(1), "mix.copies"))).select(*docs.columns)
+    """Documents as often as the weighted mix of their sources takes them.
+
+    Documents without words are drawn like others; a NULL source is one of its own.
+    """
+    plain = _plainly_named(docs)
+    mixed = mixed_sources(plain).where("mix.copies > 0")
+    repeated = mixed.withColumn("mix", F.explode(F.sequence(F.lit(1), "mix.copies")))
+    return repeated.select(*plain.columns).toDF(*docs.columns)
 
 
 def token_files(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
