@@ -34,6 +34,12 @@ def word_counts(lines: DataFrame, col: str = "line_text") -> DataFrame:
     )
 
 
+def title_word_counts(lines: DataFrame) -> DataFrame:
+    """``word, title, n``: how often each article's lines hold each word, empty ones left out."""
+    words = lines.select(F.explode(line_words(F.col("line_text"))).alias("word"), "title")
+    return words.where("word <> ''").groupBy("word", "title").agg(F.count(F.lit(1)).alias("n"))
+
+
 def text_word_counts(docs: DataFrame, col: str = "text") -> DataFrame:
     """``word, n`` over multi-line texts; a NULL text has no lines."""
     lines = docs.select(F.explode(F.split(F.col(col), "\n")).alias("line"))

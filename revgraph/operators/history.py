@@ -50,3 +50,57 @@ def link_periods(revisions: DataFrame) -> DataFrame:
         (F.lead("number").over(in_order) - F.col("number")).alias("n_revisions"),
     )
     return closed.where("starts").drop("starts")
+
+
+def undone_revisions(revisions: DataFrame) -> DataFrame:
+    """``title, rev_id, restored_rev_id, n_undone``: revisions that bring back an earlier set of links.
+
+    ``restored_rev_id`` is the latest earlier revision with the same set and
+    ``n_undone`` the number of revisions between the two.  Only the first and
+    the last revision of a run with one set are held against other runs, so an
+    article that is often edited without a change of links moves few rows.
+    """
+    links = F.sha2(F.to_json("link_set"), 256)
+    now = numbered_revisions(revisions).select("title", "number", "rev_id", links.alias("links"))
+    before = now.select(
+        "title", (F.col("number") + 1).alias("number"), F.col("rev_id").alias("last_rev_id"), F.col("links").alias("last_links")
+    )
+    changes = now.join(before, ["title", "number"]).where("links <> last_links")
+    ends = changes.select("title", F.inline(F.array(
+        F.struct(F.col("last_links").alias("links"), (F.col("number") - 1).alias("number"), F.col("last_rev_id").alias("rev_id"), F.lit(False).alias("starts")),
+        F.struct("links", "number", "rev_id", F.lit(True).alias("starts")),
+    )))
+    # A run of one revision starts and ends with it; its start comes first.
+    in_order = Window.partitionBy("title", "links").orderBy("number", F.col("starts").desc())
+    found = ends.select(
+        "title", "rev_id", "starts",
+        F.lag("rev_id").over(in_order).alias("restored_rev_id"),
+        (F.col("number") - F.lag("number").over(in_order) - 1).alias("n_undone"),
+    )
+    return found.where("starts and restored_rev_id is not null").drop("starts")
+
+
+def link_credit(periods: DataFrame, revisions: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Who added the links that are there today, and how much rank these pass on.
+
+    ``periods`` are those of ``link_periods``, ``revisions`` has an ``editor``
+    and ``ranks`` is ``title, rank``.  One row per ``user_name`` (NULL is one,
+    too) and ``link``: ``n_articles`` whose link the user added, ``rank_passed``
+    over these links and its ``share`` of what the link receives from all.
+    """
+    today = periods.where("to_rev_id is null").select("title", "link", F.col("from_rev_id").alias("rev_id"))
+    added = with_link_set(revisions.join(today.select("title", "rev_id"), ["title", "rev_id"], "left_semi"))
+    # Of several records with one id, that which counts for the links names the editor.
+    editors = added.groupBy("title", "rev_id").agg(F.max(F.struct("link_set", "ts_raw", "editor")).alias("chosen"))
+    editors = editors.select("title", "rev_id", F.col("chosen.editor").alias("user_name"))
+    shares = today.groupBy("title").agg(F.count(F.lit(1)).alias("n")).join(ranks, "title").select(
+        "title", (F.col("rank") / F.col("n")).alias("passed")
+    )
+    credited = today.join(editors, ["title", "rev_id"]).join(shares, "title")
+    per_editor = credited.groupBy("user_name", "link").agg(
+        F.count(F.lit(1)).alias("n_articles"), F.sum("passed").alias("rank_passed")
+    )
+    totals = credited.groupBy("link").agg(F.sum("passed").alias("total"))
+    return per_editor.join(totals, "link").select(
+        "user_name", "link", "n_articles", "rank_passed", (F.col("rank_passed") / F.col("total")).alias("share")
+    )

@@ -21,13 +21,16 @@ from pyspark.sql import functions as F
 
 from revgraph.functions import records as R
 
-def parse_records(raw: DataFrame, keep_record: bool = False, page_id: bool = False) -> DataFrame:
+def parse_records(
+    raw: DataFrame, keep_record: bool = False, page_id: bool = False, editor: bool = False
+) -> DataFrame:
     """Parse ``raw(dump_file, byte_offset, record)`` into typed columns.
 
     ``reason`` is NULL for a record that parses and names the first failed
     check otherwise (see ``revgraph.functions.records``).  Fields of a
     malformed record are NULL.  Links keep their repeats and order here.
-    ``page_id`` adds the page's number, NULL where it is not a 64-bit integer.
+    ``page_id`` adds the page's number, NULL where it is not a 64-bit integer;
+    ``editor`` adds the user's name, NULL where the header has fewer than 6 tokens.
 
     The work is staged in projections that each compute a value once (the
     line split, the header split, the link line); Catalyst keeps such
@@ -76,6 +79,7 @@ def parse_records(raw: DataFrame, keep_record: bool = False, page_id: bool = Fal
         F.when(ok, R.links_of(F.col("_line3"))).alias("links"),
         F.when(ok, R.token_count(F.col("_line3"))).alias("n_tokens"),
         *([F.when(ok, R.parse_rev_id(F.get(header, 1))).alias("page_id")] if page_id else []),
+        *([F.when(ok & (F.size(header) >= 6), F.get(header, F.size(header) - 2)).alias("editor")] if editor else []),
         *keep,
     )
 
@@ -145,7 +149,7 @@ def stage_records(raw: DataFrame, path: str, *columns: str) -> DataFrame:
     record text is kept only for malformed records, and let go before the
     shuffle.  With ``columns``, only these parsed fields are staged.
     """
-    parsed = without_valid_text(parse_records(raw, keep_record=True))
+    parsed = without_valid_text(parse_records(raw, keep_record=True, editor="editor" in columns))
     if columns:
         parsed = parsed.select("dump_file", "byte_offset", "reason", "record", *columns)
     distinct_records(parsed).write.mode("overwrite").parquet(path)

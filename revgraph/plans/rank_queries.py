@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revgraph.operators import history as HI
 from revgraph.operators import pagerank as PR
 from revgraph.operators import revisions as RV
 from revgraph.operators.graph import top_by
@@ -126,6 +127,24 @@ def rank_shift_between_dates(spark: SparkSession, base: str, day: str = AS_OF_DA
     )
 
 
+def link_credit(raw: DataFrame, out: str) -> DataFrame:
+    """Who added today's links to each title and how much rank they bring it, as the table ``out/credit``.
+
+    ``out/periods`` and ``out/ranks`` hold what it is made from; malformed
+    records go to ``out/quarantine``.
+    """
+    staged = RV.stage_records(raw, f"{out}/staged", "title", "rev_id", "ts_raw", "links", "editor")
+    write_table(RV.staged_quarantine(staged), f"{out}/quarantine")
+    revs = RV.staged_revisions(staged)
+    periods = write_table(HI.link_periods(revs), f"{out}/periods")
+    ranks = write_table(PR.pagerank(RV.latest_revisions(revs), RANK_STEPS), f"{out}/ranks")
+    return write_table(HI.link_credit(periods, revs, ranks), f"{out}/credit")
+
+
+def link_credit_job(spark: SparkSession, base: str) -> DataFrame:
+    return link_credit(raw_records(spark, base), run_folder(spark, "link-credit"))
+
+
 def approx_rank_quantiles(
     spark: SparkSession, base: str, qs: tuple[float, ...] = (0.5, 0.9, 0.99, 0.999)
 ) -> DataFrame:
@@ -221,3 +240,31 @@ RANK_SHIFT_SQL = (
     "SELECT title, b.rank AS rank_before, a.rank AS rank_after, a.rank - b.rank AS delta\n"
     "FROM (" + PAGERANK_AS_OF_SQL + ") b\nFULL OUTER JOIN (" + PAGERANK_LATEST_SQL + ") a USING (title)"
 )
+
+LINK_CREDIT_SQL = (
+    "WITH" + RQ.REVISIONS_CTE_SQL + r""",
+edited AS (
+  SELECT r.title, r.rev_id, r.link_set, r.ts_raw, CASE WHEN len(c.h) >= 6 THEN c.h[-2] END AS editor
+  FROM revisions r JOIN checked c USING (dump_file, byte_offset)
+),
+chosen AS (
+  SELECT * FROM edited
+  QUALIFY row_number() OVER (PARTITION BY title, rev_id
+            ORDER BY link_set DESC, ts_raw DESC NULLS LAST, editor DESC NULLS LAST) = 1
+),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY title ORDER BY rev_id DESC) AS age FROM chosen),
+listed AS (
+  SELECT *, row_number() OVER (PARTITION BY title, link ORDER BY age) AS place
+  FROM (SELECT title, age, editor, unnest(link_set) AS link FROM numbered)
+),
+today AS (
+  SELECT title, link, arg_max(coalesce('=' || editor, ''), age) AS editor FROM listed WHERE age = place GROUP BY ALL
+),
+passed AS (
+  SELECT t.link, t.editor, k.rank / count(*) OVER (PARTITION BY t.title) AS passed
+  FROM today t JOIN (""" + PAGERANK_LATEST_SQL + r""") k USING (title)
+)
+SELECT CASE WHEN editor <> '' THEN editor[2:] END AS user_name, link, count(*) AS n_articles,
+       sum(passed) AS rank_passed, sum(passed) / sum(sum(passed)) OVER (PARTITION BY link) AS share
+FROM passed GROUP BY editor, link"""
+)

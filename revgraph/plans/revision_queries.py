@@ -159,6 +159,11 @@ def link_history_job(spark: SparkSession, base: str) -> DataFrame:
     return link_history(raw_records(spark, base), run_folder(spark, "link-history"))
 
 
+def undone_revisions(spark: SparkSession, base: str) -> DataFrame:
+    """Revisions that restore an article's earlier links: traces of vandalism and edit wars."""
+    return HI.undone_revisions(RV.valid_revisions(raw_records(spark, base), "title", "rev_id", "links"))
+
+
 def renamed_pages(spark: SparkSession, base: str) -> DataFrame:
     """Pages whose revisions stand under several titles, by a move or a badly written header."""
     return RV.renamed_pages(RV.valid_revisions(raw_records(spark, base), "page_id", "title", "rev_id"))
@@ -351,6 +356,18 @@ LINK_HISTORY_SQL = (
     "SELECT * REPLACE (nullif(to_rev_id, -9223372036854775808) AS to_rev_id) FROM (" + LINK_HISTORY_SQL + ")"
 )
 
+UNDONE_REVISIONS_SQL = (
+    "WITH" + REVISIONS_CTE_SQL + r""",
+chosen AS (
+  SELECT title, rev_id, link_set, row_number() OVER (PARTITION BY title ORDER BY rev_id) AS number
+  FROM (SELECT title, rev_id, max(link_set) AS link_set FROM revisions GROUP BY title, rev_id)
+)
+SELECT title, rev_id, lag(rev_id) OVER same AS restored_rev_id, number - lag(number) OVER same - 1 AS n_undone
+FROM chosen
+WINDOW same AS (PARTITION BY title, link_set ORDER BY number)
+QUALIFY n_undone > 0"""
+)
+
 RENAMED_PAGES_SQL = (
     "WITH" + REVISIONS_CTE_SQL + r""",
 titles AS (

@@ -81,6 +81,10 @@ def feed_hot_titles(spark: SparkSession, base: str) -> DataFrame:
     return J.hot_titles(spark, _stream(spark, base, "rev_feed"), run_folder(spark, "feed-hot-titles"))
 
 
+def stream_edit_sessions(spark: SparkSession, base: str) -> DataFrame:
+    return J.edit_sessions(spark, _stream(spark, base, "rev_feed"), run_folder(spark, "edit-sessions"))
+
+
 def current_table_job(spark: SparkSession, base: str) -> DataFrame:
     return J.current_table(spark, _stream(spark, base, "rev_feed"), run_folder(spark, "current-table"))
 
@@ -129,6 +133,22 @@ SELECT window_start, CAST(row_number() OVER (PARTITION BY window_start ORDER BY
 FROM counts QUALIFY pos <= 10"""
 )
 
+EDIT_SESSIONS_SQL = (
+    "WITH " + _FEED_EVENTS_SQL + ",\ninstant_input AS (SELECT * FROM events WHERE user_name IS NOT NULL)," + INSTANT_CTE_SQL
+    + r""",
+steps AS (
+  SELECT *, coalesce(epoch_ms - lag(epoch_ms) OVER (PARTITION BY user_name ORDER BY epoch_ms, event_id) >= 3600000, true) AS starts
+  FROM instants WHERE ok
+),
+numbered AS (
+  SELECT *, sum(starts::INT) OVER (PARTITION BY user_name ORDER BY epoch_ms, event_id ROWS UNBOUNDED PRECEDING) AS session
+  FROM steps
+)
+SELECT user_name, make_timestamp(min(epoch_ms) * 1000) AS session_start, make_timestamp(max(epoch_ms) * 1000) AS session_end,
+       count(*) AS n_edits, count(DISTINCT title) AS n_titles
+FROM numbered GROUP BY user_name, session"""
+)
+
 CURRENT_TABLE_SQL = "WITH " + _FEED_EVENTS_SQL + r""",
 newest AS (
   SELECT title, event_id, rev_id, received_ms,

@@ -149,6 +149,39 @@ def hot_titles(spark: SparkSession, feed_stream: DataFrame, out: str, k: int = 1
     )
 
 
+def edit_sessions(spark: SparkSession, feed_stream: DataFrame, out: str) -> DataFrame:
+    """Each editor's runs of events less than an hour apart, by event time.
+
+    The stream keeps counts per editor, UTC hour and title.  One editor's events
+    of an hour are always of one session, so sessions are put together from hours
+    when the table is read, and a late event may still join two of them.  Events
+    without an editor or a valid time are left out.
+    """
+    timed = FD.normalize_timestamps(deduplicated_feed(feed_stream)).where("ts_valid and user_name is not null")
+    agg = timed.groupBy("user_name", F.floor(F.col("epoch_ms") / 1000 / HOUR).alias("hour"), "title").agg(
+        F.min("epoch_ms").alias("first_ms"), F.max("epoch_ms").alias("last_ms"), F.count(F.lit(1)).alias("n")
+    )
+    run_available(changelog_sink(agg, f"{out}/table"), f"{out}/checkpoint")
+    found = latest_rows(
+        spark, f"{out}/table", ["user_name", "hour", "title"],
+        "user_name string, hour bigint, title string, first_ms bigint, last_ms bigint, n bigint",
+    )
+    hours = found.groupBy("user_name", "hour").agg(F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"))
+    by_hour = Window.partitionBy("user_name").orderBy("hour")
+    apart = F.col("first_ms") - F.lag("last_ms").over(by_hour) >= HOUR * 1000
+    hours = hours.withColumn("starts", F.coalesce(apart, F.lit(True)).cast("int"))
+    hours = hours.select("user_name", "hour", F.sum("starts").over(by_hour).alias("session"))
+    instant = lambda ms: F.to_timestamp_ntz(
+        TS.format_epoch_seconds(F.floor(ms / 1000), ""), F.lit("yyyy-MM-dd'T'HH:mm:ss")
+    )
+    return found.join(hours, ["user_name", "hour"]).groupBy("user_name", "session").agg(
+        instant(F.min("first_ms")).alias("session_start"),
+        instant(F.max("last_ms")).alias("session_end"),
+        F.sum("n").alias("n_edits"),
+        F.count_distinct("title").alias("n_titles"),
+    ).drop("session")
+
+
 def edits_per_hour_watermarked(
     spark: SparkSession, feed_stream: DataFrame, out: str, lateness: str = "2 hours"
 ) -> DataFrame:

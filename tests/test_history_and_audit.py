@@ -17,6 +17,23 @@ def test_link_periods_close_and_open_again(spark):
     }
 
 
+def test_undone_revisions_restore_the_latest_equal_links(spark):
+    rows = [("A", 1, ["x", "y"]), ("A", 2, []), ("A", 3, []), ("A", 4, ["y", "x", "x"]), ("A", 5, ["x", "y"]),
+            ("A", 6, ["z"]), ("A", 7, []), ("A", 8, ["x", "y"]), ("B", 9, ["x", "y"]), ("B", 10, ["x"]), ("B", 10, ["a"])]
+    revisions = spark.createDataFrame(rows, "title string, rev_id long, links array<string>")
+    found = {tuple(r) for r in HI.undone_revisions(revisions).collect()}
+    assert found == {("A", 4, 1, 2), ("A", 7, 3, 3), ("A", 8, 5, 2)}
+
+
+def test_credit_goes_to_who_added_the_link_last(spark):
+    rows = [("A", 1, ["x"], "ann"), ("A", 2, [], "bob"), ("A", 3, ["x"], "bob"), ("A", 4, ["x", "y"], None), ("B", 5, ["x"], "ann")]
+    rows = [(title, rev, None, links, editor) for title, rev, links, editor in rows]
+    revisions = spark.createDataFrame(rows, "title string, rev_id long, ts_raw string, links array<string>, editor string")
+    ranks = spark.createDataFrame([("A", 2.0), ("B", 3.0), ("x", 9.0)], "title string, rank double")
+    found = {tuple(r) for r in HI.link_credit(HI.link_periods(revisions), revisions, ranks).collect()}
+    assert found == {("bob", "x", 1, 1.0, 0.25), ("ann", "x", 1, 3.0, 0.75), (None, "y", 1, 1.0, 1.0)}
+
+
 STATE = "run_id string, iteration int, title string, rank double, links array<string>"
 FAULTLESS = [
     ("r", 0, "A", 1.0, ["B", "B", "X"]), ("r", 0, "B", 1.0, []),
