@@ -175,8 +175,12 @@ class LicenceModel:
         """
         at = np.minimum(np.searchsorted(self.known, grams[:, 1]), len(self.known) - 1)
         hits = np.flatnonzero(self.known[at] == grams[:, 1])
+        present = np.zeros(len(self.known), bool)
+        present[at[hits]] = True
         found = []
         for (family, _, naming), member in zip(self.notices, self.members):
+            if not present[np.searchsorted(self.known, naming)].all():
+                continue
             size = int(member.sum())
             place = hits[member[at[hits]]]
             kind = at[place]
@@ -223,9 +227,10 @@ def fitted_licences(others: list[str], seed: int = 0) -> LicenceModel:
     for k, family in enumerate(families):
         for notice in NOTICES[family]:
             words = notice.split()
-            for _ in range(40):
+            for _ in range(40 if notice in WORDINGS[family] else 10):
                 kept = [w for w in words if draw.random() < 0.9] or words
-                start = draw.integers(0, 2) * " ".join(draw.choice(others).split()[-12:]) if others else ""
+                lead = draw.random() < 0.5 and len(others) > 0
+                start = " ".join(others[draw.integers(len(others))].split()[-12:]) if lead else ""
                 rows += _grams_of([f"{start} {' '.join(kept)}"])
                 classes.append(k + 1)
     size, truth = 1 << FEATURE_BITS, np.array(classes)
