@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from revgraph.operators import audit as AU
 from revgraph.operators.resume import resume_runs
-from revgraph.session import run_folder
+from revgraph.session import run_folder, shuffle_partitions
 from revgraph.sources import state as ST
 from revgraph.sources.sinks import write_table
 from revgraph.sources.tables import load_table
 
 RESUME_TARGET = 10
+# Of one run and step.
+ROWS_PER_FILE = 1_000_000
 
 
 def snapshot_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -86,11 +88,20 @@ def rank_resume(lines: DataFrame, out: str, target: int = RESUME_TARGET) -> Data
     (folders ``run_id=<r>/iteration=<i>``, replaced on a re-run) and returns
     the final ``run_id, title, rank``.
     """
-    state = ST.read_state_lines(latest_snapshots(lines))
+    last = latest_snapshots(lines)
+    state = ST.read_state_lines(last)
+    sizes = last.groupBy("run_id").agg(F.ceil(F.count(F.lit(1)) / ROWS_PER_FILE).alias("files"))
+    sizes = write_table(sizes, f"{out}/sizes")
+    n = shuffle_partitions(lines.sparkSession)
 
     def snapshot(df: DataFrame) -> None:
+        # A run's rows meet before writing; else every task writes a file for every run.
+        file = F.pmod(F.xxhash64("title"), F.col("files"))
         (
-            df.write.mode("overwrite")
+            df.join(sizes, "run_id")
+            .repartition(n, "run_id", file)
+            .drop("files")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("run_id", "iteration")
             .parquet(f"{out}/state")

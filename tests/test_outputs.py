@@ -4,6 +4,7 @@ import pytest
 
 from revgraph.plans import revision_queries as RQ
 from revgraph.plans import text_queries as TQ
+from revgraph.plans.state_queries import rank_resume
 
 JOBS = [
     (TQ.word_count, "page_lines", "word", "n"),
@@ -19,3 +20,10 @@ def test_pairs_in_named_folder(spark, odd_dir, tmp_path, job, table, key, value)
     lines = [r.value for r in spark.read.text(f"{out}/pairs", lineSep="\n").collect()]
     assert lines
     assert sorted(lines) == sorted(f"({k},{n})" for k, n in result.select(key, value).collect())
+
+
+def test_resumed_runs_take_one_file_for_each_step(spark, tmp_path):
+    lines = [(f"r{run:02}", 0, f"t{i}\t1.0 [t{i + 1}]") for run in range(12) for i in range(20)]
+    rank_resume(spark.createDataFrame(lines, "run_id string, iteration int, line string"), str(tmp_path), target=2)
+    files = list(tmp_path.glob("state/run_id=*/iteration=*/*.parquet"))
+    assert len(files) == len({f.parent for f in files}) == 12 * 2
