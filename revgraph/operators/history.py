@@ -1,9 +1,8 @@
 """When each link of each article was there: unbroken runs in the revision history.
 
-Every revision is held against the one before it, which a join on the title
-and the revision's number brings together.  So an article that holds a large
-share of all revisions is spread over many tasks, and only the links that come
-or go move on, not every link of every revision.
+Every revision is held against the one before it.  An article that holds a
+large share of all revisions is cut into blocks, which many tasks share, and
+only the links that come or go move on, not every link of every revision.
 """
 
 from __future__ import annotations
@@ -14,6 +13,8 @@ from pyspark.sql import functions as F
 from revgraph.operators.revisions import with_link_set
 from revgraph.operators.running import running_sums
 
+BLOCK_REVISIONS = 50_000
+
 
 def numbered_revisions(revisions: DataFrame) -> DataFrame:
     """``title, number, rev_id, link_set``: each title's revisions numbered from 1 in order of ``rev_id``.
@@ -24,24 +25,68 @@ def numbered_revisions(revisions: DataFrame) -> DataFrame:
     return running_sums(chosen, ["title"], [F.col("rev_id")], {"number": F.lit(1)})
 
 
-def link_periods(revisions: DataFrame) -> DataFrame:
+def successive_revisions(revisions: DataFrame, block: int = BLOCK_REVISIONS) -> DataFrame:
+    """``title, number, rev_id, link_set, earlier, last``: each revision with the link set before it.
+
+    Revisions are numbered as by ``numbered_revisions``.  Link sets move once:
+    ids alone tell where a title's history of more than ``block`` revisions is
+    cut, and the revision before a cut goes to both sides.
+    """
+    ids = revisions.select("title", "rev_id")
+    long = ids.groupBy("title").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > block)
+    numbers = running_sums(
+        ids.join(long, "title", "left_semi").distinct(), ["title"], [F.col("rev_id")], {"number": F.lit(1)}
+    )
+    place = F.col("number") % block
+    ids_at = lambda at: F.sort_array(F.collect_list(F.when(place == at, F.col("rev_id"))))
+    cuts = numbers.where((place <= 1) & (F.col("number") > 1)).groupBy("title").agg(
+        ids_at(1).alias("firsts"), ids_at(0).alias("lasts")
+    )
+    # Two ids for each ``block`` revisions.
+    rows = with_link_set(revisions).join(F.broadcast(cuts), "title", "left")
+    own = F.coalesce(F.size(F.filter("firsts", lambda first: first <= F.col("rev_id"))), F.lit(0))
+    n_cuts = F.coalesce(F.size("firsts"), F.lit(0))
+    rows = rows.select(
+        "title", "rev_id", "link_set", F.greatest(own, F.lit(0)).alias("own"), F.greatest(n_cuts, F.lit(0)).alias("n_cuts"), "lasts"
+    )
+    both = F.array_contains("lasts", F.col("rev_id")) & (F.col("own") < F.col("n_cuts"))
+    blocks = F.when(both, F.array("own", F.col("own") + 1)).otherwise(F.array("own"))
+    rows = rows.select("title", "rev_id", "link_set", "own", "n_cuts", F.explode(blocks).alias("block"))
+    chosen = rows.repartition("title", "block").groupBy("title", "block", "rev_id").agg(
+        F.max("link_set").alias("link_set"), F.max("own").alias("own"), F.max("n_cuts").alias("n_cuts")
+    )
+    in_order = Window.partitionBy("title", "block").orderBy("rev_id")
+    # After a cut the first row is the revision before it.
+    ahead = F.col("block").cast("long") * block - F.when(F.col("block") > 0, 1).otherwise(0)
+    found = chosen.select(
+        "title", "rev_id", "link_set", "own", "block",
+        (F.row_number().over(in_order) + ahead).alias("number"),
+        F.lag("link_set").over(in_order).alias("earlier"),
+        (F.lead("rev_id").over(in_order).isNull() & (F.col("block") == F.col("n_cuts"))).alias("last"),
+    )
+    return found.where("own = block").select("title", "number", "rev_id", "link_set", "earlier", "last")
+
+
+def link_periods(revisions: DataFrame, block: int = BLOCK_REVISIONS) -> DataFrame:
     """One row per title, link and longest run of successive revisions that list the link.
 
     ``from_rev_id`` is the run's first revision, ``to_rev_id`` the first one
     without the link (NULL while the link is there), ``n_revisions`` the number
     of revisions in the run.
     """
-    now = numbered_revisions(revisions)
-    before = now.select("title", (F.col("number") + 1).alias("number"), F.col("link_set").alias("earlier"))
-    # The place after a title's last revision closes what is still open there.
-    steps = now.join(before, ["title", "number"], "full")
     none = F.array().cast("array<string>")
     links, earlier = F.coalesce("link_set", none), F.coalesce("earlier", none)
-    change = lambda starts, found: F.transform(found, lambda link: F.struct(F.lit(starts).alias("starts"), link.alias("link")))
-    changes = steps.select(
-        "title", "number", "rev_id",
-        F.inline(F.concat(change(True, F.array_except(links, earlier)), change(False, F.array_except(earlier, links)))),
+    event = lambda found, starts, number, rev_id: F.struct(
+        found.alias("links"), F.lit(starts).alias("starts"), number.alias("number"), rev_id.alias("rev_id")
     )
+    number, rev_id = F.col("number"), F.col("rev_id")
+    events = successive_revisions(revisions, block).select("title", F.inline(F.array(
+        event(F.array_except(links, earlier), True, number, rev_id),
+        event(F.array_except(earlier, links), False, number, rev_id),
+        # The place after a title's last revision closes what is still open there.
+        event(F.when(F.col("last"), links), False, number + 1, F.lit(None).cast("long")),
+    )))
+    changes = events.select("title", "number", "rev_id", "starts", F.explode("links").alias("link"))
     in_order = Window.partitionBy("title", "link").orderBy("number")
     closed = changes.select(
         "title", "link", "starts",

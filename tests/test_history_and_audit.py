@@ -1,5 +1,7 @@
 """Link periods, audited steps and refreshed ranks on small graphs made up for the test."""
 
+import random
+
 import pytest
 
 from revgraph.operators import audit as AU
@@ -17,6 +19,31 @@ def test_link_periods_close_and_open_again(spark):
     }
 
 
+@pytest.mark.parametrize("block", [2, 3, 7, 1000])
+def test_link_periods_of_histories_in_blocks(spark, block):
+    rnd = random.Random(block)
+    history = {t: {rev: rnd.sample("uvwxyz", rnd.randrange(5)) for rev in rnd.sample(range(100), n)} for t, n in [("A", 21), ("B", 6), ("C", 1)]}
+    expected = set()
+    for title, revs in history.items():
+        order = sorted(revs)
+        for link in "uvwxyz":
+            start = None
+            for at, rev in enumerate([*order, None]):
+                there = rev is not None and link in revs[rev]
+                if there and start is None:
+                    start = at
+                elif not there and start is not None:
+                    expected.add((title, link, order[start], rev, at - start))
+                    start = None
+    rows = [(title, rev, links) for title, revs in history.items() for rev, links in revs.items()]
+    revisions = spark.createDataFrame(rows, "title string, rev_id long, links array<string>")
+    periods = HI.link_periods(revisions, block)
+    assert {tuple(r) for r in periods.collect()} == expected
+    # Link sets are never joined with each other.
+    plan = periods._jdf.queryExecution().optimizedPlan().toString()
+    assert "FullOuter" not in plan
+
+
 def test_undone_revisions_restore_the_latest_equal_links(spark):
     rows = [("A", 1, ["x", "y"]), ("A", 2, []), ("A", 3, []), ("A", 4, ["y", "x", "x"]), ("A", 5, ["x", "y"]),
             ("A", 6, ["z"]), ("A", 7, []), ("A", 8, ["x", "y"]), ("B", 9, ["x", "y"]), ("B", 10, ["x"]), ("B", 10, ["a"])]
