@@ -11,13 +11,14 @@
   lost, not redistributed.  A vertex nobody links to falls to 0.15.
 * Self-links count like any other link.
 
-Execution plan per step: the edge list is exploded once, split into chunks
-of at most ``chunk`` links per source (an article with a huge link list is
-spread over several tasks instead of one) and kept partitioned by
-``(src, chunk)``; the list of all vertices is kept partitioned by title.  Each
-step sends a rank row once per chunk of its source to the edges, sums shares
-by destination with partial aggregation before the exchange, which absorbs
-heavily linked titles, and joins the sums to the vertices.  So a step uses the
+Execution plan per step: link lists are split into chunks of at most
+``chunk`` links (an article with a huge link list is spread over several tasks
+instead of one) and kept partitioned and sorted by ``(src, chunk)``; the list of
+all vertices is kept partitioned and sorted by title.  Each step sends a rank row
+once per chunk of its source to the lists, so it sorts and compares one row per
+list and not one per link.  It sums shares by destination with partial
+aggregation before the exchange, which absorbs heavily linked titles, and joins
+the sums to the vertices.  So a step uses the
 ranks before it once, and moves rank rows and sums, never edges.  Lineage is
 cut through reliable checkpoints or written snapshots in the shared checkpoint
 folder, so the plan does not grow with the step count and a lost executor
@@ -50,23 +51,22 @@ def chunk_count(n_links, chunk: int = CHUNK_LINKS):
 
 
 def weighted_edges(state: DataFrame, keys: tuple[str, ...] = (), chunk: int = CHUNK_LINKS) -> DataFrame:
-    """``<keys>, src, piece, dst, d``: one row per list item of rows with links.
+    """``<keys>, src, piece, dsts, d``: the links of rows that have some, in lists of at most ``chunk``.
 
-    ``d`` is the list's length; ``piece`` numbers the chunk of at most
-    ``chunk`` consecutive items the link falls in.
+    ``d`` is the length of the whole list and ``piece`` numbers its parts.
     """
-    exploded = state.where(F.size("links") > 0).select(
+    pieces = state.where(F.size("links") > 0).select(
         *keys,
         F.col("title").alias("src"),
-        F.posexplode("links").alias("pos", "dst"),
-        F.size("links").alias("n"),
+        F.explode(F.sequence(F.lit(0), chunk_count(F.size("links"), chunk) - 1)).alias("piece"),
+        "links",
     )
-    return exploded.select(
+    return pieces.select(
         *keys,
         "src",
-        (F.col("pos") % chunk_count(F.col("n"), chunk)).alias("piece"),
-        "dst",
-        F.col("n").cast("double").alias("d"),
+        "piece",
+        F.slice("links", F.col("piece") * chunk + 1, F.lit(chunk)).alias("dsts"),
+        F.size("links").cast("double").alias("d"),
     )
 
 
@@ -89,7 +89,7 @@ def rank_pieces(ranks: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
 def contributions(edges: DataFrame, ranks: DataFrame) -> DataFrame:
     """``title, share``: each source's rank divided evenly over its links, per link target."""
     return edges.join(rank_pieces(ranks), ["src", "piece"]).select(
-        F.col("dst").alias("title"), (F.col("rank") / F.col("d")).alias("share")
+        F.explode("dsts").alias("title"), (F.col("rank") / F.col("d")).alias("share")
     )
 
 
@@ -111,7 +111,7 @@ def incoming_rank(shares: DataFrame, vertices: DataFrame) -> DataFrame:
 def pagerank_step(
     ranks: DataFrame, edges: DataFrame, vertices: DataFrame, damping: float = DAMPING
 ) -> DataFrame:
-    """One update of ``ranks(title, rank, pieces)`` over ``edges(src, piece, dst, d)``.
+    """One update of ``ranks(title, rank, pieces)`` over ``edges(src, piece, dsts, d)``.
 
     Every row of ``vertices(title, pieces)`` gets a rank, at least ``1 - damping``.
     """
@@ -181,12 +181,13 @@ def run_pagerank(
         state = _cut(state.select("title", "rank", "links").repartition(n, "title"))
     # Cached rather than checkpointed: a checkpoint would forget the
     # partitioning.  What is lost is made again from the saved state.
-    edges = weighted_edges(state, chunk=chunk).repartition(n, "src", "piece").persist()
-    vertices = vertex_table(state, chunk).repartition(n, "title").persist()
+    edges = weighted_edges(state, chunk=chunk).repartition(n, "src", "piece")
+    edges = edges.sortWithinPartitions("src", "piece").persist()
+    vertices = vertex_table(state, chunk).repartition(n, "title").sortWithinPartitions("title").persist()
     kept = [edges, vertices]
     ranks = _with_pieces(state, chunk)
     if snapshot is not None:
-        state = state.select("title", "links").repartition(n, "title").persist()
+        state = state.select("title", "links").repartition(n, "title").sortWithinPartitions("title").persist()
         kept.append(state)
     steps = 0
     for i in range(1, iterations + 1):

@@ -58,7 +58,7 @@ def resume_runs(
     lists = keyed.select("run_id", "title", "links")
     # Cached rather than checkpointed, which would forget the partitioning.
     edges = weighted_edges(keyed, keys=("run_id",), chunk=chunk)
-    edges = edges.repartition(n, "run_id", "src", "piece").persist()
+    edges = edges.repartition(n, "run_id", "src", "piece").sortWithinPartitions("run_id", "src", "piece").persist()
     ranks = keyed.select(
         "run_id", "title", "rank", "iteration", "left",
         chunk_count(F.size("links"), chunk).alias("pieces"),
@@ -76,7 +76,7 @@ def resume_runs(
         )
         shares = edges.join(active, ["run_id", "src", "piece"]).select(
             "run_id",
-            F.col("dst").alias("title"),
+            F.explode("dsts").alias("title"),
             (F.col("rank") / F.col("d")).alias("share"),
             F.lit(None).cast("double").alias("old"),
             "iteration",
