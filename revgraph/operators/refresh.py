@@ -30,21 +30,28 @@ def pass_on(adjacency: DataFrame, residuals: DataFrame, error: float, damping: f
     """``title, change, residual`` after ``residuals(title, residual)`` have gone along the links of ``adjacency``."""
     least = _teleport(damping) * error
     n = shuffle_partitions(adjacency.sparkSession)
-    lists = adjacency.where(F.size("links") > 0).select("title", "links").repartition(n, "title").persist()
+    lists = adjacency.where(F.size("links") > 0).select("title", "links").repartition(n, "title")
+    lists = lists.sortWithinPartitions("title").persist()
     rows = residuals.groupBy("title").agg(F.sum("residual").alias("residual"))
     rows = _cut(rows.select("title", F.lit(0.0).alias("change"), "residual"))
     large = F.abs("residual") > least
     moving = F.when(large, F.col("residual")).otherwise(0.0)
-    row = lambda title, change, residual: F.struct(title.alias("title"), change.alias("change"), residual.alias("residual"))
-    own = row(F.col("title"), F.col("change") + moving, F.col("residual") - moving)
-    share = damping * F.col("residual") / F.size("links")
-    sent = F.transform(F.when(large, F.col("links")), lambda link: row(link, F.lit(0.0), share))
-    given = F.concat(F.array(own), F.coalesce(sent, F.slice(F.array(own), 1, 0)))
+    # A title stands before those that it links to.
+    own = F.array("title")
+    receivers = F.when(large & F.col("links").isNotNull(), F.concat(own, "links")).otherwise(own)
+    given = [
+        F.posexplode(receivers).alias("at", "title"),
+        (F.col("change") + moving).alias("kept"),
+        (F.col("residual") - moving).alias("left"),
+        (damping * F.col("residual") / F.size("links")).alias("share"),
+    ]
+    first = F.col("at") == 0
+    change, residual = F.when(first, F.col("kept")).otherwise(0.0), F.when(first, F.col("left")).otherwise(F.col("share"))
     while not rows.where(large).isEmpty():
         for _ in range(STEPS_PER_CUT):
             # One row gives both what stays and what goes on, so a step reads the one before once.
-            rows = rows.join(lists, "title", "left").select(F.inline(given))
-            rows = rows.groupBy("title").agg(F.sum("change").alias("change"), F.sum("residual").alias("residual"))
+            rows = rows.join(lists, "title", "left").select(*given)
+            rows = rows.groupBy("title").agg(F.sum(change).alias("change"), F.sum(residual).alias("residual"))
         rows = _cut(rows)
     lists.unpersist()
     return rows
