@@ -18,7 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revgraph.llm.shards import new_shard, open_shard
@@ -29,7 +29,9 @@ from revgraph.session import run_folder
 ORDER = 4
 DISCOUNT = 0.75
 PART_ENTRIES = 1 << 17
-SAMPLE_ROWS = 4_000
+SHARPNESSES = 2.0 ** np.arange(-10, 1)
+# Costs are told apart to a thousandth of a nat when limits are set.
+COST_STEPS = 1000
 SLICE_CHARS = 1 << 20
 
 _letters: list[np.ndarray] = []
@@ -189,16 +191,6 @@ class LanguageModels:
         likely = np.exp(-np.minimum(worse * (sharpness or self.sharpness), 700))
         return likely / likely.sum(axis=1, keepdims=True)
 
-    def calibrate(self, entropies: np.ndarray, sizes: np.ndarray, truth: np.ndarray) -> None:
-        """Set the sharpness that makes chances honest, and the cost that few texts of a language exceed."""
-        right = np.arange(len(truth)), truth
-        grid = 2.0 ** np.arange(-10, 1)
-        losses = [-np.log(np.maximum(self.chances(entropies, sizes, s)[right], 1e-9)).mean() for s in grid]
-        self.sharpness = float(grid[int(np.argmin(losses))])
-        self.limits = np.full(len(self.languages), np.inf)
-        for k in set(truth.tolist()):
-            self.limits[k] = 1.1 * np.quantile(entropies[truth == k, k], 0.995)
-
 
 def _entries(hashes: np.ndarray, lang: np.ndarray | int, value: np.ndarray) -> np.ndarray:
     entries = np.empty(len(hashes), _ENTRY)
@@ -286,28 +278,66 @@ def saved_models(counts: DataFrame) -> LanguageModels:
 def trained_languages(docs: DataFrame) -> LanguageModels:
     """Models of every language in ``docs(text, lang)``, counted over all its text.
 
-    About ``SAMPLE_ROWS`` texts, at most a quarter, calibrate them.  These are
-    drawn by hash, each text once, and measured by models that have not counted
-    them, as texts to come are.  Rows without a text or a language teach nothing.
+    All these texts calibrate them, too, each text once.  Every text falls in
+    one of two halves by its hash and is measured by models of the other half,
+    which have not counted it, as texts to come are.  Rows without a text or a
+    language teach nothing.
     """
     known = docs.select("text", "lang", F.xxhash64("text").alias("place")).where("text is not null and lang is not null")
-    drawn = F.pmod("place", F.lit(max(4, known.count() // SAMPLE_ROWS))) == 0
-    others = saved(gram_counts(known.where(~drawn)), "gram-counts-but-sample")
-    counts = others.unionByName(gram_counts(known.where(drawn))).groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    model, unaware = saved_models(saved(counts, "gram-counts")), saved_models(others)
-    if unaware.languages:
-        sample = known.where(drawn & F.col("lang").isin(unaware.languages)).dropDuplicates(["place", "lang"])
-        found = _entropies(sample, unaware, ["place", "lang"]).where("n_letters > 0")
-        rows = found.orderBy("place", "lang").limit(2 * SAMPLE_ROWS).toArrow()
-        if rows.num_rows:
-            truth = np.array([unaware.languages.index(x) for x in rows["lang"].to_pylist()])
-            unaware.calibrate(np.array(rows["entropies"].to_pylist()), rows["n_letters"].to_numpy(), truth)
-            limit = dict(zip(unaware.languages, unaware.limits))
-            model.sharpness = unaware.sharpness
-            model.limits = np.array([limit.get(x, np.inf) for x in model.languages])
+    halves = [known.where(F.pmod("place", F.lit(2)) == k) for k in (0, 1)]
+    grams = [saved(gram_counts(half), f"gram-counts-{k}") for k, half in enumerate(halves)]
+    counts = grams[0].unionByName(grams[1]).groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    model = saved_models(saved(counts, "gram-counts"))
+    unaware = [saved_models(grams[1]), saved_models(grams[0])]
+    measured = [_own_costs(half, other) for half, other in zip(halves, unaware) if other.languages]
+    if len(measured) == 2:
+        _calibrate(model, measured[0].unionByName(measured[1]))
     return model
 
 
+def _own_costs(docs: DataFrame, model: LanguageModels) -> DataFrame:
+    """``place, lang, cost, losses``: each text's cost per character under its own language, in steps.
+
+    ``losses`` are the millionths of a nat by which its language surprises at each of ``SHARPNESSES``.
+    """
+    plain = LanguageModels(model.languages)
+    number = {name: k for k, name in enumerate(model.languages)}
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            right = np.arange(batch.num_rows), np.array([number[x] for x in batch.column("lang").to_pylist()], int)
+            entropies = batch.column("entropies").flatten().to_numpy().reshape(batch.num_rows, len(number))
+            sizes = batch.column("n_letters").to_numpy()
+            chances = np.stack([plain.chances(entropies, sizes, s)[right] for s in SHARPNESSES], axis=1)
+            # Whole numbers add up to the same sum in any order.
+            losses = np.rint(-1e6 * np.log(np.maximum(chances, 1e-9))).astype(np.int64)
+            cost = np.ceil(COST_STEPS * entropies[right]).astype(np.int64)
+            yield pa.record_batch(
+                [batch.column("place"), batch.column("lang"), pa.array(cost), pa.array(list(losses), pa.list_(pa.int64()))],
+                names=["place", "lang", "cost", "losses"],
+            )
+
+    found = _entropies(docs.where(F.col("lang").isin(model.languages)), model, ["place", "lang"]).where("n_letters > 0")
+    return found.mapInArrow(compare, "place long, lang string, cost long, losses array<long>")
+
+
+def _calibrate(model: LanguageModels, costs: DataFrame) -> None:
+    """Set the sharpness that makes chances honest, and the cost that few texts of a language exceed."""
+    names = [f"loss{i}" for i in range(len(SHARPNESSES))]
+    sums = [F.sum(F.get("losses", F.lit(i))).alias(name) for i, name in enumerate(names)]
+    once = costs.dropDuplicates(["place", "lang"])
+    by_cost = saved(once.groupBy("lang", "cost").agg(F.count("*").alias("n"), *sums), "language-costs")
+    losses = by_cost.agg(*(F.sum(name) for name in names)).first()
+    if losses[0] is None:
+        return
+    model.sharpness = float(SHARPNESSES[int(np.argmin(losses))])
+    of_lang = Window.partitionBy("lang")
+    share = F.sum("n").over(of_lang.orderBy("cost")) / F.sum("n").over(of_lang)
+    limits = by_cost.select("lang", "cost", share.alias("share")).where("share >= 0.995").groupBy("lang").agg(F.min("cost"))
+    limit = {lang: 1.1 * cost / COST_STEPS for lang, cost in limits.collect()}
+    model.limits = np.array([limit.get(x, np.inf) for x in model.languages])
+
+
 def _entropies(docs: DataFrame, model: LanguageModels, carry: Sequence[str]) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
     names = [f"carry{i}" for i in range(len(carry))]

@@ -41,6 +41,17 @@ def test_calibration_takes_texts_that_the_models_have_not_counted(spark, small_d
     assert rejected(known) < 0.03
 
 
+def test_every_text_calibrates(spark):
+    # Made up for the test: few texts, of which none falls in the quarter with a hash divisible by four.
+    texts = spark.range(200).selectExpr("concat('some words and ', translate(id, '0123456789', 'abcdefghij')) text")
+    place = "pmod(xxhash64(text), 4)"
+    some = [r.text for k in (1, 2) for r in texts.where(f"{place} = {k}").orderBy("text").limit(3).collect()]
+    docs = spark.createDataFrame([(t, "en") for t in some], "text string, lang string")
+    model = trained_languages(docs)
+    assert model.limits is not None and np.isfinite(model.limits).all()
+    assert not any(r.rejected for r in identified_languages(docs, model, ["text"]).collect())
+
+
 def test_next_characters_share_one(spark):
     text = "abracadabra abacus cab"
     _, chars, offsets = next(letter_slices([text]))
