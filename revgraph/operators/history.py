@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from revgraph.operators.revisions import with_link_set
 from revgraph.operators.running import running_sums
+from revgraph.session import run_folder
+from revgraph.sources.sinks import write_table
 
 BLOCK_REVISIONS = 50_000
 
@@ -26,11 +28,12 @@ def numbered_revisions(revisions: DataFrame) -> DataFrame:
 
 
 def successive_revisions(revisions: DataFrame, block: int = BLOCK_REVISIONS) -> DataFrame:
-    """``title, number, rev_id, link_set, earlier, last``: each revision with the link set before it.
+    """``title, block, cut, number, rev_id, link_set, earlier, last``: each revision with the link set before it.
 
     Revisions are numbered as by ``numbered_revisions``.  Link sets move once:
     ids alone tell where a title's history of more than ``block`` revisions is
-    cut, and the revision before a cut goes to both sides.
+    cut, and the revision before a cut goes to both sides.  ``cut`` marks titles
+    with several blocks.  Rows are dealt out by ``title`` and ``block``.
     """
     ids = revisions.select("title", "rev_id")
     long = ids.groupBy("title").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > block)
@@ -43,7 +46,7 @@ def successive_revisions(revisions: DataFrame, block: int = BLOCK_REVISIONS) ->
         ids_at(1).alias("firsts"), ids_at(0).alias("lasts")
     )
     # Two ids for each ``block`` revisions.
-    rows = with_link_set(revisions).join(F.broadcast(cuts), "title", "left")
+    rows = with_link_set(revisions.join(F.broadcast(cuts), "title", "left"))
     own = F.coalesce(F.size(F.filter("firsts", lambda first: first <= F.col("rev_id"))), F.lit(0))
     n_cuts = F.coalesce(F.size("firsts"), F.lit(0))
     rows = rows.select(
@@ -51,20 +54,21 @@ def successive_revisions(revisions: DataFrame, block: int = BLOCK_REVISIONS) ->
     )
     both = F.array_contains("lasts", F.col("rev_id")) & (F.col("own") < F.col("n_cuts"))
     blocks = F.when(both, F.array("own", F.col("own") + 1)).otherwise(F.array("own"))
-    rows = rows.select("title", "rev_id", "link_set", "own", "n_cuts", F.explode(blocks).alias("block"))
-    chosen = rows.repartition("title", "block").groupBy("title", "block", "rev_id").agg(
+    cut = (F.col("n_cuts") > 0).alias("cut")
+    rows = rows.select("title", "rev_id", "link_set", "own", "n_cuts", cut, F.explode(blocks).alias("block"))
+    chosen = rows.repartition("title", "block").groupBy("title", "block", "cut", "rev_id").agg(
         F.max("link_set").alias("link_set"), F.max("own").alias("own"), F.max("n_cuts").alias("n_cuts")
     )
-    in_order = Window.partitionBy("title", "block").orderBy("rev_id")
+    in_order = Window.partitionBy("title", "block", "cut").orderBy("rev_id")
     # After a cut the first row is the revision before it.
     ahead = F.col("block").cast("long") * block - F.when(F.col("block") > 0, 1).otherwise(0)
     found = chosen.select(
-        "title", "rev_id", "link_set", "own", "block",
+        "title", "rev_id", "link_set", "own", "block", "cut",
         (F.row_number().over(in_order) + ahead).alias("number"),
         F.lag("link_set").over(in_order).alias("earlier"),
         (F.lead("rev_id").over(in_order).isNull() & (F.col("block") == F.col("n_cuts"))).alias("last"),
     )
-    return found.where("own = block").select("title", "number", "rev_id", "link_set", "earlier", "last")
+    return found.where("own = block").select("title", "block", "cut", "number", "rev_id", "link_set", "earlier", "last")
 
 
 def link_periods(revisions: DataFrame, block: int = BLOCK_REVISIONS) -> DataFrame:
@@ -80,21 +84,29 @@ def link_periods(revisions: DataFrame, block: int = BLOCK_REVISIONS) -> DataFram
         found.alias("links"), F.lit(starts).alias("starts"), number.alias("number"), rev_id.alias("rev_id")
     )
     number, rev_id = F.col("number"), F.col("rev_id")
-    events = successive_revisions(revisions, block).select("title", F.inline(F.array(
+    events = successive_revisions(revisions, block).select("title", "block", "cut", F.inline(F.array(
         event(F.array_except(links, earlier), True, number, rev_id),
         event(F.array_except(earlier, links), False, number, rev_id),
         # The place after a title's last revision closes what is still open there.
         event(F.when(F.col("last"), links), False, number + 1, F.lit(None).cast("long")),
     )))
-    changes = events.select("title", "number", "rev_id", "starts", F.explode("links").alias("link"))
-    in_order = Window.partitionBy("title", "link").orderBy("number")
-    closed = changes.select(
-        "title", "link", "starts",
-        F.col("rev_id").alias("from_rev_id"),
-        F.lead("rev_id").over(in_order).alias("to_rev_id"),
-        (F.lead("number").over(in_order) - F.col("number")).alias("n_revisions"),
+    changes = events.select("title", "block", "cut", "number", "rev_id", "starts", F.explode("links").alias("link"))
+
+    def closed(some: DataFrame, *place: str) -> DataFrame:
+        in_order = Window.partitionBy(*place).orderBy("number")
+        return some.select(
+            "title", "link", "starts",
+            F.col("rev_id").alias("from_rev_id"),
+            F.lead("rev_id").over(in_order).alias("to_rev_id"),
+            (F.lead("number").over(in_order) - F.col("number")).alias("n_revisions"),
+        )
+
+    # A title with one block has all its changes in one place already; only
+    # those of longer histories have to meet again.
+    periods = closed(changes.where("not cut"), "title", "block", "link").unionByName(
+        closed(changes.where("cut"), "title", "link")
     )
-    return closed.where("starts").drop("starts")
+    return periods.where("starts").drop("starts")
 
 
 def undone_revisions(revisions: DataFrame) -> DataFrame:
@@ -125,6 +137,29 @@ def undone_revisions(revisions: DataFrame) -> DataFrame:
     return found.where("starts and restored_rev_id is not null").drop("starts")
 
 
+def revision_editors(revisions: DataFrame) -> DataFrame:
+    """``title, rev_id, user_name``: the editor of each revision.
+
+    Of several records with one id, that which counts for the links names the
+    editor.  Only where such records name different editors are their links
+    compared, so the links of all others stay where they are.
+    """
+    folder = run_folder(revisions.sparkSession, "editors")
+    name = F.struct("editor")
+    named = revisions.groupBy("title", "rev_id").agg(F.min(name).alias("first"), F.max(name).alias("last"))
+    named = write_table(
+        named.select("title", "rev_id", F.col("first.editor").alias("user_name"), (F.col("first") != F.col("last")).alias("disputed")),
+        f"{folder}/named",
+    )
+    # Written, so that Spark knows how few they are before it plans the join.
+    disputed = write_table(named.where("disputed").select("title", "rev_id"), f"{folder}/disputed")
+    records = with_link_set(revisions.join(disputed, ["title", "rev_id"], "left_semi"))
+    chosen = records.groupBy("title", "rev_id").agg(F.max(F.struct("link_set", "ts_raw", "editor")).alias("chosen"))
+    return named.where("not disputed").drop("disputed").unionByName(
+        chosen.select("title", "rev_id", F.col("chosen.editor").alias("user_name"))
+    )
+
+
 def link_credit(periods: DataFrame, revisions: DataFrame, ranks: DataFrame) -> DataFrame:
     """Who added the links that are there today, and how much rank these pass on.
 
@@ -134,10 +169,7 @@ def link_credit(periods: DataFrame, revisions: DataFrame, ranks: DataFrame) -> D
     over these links and its ``share`` of what the link receives from all.
     """
     today = periods.where("to_rev_id is null").select("title", "link", F.col("from_rev_id").alias("rev_id"))
-    added = with_link_set(revisions.join(today.select("title", "rev_id"), ["title", "rev_id"], "left_semi"))
-    # Of several records with one id, that which counts for the links names the editor.
-    editors = added.groupBy("title", "rev_id").agg(F.max(F.struct("link_set", "ts_raw", "editor")).alias("chosen"))
-    editors = editors.select("title", "rev_id", F.col("chosen.editor").alias("user_name"))
+    editors = revision_editors(revisions)
     shares = today.groupBy("title").agg(F.count(F.lit(1)).alias("n")).join(ranks, "title").select(
         "title", (F.col("rank") / F.col("n")).alias("passed")
     )

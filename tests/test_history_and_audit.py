@@ -1,6 +1,7 @@
 """Link periods, audited steps and refreshed ranks on small graphs made up for the test."""
 
 import random
+import re
 
 import pytest
 
@@ -61,6 +62,23 @@ def test_credit_goes_to_who_added_the_link_last(spark):
     assert found == {("bob", "x", 1, 1.0, 0.25), ("ann", "x", 1, 3.0, 0.75), (None, "y", 1, 1.0, 1.0)}
 
 
+def test_editors_are_named_without_moving_links(spark):
+    rows = [("A", 1, "t", ["x"], "ann"), ("A", 1, "t", ["x"], "ann"), ("A", 2, "t", ["a"], "zoe"), ("A", 2, "t", ["x"], "bob"),
+            ("A", 3, "t", ["z"], None), ("A", 3, "t", ["y"], "bob"), ("B", 1, "t", [], None)]
+    revisions = spark.createDataFrame(rows, "title string, rev_id long, ts_raw string, links array<string>, editor string")
+    found = {tuple(r) for r in HI.revision_editors(revisions).collect()}
+    assert found == {("A", 1, "ann"), ("A", 2, "bob"), ("A", 3, None), ("B", 1, None)}
+
+
+def test_changes_of_short_histories_are_not_shuffled_again(spark):
+    revisions = spark.createDataFrame([("A", 1, ["x"]), ("A", 2, [])], "title string, rev_id long, links array<string>")
+    plan = HI.link_periods(revisions)._jdf.queryExecution().executedPlan().toString()
+    windows = re.findall(r"windowspecdefinition\(title#\d+, (?:block#\d+, )?link#\d+", plan)
+    exchanges = re.findall(r"Exchange hashpartitioning\(title#\d+, link#\d+", plan)
+    # The one exchange is that of histories in several blocks.
+    assert len(exchanges) == 1 and any("block#" in window for window in windows)
+
+
 STATE = "run_id string, iteration int, title string, rank double, links array<string>"
 FAULTLESS = [
     ("r", 0, "A", 1.0, ["B", "B", "X"]), ("r", 0, "B", 1.0, []),
