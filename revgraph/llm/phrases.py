@@ -32,8 +32,9 @@ FILTER_BITS = 1 << 27
 HOT_SHARE = 0.002
 STRIPE_PARTS = 16
 ROW_ENTRIES = 300
-# The more text makes its stripes together, the fewer there are to merge.
-STRIPE_BYTES = 5 << 20
+# The more phrases make their stripes together, the fewer there are to merge.
+LOT_PHRASES = 2_000_000
+BATCH_ROWS = 10_000
 SALTS = 16
 NO_LANG = "und"
 
@@ -46,7 +47,7 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 
-_STRIPES = "lang string, prefix string, part int, words string, counts array<int>"
+_STRIPES = "lang string, prefix string, part int, words string, counts array<long>"
 _COUNTS = "lang string, phrase string, hash long, n long"
 
 
@@ -55,64 +56,123 @@ def _joined(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mix(before * _PRIME + word)
 
 
-def _slice_stripes(
-    langs: pa.Array, data: np.ndarray, offsets: np.ndarray, length: int, frequent: np.ndarray | None, hot: np.ndarray | None, parts: int
-) -> pa.RecordBatch:
-    """The stripes of all prefixes of ``length - 1`` words in a slice of texts, cut in parts where ``hot`` or all."""
+def _slice_phrases(langs: pa.Array, data: np.ndarray, offsets: np.ndarray, length: int, frequent: np.ndarray | None) -> pa.Table:
+    """``counts, lang`` and a column per word: the distinct phrases of ``length`` words in a slice of texts.
+
+    Only those whose first and last ``length - 1`` words are among ``frequent``, if given.
+    """
     is_word = _IS_WORD[data]
     starts, ends, first = word_spans(is_word, offsets)
     ends_in_words = np.concatenate(([0], np.cumsum(ends - starts)))
     letters = pa.py_buffer(_LOWER[data][is_word])
     words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(ends_in_words), letters])
     words = words.dictionary_encode()
-    code, vocabulary = words.indices.to_numpy().astype(np.int64), words.dictionary
-    size = max(len(vocabulary), 1)
+    code, vocabulary = words.indices.to_numpy(), words.dictionary
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
-    piece = np.cumsum(_IS_BREAK[data])[starts] + text if len(starts) else text
+    piece = np.cumsum(_IS_BREAK[data], dtype=np.int32)[starts] + text if len(starts) else text
     langs = langs.dictionary_encode()
-    lang = langs.indices.to_numpy().astype(np.int64)[text]
+    lang = langs.indices.to_numpy()[text]
 
     last = length - 1
     n = max(len(code) - last, 0)
     inside = piece[:n] == piece[last : last + n]
-    word_hash, hashes = string_hashes(vocabulary)[code], string_hashes(langs.dictionary)[lang]
-    for k in range(last):
-        hashes = _joined(hashes[: len(code) - k], word_hash[k:])
     if frequent is not None:
+        word_hash, hashes = string_hashes(vocabulary)[code], string_hashes(langs.dictionary)[lang]
+        for k in range(last):
+            hashes = _joined(hashes[: len(code) - k], word_hash[k:])
         place = hashes & np.uint64(FILTER_BITS - 1)
         known = (frequent[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8)) & 1
         inside = inside & (known[:n] & known[1 : n + 1]).astype(bool)
     heads = np.flatnonzero(inside)
-
-    prefix = lang[heads]
-    for k in range(last):
-        prefix = np.unique(prefix * size + code[heads + k], return_inverse=True)[1]
-    keys, at, counts = np.unique(prefix * size + code[heads + last], return_index=True, return_counts=True)
-    at = heads[at]
-    following = code[at + last]
-    part = ((word_hash[at + last] >> np.uint64(40)) % np.uint64(parts)).astype(np.int32)
+    columns = [lang[heads], *(code[heads + k] for k in range(length))]
+    at, counts = _added_up(_numbered(columns), np.ones(len(heads), np.int32))
+    columns = [column[at] for column in columns]
+    used = np.zeros(len(vocabulary), bool)
+    used[np.concatenate(columns[1:])] = True
+    vocabulary, renumbered = vocabulary.filter(pa.array(used)), np.cumsum(used, dtype=np.int32) - 1
+    said = [pa.DictionaryArray.from_arrays(renumbered[column], vocabulary) for column in columns[1:]]
+    language = pa.DictionaryArray.from_arrays(columns[0], langs.dictionary)
+    return pa.table([pa.array(counts), language, *said], names=["counts", "lang", *(f"word{k}" for k in range(length))])
+
+
+def _numbered(columns: list[np.ndarray]) -> np.ndarray:
+    """One number for each distinct row of the columns."""
+    number = columns[0].astype(np.int64)
+    for column in columns[1:]:
+        number = np.unique(number * (int(column.max(initial=0)) + 1) + column, return_inverse=True)[1]
+    return number
+
+
+def _added_up(number: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of one row of every number, in order of the numbers, and the sum of its counts."""
+    order = np.argsort(number, kind="stable")
+    begins = np.flatnonzero(np.diff(number[order], prepend=-1))
+    return order[begins], np.add.reduceat(counts[order], begins, dtype=np.int64) if len(begins) else counts[:0].astype(np.int64)
+
+
+def _stripes_of(phrases: list[pa.Table], hot: np.ndarray | None, parts: int) -> Iterator[pa.RecordBatch]:
+    """The stripes of counted phrases, one of each prefix, cut in parts where ``hot`` or all."""
+    lot = pa.concat_tables(phrases).unify_dictionaries().combine_chunks()
+    phrases.clear()
+    counts, *columns = (column.chunk(0) for column in lot.columns)
+    codes = [column.indices.to_numpy() for column in columns]
+    names = [column.dictionary for column in columns]
+    at, counts = _added_up(_numbered(codes), counts.to_numpy())
+    codes = [code[at] for code in codes]
+    del lot, columns
+    prefix, following = _numbered(codes[:-1]), codes[-1]
+    part = ((string_hashes(names[-1]) >> np.uint64(40)) % np.uint64(parts)).astype(np.int32)[following]
     if hot is not None:
-        part[~np.isin(hashes[at], hot)] = 0
-    order = np.lexsort((part, keys // size))
-    prefix, part, at = (keys // size)[order], part[order], at[order]
+        hashes = string_hashes(names[0])[codes[0]]
+        for name, code in zip(names[1:-1], codes[1:-1]):
+            hashes = _joined(hashes, string_hashes(name)[code])
+        part[~np.isin(hashes, hot)] = 0
+    order = np.lexsort((part, prefix))
+    prefix, part = prefix[order], part[order]
     new = np.ones(len(order), bool)
     new[1:] = (prefix[1:] != prefix[:-1]) | (part[1:] != part[:-1])
     begins = np.flatnonzero(new)
     run = np.arange(len(order)) - np.repeat(begins, np.diff(np.append(begins, len(order))))
     rows = np.flatnonzero(run % ROW_ENTRIES == 0)
-    cuts = pa.array(np.append(rows, len(order)), pa.int32())
-    heads = at[rows]
-    said = [vocabulary.take(pa.array(code[heads + k])).cast(pa.string()) for k in range(last)]
-    return pa.record_batch(
-        [
-            langs.dictionary.take(pa.array(lang[heads])).cast(pa.string()),
-            pc.binary_join_element_wise(*said, " ") if said else pa.array([""] * len(rows), pa.string()),
-            pa.array(part[rows]),
-            pc.binary_join(pa.ListArray.from_arrays(cuts, vocabulary.take(pa.array(following[order])).cast(pa.string())), " "),
-            pa.ListArray.from_arrays(cuts, pa.array(counts[order].astype(np.int32))),
-        ],
-        names=["lang", "prefix", "part", "words", "counts"],
-    )
+    cuts = np.append(rows, len(order))
+    for row in range(0, len(rows), BATCH_ROWS):
+        cut = cuts[row : row + BATCH_ROWS + 1]
+        heads, entries = order[cut[:-1]], order[cut[0] : cut[-1]]
+        lists = pa.array(cut - cut[0], pa.int32())
+        lang, *said = (name.take(pa.array(code[heads])).cast(pa.string()) for name, code in zip(names[:-1], codes[:-1]))
+        words = names[-1].take(pa.array(following[entries])).cast(pa.string())
+        yield pa.record_batch(
+            [
+                lang,
+                pc.binary_join_element_wise(*said, " ") if said else pa.array([""] * len(heads), pa.string()),
+                pa.array(part[cut[:-1]]),
+                pc.binary_join(pa.ListArray.from_arrays(lists, words), " "),
+                pa.ListArray.from_arrays(lists, pa.array(counts[entries])),
+            ],
+            names=["lang", "prefix", "part", "words", "counts"],
+        )
+
+
+def _stripes(
+    batches: Iterator[pa.RecordBatch], length: int, frequent: np.ndarray | None, hot: np.ndarray | None, parts: int
+) -> Iterator[pa.RecordBatch]:
+    """The stripes of all prefixes of ``length - 1`` words in the texts of a task.
+
+    Phrases are counted over many slices of text before they become stripes,
+    so a prefix gives a row per ``LOT_PHRASES`` phrases and not one per slice.
+    """
+    lot: list[pa.Table] = []
+    held = 0
+    for batch in batches:
+        for row, data, offsets in text_slices(batch.column("text")):
+            langs = batch.column("lang").slice(row, len(offsets) - 1)
+            lot.append(_slice_phrases(langs, data, offsets, length, frequent))
+            held += len(lot[-1])
+            if held >= LOT_PHRASES:
+                yield from _stripes_of(lot, hot, parts)
+                held = 0
+    if held:
+        yield from _stripes_of(lot, hot, parts)
 
 
 def _merged(stripes: pa.Table) -> tuple[pa.Table, np.ndarray]:
@@ -167,7 +227,6 @@ def _merge_stripes(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa
         if batch.num_rows == 0:
             continue
         stripes = pa.Table.from_batches([batch])
-        stripes = stripes.set_column(4, "counts", stripes.column("counts").cast(pa.list_(pa.int64())))
         if kept is not None:
             stripes = pa.concat_tables([kept, stripes])
         sums, starts = _merged(stripes)
@@ -215,10 +274,7 @@ def frequent_phrases(docs: DataFrame, length: int, least: int, shorter: DataFram
 
     def stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent = None if bits is None else np.frombuffer(bits.value, np.uint8)
-        for batch in batches:
-            langs = batch.column("lang")
-            for row, data, offsets in text_slices(batch.column("text"), STRIPE_BYTES):
-                yield _slice_stripes(langs.slice(row, len(offsets) - 1), data, offsets, length, frequent, hot, parts)
+        return _stripes(batches, length, frequent, hot, parts)
 
     made = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANG)).alias("lang"), "text")
     made = made.mapInArrow(stripes, _STRIPES)

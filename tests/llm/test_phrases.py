@@ -4,6 +4,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
+
 from revgraph.llm import phrases as P
 
 SCHEMA = "lang string, text string, phrase string, rank int"
@@ -53,3 +56,18 @@ def test_matches_a_plain_count(spark, monkeypatch):
 
 def test_an_empty_table_has_no_phrases(spark):
     assert found(spark, []) == []
+
+
+def test_a_task_makes_one_stripe_of_a_prefix_however_much_text_it_has():
+    rnd = random.Random(7)
+    words = [f"w{i}" for i in range(60)]
+    texts = [" ".join(rnd.choices(words, k=2000)) for _ in range(400)]
+    batches = [pa.record_batch({"lang": ["en"] * 100, "text": texts[i : i + 100]}) for i in range(0, 400, 100)]
+    no_hot_prefix = np.zeros(0, np.uint64)
+    made = pa.Table.from_batches(P._stripes(iter(batches), 2, None, no_hot_prefix, 16)).to_pylist()
+    assert sorted(row["prefix"] for row in made) == sorted(words)
+    counts = Counter()
+    for text in texts:
+        said = text.split()
+        counts.update(zip(said, said[1:]))
+    assert {(row["prefix"], word): n for row in made for word, n in zip(row["words"].split(" "), row["counts"])} == counts
