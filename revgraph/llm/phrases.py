@@ -36,6 +36,7 @@ ROW_ENTRIES = 300
 LOT_PHRASES = 2_000_000
 BATCH_ROWS = 10_000
 SALTS = 16
+LARGEST_NUMBER = 2**63 - 1
 NO_LANG = "und"
 
 _BREAKS = b".,;:!?\n\v\f\r"
@@ -96,16 +97,25 @@ def _slice_phrases(langs: pa.Array, data: np.ndarray, offsets: np.ndarray, lengt
 
 
 def _numbered(columns: list[np.ndarray]) -> np.ndarray:
-    """One number for each distinct row of the columns."""
-    number = columns[0].astype(np.int64)
-    for column in columns[1:]:
-        number = np.unique(number * (int(column.max(initial=0)) + 1) + column, return_inverse=True)[1]
+    """One number for each distinct row of the columns, in the order of the rows.
+
+    Columns are digits of the number.  Only where these would not fit are the
+    rows so far sorted, to number them without gaps.
+    """
+    number, size = np.zeros(len(columns[0]), np.int64), 1
+    for column in columns:
+        base = int(column.max(initial=0)) + 1
+        if size * base > LARGEST_NUMBER:
+            number = np.unique(number, return_inverse=True)[1]
+            size = int(number.max(initial=0)) + 1
+        number = number * base + column
+        size *= base
     return number
 
 
 def _added_up(number: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The place of one row of every number, in order of the numbers, and the sum of its counts."""
-    order = np.argsort(number, kind="stable")
+    order = np.argsort(number)
     begins = np.flatnonzero(np.diff(number[order], prepend=-1))
     return order[begins], np.add.reduceat(counts[order], begins, dtype=np.int64) if len(begins) else counts[:0].astype(np.int64)
 

@@ -71,3 +71,17 @@ def test_a_task_makes_one_stripe_of_a_prefix_however_much_text_it_has():
         said = text.split()
         counts.update(zip(said, said[1:]))
     assert {(row["prefix"], word): n for row in made for word, n in zip(row["words"].split(" "), row["counts"])} == counts
+
+
+def test_phrases_of_many_different_words_are_numbered_in_order(monkeypatch):
+    rnd = np.random.default_rng(3)
+    # Five words out of 2 ** 20 do not fit in a 64-bit number side by side.
+    columns = [rnd.integers(0, 3, 4000, np.int32), *(rnd.choice([0, 7, 2**20 - 1], 4000).astype(np.int32) for _ in range(5))]
+    rows = list(zip(*(column.tolist() for column in columns)))
+    at, counts = P._added_up(P._numbered(columns), np.ones(len(rows), np.int32))
+    assert [(rows[i], n) for i, n in zip(at, counts)] == sorted(Counter(rows).items())
+    sorts = []
+    unique = np.unique
+    monkeypatch.setattr(np, "unique", lambda *args, **kw: sorts.append(args) or unique(*args, **kw))
+    P._numbered(columns[:3])
+    assert sorts == []
