@@ -35,7 +35,6 @@ ROW_ENTRIES = 300
 # The more phrases make their stripes together, the fewer there are to merge.
 LOT_PHRASES = 2_000_000
 BATCH_ROWS = 10_000
-SALTS = 16
 LARGEST_NUMBER = 2**63 - 1
 NO_LANG = "und"
 
@@ -330,21 +329,19 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int =
         around = around.groupBy("lang", "phrase").agg(F.max("around").alias("around"))
         found = found.join(around, ["lang", "phrase"], "left").where("around is null or around < a")
     # Every part of a phrase is frequent too, so its count is among the
-    # levels.  A word that many phrases share is looked up by several tasks.
+    # levels.  Spark splits the rows of a word that very many phrases share.
     words_of = found.withColumn("words", F.split("phrase", " "))
     cuts = words_of.select(
-        "lang", "phrase", "a", "words", F.pmod(F.xxhash64("phrase"), F.lit(SALTS)).alias("salt"),
-        F.explode(F.sequence(F.lit(1), F.size("words") - 1)).alias("k"),
+        "lang", "phrase", "a", "words", F.explode(F.sequence(F.lit(1), F.size("words") - 1)).alias("k")
     )
     side = lambda left, start, size: F.struct(
         F.lit(left).alias("left"), F.array_join(F.slice("words", start, size), " ").alias("part")
     )
     sides = F.array(side(True, F.lit(1), F.col("k")), side(False, F.col("k") + 1, F.size("words")))
-    wanted = cuts.select("lang", "phrase", "a", "k", "salt", F.inline(sides))
-    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")
-    counts = phrases(levels[:-1]).select("lang", F.col("phrase").alias("part"), F.col("a").alias("count"), salts)
+    wanted = cuts.select("lang", "phrase", "a", "k", F.inline(sides))
+    counts = phrases(levels[:-1]).select("lang", F.col("phrase").alias("part"), F.col("a").alias("count"))
     counted = (
-        wanted.join(counts, ["lang", "part", "salt"])
+        wanted.join(counts, ["lang", "part"])
         .groupBy("lang", "phrase", "a", "k")
         .agg(F.max(F.when(F.col("left"), F.col("count"))).alias("l"), F.max(F.when(~F.col("left"), F.col("count"))).alias("r"))
         .join(words, "lang")

@@ -85,3 +85,10 @@ def test_phrases_of_many_different_words_are_numbered_in_order(monkeypatch):
     monkeypatch.setattr(np, "unique", lambda *args, **kw: sorts.append(args) or unique(*args, **kw))
     P._numbered(columns[:3])
     assert sorts == []
+
+
+def test_counts_are_looked_up_without_copies_of_them(spark):
+    rows = [("en", "one fixed phrase here", None, 1)] * 5
+    plan = P.collocations(spark.createDataFrame(rows, SCHEMA), 3)._jdf.queryExecution().optimizedPlan().toString()
+    # Phrases are taken apart to find longer ones around them, and at each of their cuts.
+    assert plan.count("Generate explode") == 2
